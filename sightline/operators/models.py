@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sightline.functions.stats import student_t_two_sided_p
 
@@ -90,7 +91,7 @@ def loess_values(x: np.ndarray, y: np.ndarray, at: np.ndarray, span: float = 0.7
 def loess_by_group(df: DataFrame, keys: list[str], x: str, y: str, out_col: str = "fitted",
                    span: float = 0.75, degree: int = 2) -> DataFrame:
     """Add loess fitted values per group with ``applyInPandas``; one row out per row in."""
-    schema = df.schema.add(out_col, "double")
+    schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.DoubleType())])
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         xv = pdf[x].astype(float).to_numpy()

@@ -7,6 +7,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
 from sightline import config as C
@@ -212,7 +213,7 @@ def weekly_volume_vs_hit_rate(spark: SparkSession, root: str, lo: float = 0.025,
     bounds = weekly.groupBy("object").agg(F.percentile("searches", lo).alias("lo"),
                                           F.percentile("searches", hi).alias("hi"))
     kept = weekly.join(bounds, "object").where(F.col("searches").between(F.col("lo"), F.col("hi"))).drop("lo", "hi")
-    schema = kept.schema.add("fitted", "double")
+    schema = T.StructType(kept.schema.fields + [T.StructField("fitted", T.DoubleType())])
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         x = pdf["searches"].astype(float).to_numpy()

@@ -108,7 +108,7 @@ def merge_editions(raw: DataFrame) -> DataFrame:
     semi join, so no force-month is ever gathered into a single task.
     """
     rows = with_edition(raw)
-    held = rows.groupBy("force", "file_month", "edition").agg()
+    held = rows.select("force", "file_month", "edition").distinct()
     newest = held.groupBy("force", "file_month").agg(F.max("edition").alias("edition"))
     return rows.join(checked_broadcast(newest), ["force", "file_month", "edition"], "left_semi").select(
         "edition", "file_month", *C.STOP_COLUMNS
