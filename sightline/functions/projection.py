@@ -3,15 +3,19 @@
 The transform follows the Ordnance Survey's published guide: a seven-parameter
 Helmert shift from WGS84 to OSGB36 cartesian coordinates, a return to latitude
 and longitude on the Airy 1830 ellipsoid, then the Transverse Mercator grid
-projection. Each stage is its own projection step so that generated code stays
-small; all of it is plain column arithmetic inside whole-stage codegen.
+projection. The chain is some forty trigonometric steps; as Spark column
+arithmetic it fuses into one generated method beyond the JVM's 64 KB limit and
+falls back to interpreted evaluation, so it runs instead as vectorised NumPy on
+Arrow batches inside a pandas UDF: one call per batch, no per-row Python.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # WGS84 ellipsoid semi-axes in metres.
@@ -31,90 +35,90 @@ E0 = 400000.0
 N0 = -100000.0
 
 
-def _helmert(df: DataFrame, lon: str, lat: str, p: str) -> DataFrame:
+def wgs84_to_osgb36(lon: np.ndarray, lat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Helmert shift of WGS84 degrees to OSGB36 latitude and longitude in radians."""
     e2 = (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_A ** 2
-    phi = F.radians(F.col(lat))
-    lam = F.radians(F.col(lon))
-    df = df.withColumns({
-        f"{p}nu": F.lit(WGS84_A) / F.sqrt(1 - e2 * F.pow(F.sin(phi), 2)),
-        f"{p}phi": phi,
-        f"{p}lam": lam,
-    })
-    nu, phi, lam = F.col(f"{p}nu"), F.col(f"{p}phi"), F.col(f"{p}lam")
-    x = nu * F.cos(phi) * F.cos(lam)
-    y = nu * F.cos(phi) * F.sin(lam)
-    z = (1 - e2) * nu * F.sin(phi)
+    phi, lam = np.radians(lat), np.radians(lon)
+    nu = WGS84_A / np.sqrt(1 - e2 * np.sin(phi) ** 2)
+    x = nu * np.cos(phi) * np.cos(lam)
+    y = nu * np.cos(phi) * np.sin(lam)
+    z = (1 - e2) * nu * np.sin(phi)
     s = HELMERT_S_PPM * 1e-6
     rx, ry, rz = (math.radians(r / 3600.0) for r in HELMERT_R_ARCSEC)
     tx, ty, tz = HELMERT_T
-    return df.withColumns({
-        f"{p}x": tx + (1 + s) * x - rz * y + ry * z,
-        f"{p}y": ty + rz * x + (1 + s) * y - rx * z,
-        f"{p}z": tz - ry * x + rx * y + (1 + s) * z,
-    })
-
-
-def _to_airy_latlon(df: DataFrame, p: str) -> DataFrame:
+    x2 = tx + (1 + s) * x - rz * y + ry * z
+    y2 = ty + rz * x + (1 + s) * y - rx * z
+    z2 = tz - ry * x + rx * y + (1 + s) * z
     a, b = AIRY_A, AIRY_B
-    e2 = (a * a - b * b) / (a * a)
+    e2a = (a * a - b * b) / (a * a)
     ep2 = (a * a - b * b) / (b * b)
-    x, y, z = F.col(f"{p}x"), F.col(f"{p}y"), F.col(f"{p}z")
-    df = df.withColumns({
-        f"{p}p": F.sqrt(x * x + y * y),
-        f"{p}lam": F.atan2(y, x),
-    })
-    pp = F.col(f"{p}p")
-    df = df.withColumn(f"{p}th", F.atan2(z * a, pp * b))
-    th = F.col(f"{p}th")
+    p = np.sqrt(x2 * x2 + y2 * y2)
+    lam2 = np.arctan2(y2, x2)
+    th = np.arctan2(z2 * a, p * b)
     # Bowring's closed form, then one fixed-point refinement.
-    df = df.withColumn(
-        f"{p}phi",
-        F.atan2(z + ep2 * b * F.pow(F.sin(th), 3), pp - e2 * a * F.pow(F.cos(th), 3)),
-    )
-    phi = F.col(f"{p}phi")
-    df = df.withColumn(f"{p}nu", F.lit(a) / F.sqrt(1 - e2 * F.pow(F.sin(phi), 2)))
-    nu = F.col(f"{p}nu")
-    return df.withColumn(f"{p}phi", F.atan2(z + e2 * nu * F.sin(phi), pp))
+    phi2 = np.arctan2(z2 + ep2 * b * np.sin(th) ** 3, p - e2a * a * np.cos(th) ** 3)
+    nu2 = a / np.sqrt(1 - e2a * np.sin(phi2) ** 2)
+    phi2 = np.arctan2(z2 + e2a * nu2 * np.sin(phi2), p)
+    return phi2, lam2
 
 
-def _transverse_mercator(df: DataFrame, p: str, east: str, north: str) -> DataFrame:
+def transverse_mercator(phi: np.ndarray, lam: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """National Grid easting and northing of Airy 1830 latitude and longitude in radians."""
     a, b = AIRY_A, AIRY_B
     e2 = (a * a - b * b) / (a * a)
     n = (a - b) / (a + b)
-    phi0 = math.radians(LAT0_DEG)
-    lam0 = math.radians(LON0_DEG)
-    phi, lam = F.col(f"{p}phi"), F.col(f"{p}lam")
-    sin2 = F.pow(F.sin(phi), 2)
-    df = df.withColumns({
-        f"{p}tnu": a * F0 / F.sqrt(1 - e2 * sin2),
-        f"{p}rho": a * F0 * (1 - e2) / F.pow(1 - e2 * sin2, 1.5),
-        f"{p}dl": lam - lam0,
-        f"{p}M": b * F0 * (
-            (1 + n + 1.25 * n ** 2 + 1.25 * n ** 3) * (phi - phi0)
-            - (3 * n + 3 * n ** 2 + 21.0 / 8 * n ** 3) * F.sin(phi - phi0) * F.cos(phi + phi0)
-            + (15.0 / 8 * n ** 2 + 15.0 / 8 * n ** 3) * F.sin(2 * (phi - phi0)) * F.cos(2 * (phi + phi0))
-            - 35.0 / 24 * n ** 3 * F.sin(3 * (phi - phi0)) * F.cos(3 * (phi + phi0))
-        ),
-    })
-    nu, rho, dl, M = (F.col(f"{p}{c}") for c in ("tnu", "rho", "dl", "M"))
+    phi0, lam0 = math.radians(LAT0_DEG), math.radians(LON0_DEG)
+    sin2 = np.sin(phi) ** 2
+    nu = a * F0 / np.sqrt(1 - e2 * sin2)
+    rho = a * F0 * (1 - e2) / (1 - e2 * sin2) ** 1.5
     eta2 = nu / rho - 1
-    sphi, cphi, tphi = F.sin(phi), F.cos(phi), F.tan(phi)
+    dl = lam - lam0
+    m = b * F0 * (
+        (1 + n + 1.25 * n ** 2 + 1.25 * n ** 3) * (phi - phi0)
+        - (3 * n + 3 * n ** 2 + 21.0 / 8 * n ** 3) * np.sin(phi - phi0) * np.cos(phi + phi0)
+        + (15.0 / 8 * n ** 2 + 15.0 / 8 * n ** 3) * np.sin(2 * (phi - phi0)) * np.cos(2 * (phi + phi0))
+        - 35.0 / 24 * n ** 3 * np.sin(3 * (phi - phi0)) * np.cos(3 * (phi + phi0))
+    )
+    sphi, cphi, tphi = np.sin(phi), np.cos(phi), np.tan(phi)
     t2 = tphi * tphi
     t4 = t2 * t2
-    term_i = M + N0
+    term_i = m + N0
     term_ii = nu / 2 * sphi * cphi
-    term_iii = nu / 24 * sphi * F.pow(cphi, 3) * (5 - t2 + 9 * eta2)
-    term_iiia = nu / 720 * sphi * F.pow(cphi, 5) * (61 - 58 * t2 + t4)
+    term_iii = nu / 24 * sphi * cphi ** 3 * (5 - t2 + 9 * eta2)
+    term_iiia = nu / 720 * sphi * cphi ** 5 * (61 - 58 * t2 + t4)
     term_iv = nu * cphi
-    term_v = nu / 6 * F.pow(cphi, 3) * (nu / rho - t2)
-    term_vi = nu / 120 * F.pow(cphi, 5) * (5 - 18 * t2 + t4 + 14 * eta2 - 58 * t2 * eta2)
-    return df.withColumns({
-        north: term_i + term_ii * F.pow(dl, 2) + term_iii * F.pow(dl, 4) + term_iiia * F.pow(dl, 6),
-        east: E0 + term_iv * dl + term_v * F.pow(dl, 3) + term_vi * F.pow(dl, 5),
-    })
+    term_v = nu / 6 * cphi ** 3 * (nu / rho - t2)
+    term_vi = nu / 120 * cphi ** 5 * (5 - 18 * t2 + t4 + 14 * eta2 - 58 * t2 * eta2)
+    north = term_i + term_ii * dl ** 2 + term_iii * dl ** 4 + term_iiia * dl ** 6
+    east = E0 + term_iv * dl + term_v * dl ** 3 + term_vi * dl ** 5
+    return east, north
+
 
+def _frame(east: np.ndarray, north: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"e": east, "n": north})
 
-_TEMPS = ["nu", "phi", "lam", "x", "y", "z", "p", "th", "tnu", "rho", "dl", "M"]
+
+@F.pandas_udf("e double, n double")
+def _grid_udf(lon: pd.Series, lat: pd.Series) -> pd.DataFrame:
+    with np.errstate(invalid="ignore"):
+        phi, lam = wgs84_to_osgb36(lon.to_numpy("float64", na_value=np.nan), lat.to_numpy("float64", na_value=np.nan))
+        return _frame(*transverse_mercator(phi, lam))
+
+
+@F.pandas_udf("e double, n double")
+def _grid_osgb36_udf(lon: pd.Series, lat: pd.Series) -> pd.DataFrame:
+    with np.errstate(invalid="ignore"):
+        phi = np.radians(lat.to_numpy("float64", na_value=np.nan))
+        lam = np.radians(lon.to_numpy("float64", na_value=np.nan))
+        return _frame(*transverse_mercator(phi, lam))
+
+
+def _attach(df: DataFrame, udf, lon: str, lat: str, east: str, north: str) -> DataFrame:
+    known = F.col(lon).isNotNull() & F.col(lat).isNotNull()
+    g = "__grid"
+    out = df.withColumn(g, F.when(known, udf(F.col(lon).cast("double"), F.col(lat).cast("double"))))
+    return out.withColumns({east: F.nanvl(F.col(g + ".e"), F.lit(None).cast("double")),
+                            north: F.nanvl(F.col(g + ".n"), F.lit(None).cast("double"))}).drop(g)
 
 
 def with_grid(df: DataFrame, lon: str = "longitude", lat: str = "latitude",
@@ -123,18 +127,10 @@ def with_grid(df: DataFrame, lon: str = "longitude", lat: str = "latitude",
 
     A row missing either coordinate gets null easting and northing.
     """
-    p = "__tm_"
-    out = _helmert(df, lon, lat, p)
-    out = _to_airy_latlon(out, p)
-    out = _transverse_mercator(out, p, east, north)
-    return out.drop(*[p + t for t in _TEMPS])
+    return _attach(df, _grid_udf, lon, lat, east, north)
 
 
 def with_grid_from_osgb36(df: DataFrame, lon: str, lat: str, east: str = "easting",
                           north: str = "northing") -> DataFrame:
     """Project coordinates already on OSGB36 (no Helmert shift); used to check the grid formulas."""
-    p = "__tm_"
-    out = df.withColumns({f"{p}phi": F.radians(F.col(lat)), f"{p}lam": F.radians(F.col(lon))})
-    out = _transverse_mercator(out, p, east, north)
-    return out.drop(*[p + t for t in _TEMPS])
-
+    return _attach(df, _grid_osgb36_udf, lon, lat, east, north)

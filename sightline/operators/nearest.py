@@ -4,9 +4,9 @@ Sites are bucketed into square cells. Each point first looks at the block of
 cells around its own; the answer is certain when the best distance found is
 shorter than the block's half-width, since every site outside the block is at
 least that far away. Points without a certain answer search a wider block, and
-whatever is still open after the widest block is compared with every site, so
-the result is exact for every point while almost all points touch only a few
-cells.
+whatever is still open after the widest block is compared with every site of
+the (size-checked, broadcast) site table, so the result is exact for every
+point while almost all points touch only a few cells.
 """
 
 from __future__ import annotations
@@ -53,18 +53,13 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_key: list[str], x: s
     for ring in rings:
         sure, remaining = search(remaining, ring)
         done.append(sure)
-    # Points still open have no site within the widest block; widen until every
-    # point has a certain answer. Each pass only reads the sites in its block.
-    ring = rings[-1]
-    box = p.select("__px", "__py").unionByName(s.select(F.col("__sx").alias("__px"), F.col("__sy").alias("__py"))).agg(
-        F.max("__px").alias("x1"), F.min("__px").alias("x0"), F.max("__py").alias("y1"), F.min("__py").alias("y0"),
-        F.count("*").alias("n")).collect()[0]
-    extent = 0.0 if not box["n"] else ((box["x1"] - box["x0"]) ** 2 + (box["y1"] - box["y0"]) ** 2) ** 0.5
-    has_sites = s.limit(1).count() > 0
-    while has_sites and (ring // 3) * cell <= extent + cell and remaining.limit(1).count() > 0:
-        ring *= 3
-        sure, remaining = search(remaining, ring)
-        done.append(sure)
+    # Points still open have no site within the widest block. They are compared
+    # with every site of the broadcast table, which is exact and bounded by the
+    # site table's checked size rather than by the distance to the nearest site.
+    one = F.lit(1).alias("__k")
+    rest = remaining.select("*", one).join(s.select("*", one), "__k").withColumn(
+        "__d2", (F.col("__px") - F.col("__sx")) ** 2 + (F.col("__py") - F.col("__sy")) ** 2)
+    done.append(rest.groupBy(*point_key).agg(best_struct.alias("__b")))
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)
