@@ -306,11 +306,13 @@ def city_index(spark: SparkSession, root: str):
     return tiles, bands
 
 
-def enrich(stops: DataFrame, areas: DataFrame, units: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+def enrich(stops: DataFrame, areas: DataFrame, units: DataFrame, lookup: DataFrame | None = None,
+           carry: tuple[str, ...] = ()) -> DataFrame:
     """Quarantine-free rows -> geofenced, harmonised rows with areas and unit attached.
 
     The location lookup is computed over distinct coordinates and joined back
-    once; it serves both the geofence and the area columns. Its size is bounded
+    once; it serves both the geofence and the area columns. ``carry`` names
+    extra input columns kept in the output. Its size is bounded
     by the number of map points, and it is broadcast only after a size check,
     otherwise the join shuffles and adaptive execution splits the hot location.
     """
@@ -322,7 +324,7 @@ def enrich(stops: DataFrame, areas: DataFrame, units: DataFrame, lookup: DataFra
     harm = harmonise(fenced)
     unit_map = checked_broadcast(units.select("borough", "unit").distinct())
     out = harm.join(unit_map, "borough", "left")
-    return out.select(*ANALYSIS_COLUMNS)
+    return out.select(*ANALYSIS_COLUMNS, *carry)
 
 
 def distinct_points(stops: DataFrame) -> DataFrame:
