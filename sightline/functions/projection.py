@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # WGS84 ellipsoid semi-axes in metres.
 WGS84_A = 6378137.0
@@ -94,18 +95,21 @@ def transverse_mercator(phi: np.ndarray, lam: np.ndarray) -> tuple[np.ndarray, n
     return east, north
 
 
+GRID_TYPE = T.StructType([T.StructField("e", T.DoubleType()), T.StructField("n", T.DoubleType())])
+
+
 def _frame(east: np.ndarray, north: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"e": east, "n": north})
 
 
-@F.pandas_udf("e double, n double")
+@F.pandas_udf(GRID_TYPE)
 def _grid_udf(lon: pd.Series, lat: pd.Series) -> pd.DataFrame:
     with np.errstate(invalid="ignore"):
         phi, lam = wgs84_to_osgb36(lon.to_numpy("float64", na_value=np.nan), lat.to_numpy("float64", na_value=np.nan))
         return _frame(*transverse_mercator(phi, lam))
 
 
-@F.pandas_udf("e double, n double")
+@F.pandas_udf(GRID_TYPE)
 def _grid_osgb36_udf(lon: pd.Series, lat: pd.Series) -> pd.DataFrame:
     with np.errstate(invalid="ignore"):
         phi = np.radians(lat.to_numpy("float64", na_value=np.nan))

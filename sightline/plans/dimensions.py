@@ -130,6 +130,20 @@ def historical_totals(returns: DataFrame) -> DataFrame:
         F.coalesce(F.sum("searches"), F.lit(0)).cast("long").alias("n"))
 
 
+# The same totals in plain SQL over the raw table, used to check the job.
+HISTORICAL_TOTALS_SQL = """
+SELECT make_date(CAST(substr(financial_year, 1, 4) AS INTEGER), 4, 1) AS financial_year,
+       force_name, reason_for_search_arrest,
+       CAST(coalesce(sum(CASE WHEN regexp_full_match(CAST(searches AS VARCHAR), '[0-9]+(\\.[0-9]+)?')
+                              THEN CAST(regexp_extract(CAST(searches AS VARCHAR), '^([0-9]+)', 1) AS BIGINT) END), 0)
+            AS BIGINT) AS n
+FROM historical_returns
+WHERE force_name IN ('London, City of', 'Metropolitan Police', 'British Transport Police')
+  AND make_date(CAST(substr(financial_year, 1, 4) AS INTEGER), 4, 1) >= DATE '2009-04-01'
+GROUP BY ALL
+"""
+
+
 def load_historical_totals(spark: SparkSession, root: str) -> DataFrame:
     """Annual search totals by force and reason for the city's forces, dated 1 April."""
     configure(spark)
@@ -155,6 +169,17 @@ def deprivation_ranks(scores: DataFrame) -> DataFrame:
     return ranked.unionByName(unscored)
 
 
+# The same ranks in plain SQL over the raw table, used to check the job.
+DEPRIVATION_RANKS_SQL = """
+SELECT lsoa_code_2011 AS lsoa_code,
+       index_of_multiple_deprivation_imd_score AS imd_score,
+       CASE WHEN index_of_multiple_deprivation_imd_score IS NOT NULL THEN
+            percent_rank() OVER (PARTITION BY index_of_multiple_deprivation_imd_score IS NULL
+                                 ORDER BY index_of_multiple_deprivation_imd_score DESC) END AS imd_perc
+FROM deprivation_scores
+"""
+
+
 def rank_deprivation(spark: SparkSession, root: str) -> DataFrame:
     """Neighbourhoods ranked by deprivation score, 0 for the most deprived."""
     configure(spark)

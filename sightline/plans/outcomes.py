@@ -20,9 +20,11 @@ from sightline.plans.summary import is_hit
 from sightline.plans.window import latest_month, report_window_of, window_for
 
 
-def split_weapons(object_col: Column = F.col("object"), legislation: Column = F.col("legislation"),
+def split_weapons(object_col: Column | str = "object", legislation: Column | str = "legislation",
                   s60_label: str = C.WEAPONS_S60_LABEL) -> Column:
     """Weapons split by power: reasonable suspicion (s.1), authorisation (s.60), else unknown."""
+    object_col, legislation = F.col(object_col) if isinstance(object_col, str) else object_col, (
+        F.col(legislation) if isinstance(legislation, str) else legislation)
     is_w = object_col == "weapons"
     return (F.when(is_w & (legislation == C.SECTION_1), F.lit(C.WEAPONS_S1_LABEL))
             .when(is_w & (legislation == C.SECTION_60), F.lit(s60_label))

@@ -97,7 +97,9 @@ def disparity_vs_overall(spark: SparkSession, root: str) -> DataFrame:
                       rank_desc("rel_rate", ["sex", "age_range", "ethnic_group"]).alias("rank"))
 
 
-def object_groups(object_col: Column = F.col("object"), legislation: Column = F.col("legislation")) -> Column:
+def object_groups(object_col: Column | str = "object", legislation: Column | str = "legislation") -> Column:
+    object_col, legislation = F.col(object_col) if isinstance(object_col, str) else object_col, (
+        F.col(legislation) if isinstance(legislation, str) else legislation)
     is_w = object_col == "weapons"
     return (F.when(is_w & (legislation == C.SECTION_1), F.lit(C.WEAPONS_S1_LABEL))
             .when(is_w & (legislation == C.SECTION_60), F.lit(C.WEAPONS_S60_LABEL))

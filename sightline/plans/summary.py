@@ -10,8 +10,9 @@ from sightline import config as C
 from sightline.plans.window import window_for
 
 
-def is_hit(outcome: Column = F.col("outcome")) -> Column:
+def is_hit(outcome: Column | str = "outcome") -> Column:
     """A formal criminal-justice outcome: neither no further action nor unknown."""
+    outcome = F.col(outcome) if isinstance(outcome, str) else outcome
     return ~F.coalesce(outcome.isin(C.NEGATIVE_OUTCOMES), F.lit(False)) & outcome.isNotNull()
 
 
