@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.operators.joins import checked_broadcast
+from sightline.session import cut_lineage
 
 RINGS = (1, 3, 9)
 
@@ -36,6 +37,8 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_key: list[str], x: s
     finite = (F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(F.col(x)) & ~F.isnan(F.col(y)))
     p = points.where(finite).select(*point_key, F.col(x).alias("__px"), F.col(y).alias("__py")).withColumns({
         "__cx0": F.floor(F.col("__px") / cell), "__cy0": F.floor(F.col("__py") / cell)})
+    # Every search pass reads the points again; compute them once.
+    p = cut_lineage(p)
     best_struct = F.min(F.struct(F.col("__d2"), F.col("__sid"), *[F.col("__a_" + a) for a in attrs]))
     done = []
     remaining = p

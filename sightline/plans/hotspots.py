@@ -17,7 +17,7 @@ from sightline.operators.spatial import points_in_areas
 from sightline.plans.areas import projected_stations, window_stops
 from sightline.plans.dimensions import borough_units
 from sightline.plans.prepare import city_boroughs
-from sightline.session import materialized
+from sightline.session import cut_lineage, materialized
 from sightline.sources.tables import area_table
 
 CITY_SIZE = 750.0
@@ -64,9 +64,17 @@ def hex_grid_cover(spark: SparkSession, root: str, size: float = CITY_SIZE,
 
 
 def city_points(spark: SparkSession, root: str) -> DataFrame:
-    """Window stops inside the city, projected to the grid."""
-    cur = window_stops(spark, root).where(F.col("borough").isNotNull())
-    return with_grid(cur.select("object", "latitude", "longitude"), "longitude", "latitude", "x", "y")
+    """Window stops inside the city, projected to the grid, written once per session.
+
+    The projection runs once per distinct map point and joins back, and every
+    count, Gi* and density job of the session reads the written table.
+    """
+    def build() -> DataFrame:
+        cur = window_stops(spark, root).where(F.col("borough").isNotNull()).select("object", "latitude", "longitude")
+        spots = with_grid(cur.select("latitude", "longitude").distinct(), "longitude", "latitude", "x", "y")
+        return cur.join(checked_broadcast(spots), ["latitude", "longitude"]).select("object", "x", "y")
+
+    return materialized(spark, (os.path.abspath(root),), "city_points", build)
 
 
 def hex_cell_counts(spark: SparkSession, root: str, size: float = CITY_SIZE) -> DataFrame:
@@ -103,7 +111,8 @@ def hotspot_table(spark: SparkSession, root: str, size: float, keys: list[str],
     counts = H.cell_counts(points, cells, size, keys, groups)
     gi = H.getis_ord(counts, H.neighbours(cells), keys)
     dens = H.kernel_density(points, cells, size, keys=keys, groups=groups)
-    return gi.join(dens, [*keys, "cell_id"]).join(cells.select("cell_id", "x", "y"), "cell_id")
+    # One row per cell and key; labelling reads it several times, so it is computed once.
+    return cut_lineage(gi.join(dens, [*keys, "cell_id"]).join(cells.select("cell_id", "x", "y"), "cell_id"))
 
 
 def name_cells(spark: SparkSession, root: str, cells: DataFrame) -> DataFrame:

@@ -82,3 +82,14 @@ def materialized(spark: SparkSession, key: tuple, name: str, build, partition_by
     df = spark.read.schema(built.schema).parquet(path).select(*built.columns)
     _MATERIALIZED[full_key] = df
     return df
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the shared folder and return the reloaded table.
+
+    Used where a plan is read several times (iterative searches, tables joined
+    back to themselves), so that its inputs are computed once and a lost
+    executor re-reads files instead of recomputing the plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
