@@ -237,6 +237,20 @@ def recent_area_totals(crime: DataFrame, category: str = "Violence with Injury",
     return long.groupBy(*keys).agg(F.coalesce(F.sum("crimes"), F.lit(0)).cast("long").alias("crimes"))
 
 
+# The same totals in plain SQL over the raw table (default category and three months), used to check the job.
+RECENT_WARD_VIOLENCE_SQL = """
+WITH long AS (
+  SELECT * FROM ward_crime UNPIVOT INCLUDE NULLS (crimes FOR col IN (COLUMNS('^crimes_[0-9]{6}$')))
+), months AS (
+  SELECT *, strptime(substr(col, 8, 6) || '01', '%Y%m%d')::DATE AS month FROM long
+), latest AS (SELECT max(month) AS last FROM months)
+SELECT look_up_borough_name, ward_name, ward_code, CAST(coalesce(sum(crimes), 0) AS BIGINT) AS crimes
+FROM months, latest
+WHERE minor_text = 'Violence with Injury' AND month > last - INTERVAL 3 MONTH
+GROUP BY ALL
+"""
+
+
 def recent_ward_violence(spark: SparkSession, root: str, category: str = "Violence with Injury",
                          months: int = 3) -> DataFrame:
     """One offence category totalled by ward over the latest months of recorded crime."""

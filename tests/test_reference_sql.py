@@ -32,6 +32,7 @@ def rows(df):
 @pytest.mark.parametrize("job, sql, tables", [
     (D.rank_deprivation, D.DEPRIVATION_RANKS_SQL, ["deprivation_scores"]),
     (D.load_historical_totals, D.HISTORICAL_TOTALS_SQL, ["historical_returns"]),
+    (D.recent_ward_violence, D.RECENT_WARD_VIOLENCE_SQL, ["ward_crime"]),
 ])
 def test_job_matches_sql(spark, data_dir, job, sql, tables):
     root = os.path.join(data_dir, "sf0.01")
