@@ -50,10 +50,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path for one written table of this run under the shared folder."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, f"sightline-{_RUN_ID}", f"{name}-{uuid.uuid4().hex[:8]}")
+    return os.path.join(shared_dir(spark), f"sightline-{_RUN_ID}", f"{name}-{uuid.uuid4().hex[:8]}")
 
 
 _MATERIALIZED: dict[tuple, object] = {}
@@ -84,6 +81,13 @@ def materialized(spark: SparkSession, key: tuple, name: str, build, partition_by
     return df
 
 
+def store(df, name: str):
+    """Write ``df`` once under the shared folder and return the table read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df):
     """Checkpoint ``df`` into the shared folder and return the reloaded table.
 
