@@ -81,10 +81,13 @@ def materialized(spark: SparkSession, key: tuple, name: str, build, partition_by
     return df
 
 
-def store(df, name: str):
-    """Write ``df`` once under the shared folder and return the table read back."""
+def store(df, name: str, **options):
+    """Write ``df`` once under the shared folder and return the table read back.
+
+    ``options`` go to the Parquet writer, such as ``compression="zstd"``.
+    """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
