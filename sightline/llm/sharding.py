@@ -32,7 +32,7 @@ class _Node:
 def _coordinates(size: Column, characters: Column, tie: Column) -> list[Column]:
     """Coordinates of texts: a scaled measure in the upper bits, a hash of the text below to part ties."""
     top = (1 << SCALE_BITS) - 1
-    measures = (F.least(F.log2(size) / 40, F.lit(1.0)), F.coalesce(1 - characters / (size - 1), F.lit(0.0)))
+    measures = (F.least(F.log2(size) / 40, F.lit(1.0)), F.coalesce(1 - F.try_divide(characters, size - 1), F.lit(0.0)))
     return [(F.floor(m * top) * (1 << TIE_BITS) + tie).alias(name) for m, name in zip(measures, DIMENSIONS)]
 
 
