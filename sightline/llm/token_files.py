@@ -1,13 +1,14 @@
-"""Token-id files: a corpus as blocks of range-coded ids in key order.
+"""Token-id files: a corpus as range-coded ids in key order.
 
-A folder of token files holds ``frequencies`` (one static table counted over the
-whole corpus and shared by all blocks) and ``blocks``, whose rows are sorted by
-key: the part and place of a block, the keys and lengths of its documents, and
-its coded ids. Any block, and any checkpoint in it, can be decoded alone.
+Every row of a folder of token files is a segment: the keys and lengths of its
+documents, one static frequency table counted over all its ids, and the blocks
+that share this table. Segments, blocks and the checkpoints in them can each be
+decoded alone. Parts follow each other in key order, as do a part's segments.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,29 +18,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.rans import Coder, quantise
-from sightline.llm.tokens import load_tokenizer, token_ids
+from sightline.llm.tokens import token_ids
 
-BLOCK_IDS = 1 << 19
+SEGMENT_IDS, BLOCK_IDS = 1 << 22, 1 << 19
 
 
-def token_frequencies(docs: DataFrame, tokenizer_path: str, end_id: int, text: str = "text") -> DataFrame:
-    """How often each id occurs in all texts of ``docs``, with ``end_id`` once per text: id, n."""
-    size = load_tokenizer(tokenizer_path).get_vocab_size()
+def encode_segment(ids: np.ndarray) -> tuple[bytes, list[bytes]]:
+    """The frequency table of ``ids`` and the blocks that it codes."""
+    shares = quantise(np.bincount(ids))
+    coder = Coder(shares)
+    return (zlib.compress(shares.astype("<u4").tobytes(), 1),
+            [coder.encode(ids[k:k + BLOCK_IDS]) for k in range(0, len(ids), BLOCK_IDS)])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, counts = token_ids(tokenizer_path), np.zeros(max(size, end_id + 1), np.int64)
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
-                ids = np.frombuffer(encode(value), np.uint32)
-                if len(ids) > len(counts) // 8:
-                    counts += np.bincount(ids, minlength=len(counts))
-                else:
-                    np.add.at(counts, ids, 1)
-            counts[end_id] += batch.num_rows
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 
-    return docs.select(text).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+def decode_segment(table: bytes, blocks: list[bytes]) -> np.ndarray:
+    """The ids of a segment; a damaged block raises ValueError."""
+    coder = Coder(np.frombuffer(zlib.decompress(table), "<u4").astype(np.int64))
+    return np.concatenate([coder.decode(block) for block in blocks])
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, key: str = "doc_id",
@@ -47,83 +42,69 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """Encode every whole text of ``docs`` into token files at ``path``, in ascending order of ``key``.
 
     Each document ends with ``end_id``; null texts are empty. Rows with a null
-    key come first, and repeated keys are kept in order of their text. Other
-    columns of ``docs`` are not read. An empty table gives files without blocks.
+    key come first, and rows that repeat a key follow in order of their text.
+    Other columns of ``docs`` are not read. An empty table gives no segments.
     """
-    spark = docs.sparkSession
-    token_frequencies(docs, tokenizer_path, end_id, text).write.parquet(f"{path}/frequencies")
-    coder_of = _shared_coder(spark, path)
+    kind = docs.schema[key].dataType.simpleString()
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, coder, part, first = token_ids(tokenizer_path), coder_of(), TaskContext.get().partitionId(), 0
+        encode, part, first = token_ids(tokenizer_path), TaskContext.get().partitionId(), 0
         end = np.array([end_id], np.uint32).tobytes()
         keys, ids, size = [], [], 0
+
+        def segment() -> pa.RecordBatch:
+            table, blocks = encode_segment(np.frombuffer(b"".join(ids), np.uint32))
+            lengths = [len(x) // 4 for x in ids]
+            columns = {"part": part, "first": first, "n_ids": size, "keys": keys, "lengths": lengths, "table": table,
+                       "blocks": blocks}
+            return pa.RecordBatch.from_pylist([columns], schema)
+
+        schema = None
         for batch in batches:
-            for one, value in zip(batch.column(0), batch.column(1).to_pylist()):
+            schema = schema or pa.schema({
+                "part": pa.int32(), "first": pa.int64(), "n_ids": pa.int64(), "keys": pa.list_(batch.column(0).type),
+                "lengths": pa.list_(pa.int64()), "table": pa.binary(), "blocks": pa.list_(pa.binary())})
+            for one, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 keys.append(one)
                 ids.append(encode(value) + end)
                 size += len(ids[-1]) // 4
-                if size >= BLOCK_IDS:
-                    yield _block(coder, part, first, keys, ids, batch.schema.field(0).type)
+                if size >= SEGMENT_IDS:
+                    yield segment()
                     first, keys, ids, size = first + size, [], [], 0
         if keys:
-            yield _block(coder, part, first, keys, ids, keys[0].type)
+            yield segment()
 
-    kind = docs.schema[key].dataType.simpleString()
     (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
      .repartitionByRange("key").sortWithinPartitions("key", "text")
-     .mapInArrow(encode_part, f"part int, first long, n_ids long, keys array<{kind}>, lengths array<long>, ids binary")
-     .write.parquet(f"{path}/blocks"))
-
-
-def _block(coder: Coder, part: int, first: int, keys: list, ids: list[bytes], kind: pa.DataType) -> pa.RecordBatch:
-    lengths = [len(x) // 4 for x in ids]
-    coded = coder.encode(np.frombuffer(b"".join(ids), np.uint32))
-    return pa.RecordBatch.from_arrays(
-        [pa.array([part], pa.int32()), pa.array([first]), pa.array([sum(lengths)]),
-         pa.array([[k.as_py() for k in keys]], pa.list_(kind)), pa.array([lengths], pa.list_(pa.int64())),
-         pa.array([coded], pa.binary())],
-        ["part", "first", "n_ids", "keys", "lengths", "ids"])
-
-
-def _shared_coder(spark: SparkSession, path: str):
-    """A function for tasks that makes the coder of the files' table, which has a row per vocabulary id at most."""
-    rows = spark.read.parquet(f"{path}/frequencies").toPandas()
-    if rows.empty:
-        return lambda: None
-    counts = np.zeros(int(rows["id"].max()) + 1, np.int64)
-    counts[rows["id"]] = rows["n"]
-    shares = quantise(counts).astype(np.int32)
-    return lambda: Coder(shares.astype(np.int64))
+     .mapInArrow(encode_part, f"part int, first long, n_ids long, keys array<{kind}>, lengths array<long>, "
+                              "table binary, blocks array<binary>")
+     .write.parquet(path, compression="none"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents of token files: key, start (ids of all documents before it) and ids.
 
-    ``ids`` holds unsigned 32-bit little-endian ids, the end id included. Blocks
-    are decoded in parallel and their checksums verified.
+    ``ids`` holds unsigned 32-bit little-endian ids, the end id included.
+    Segments are decoded in parallel and their checksums verified.
     """
-    blocks = spark.read.parquet(f"{path}/blocks")
-    kind = blocks.schema["keys"].dataType.elementType.simpleString()
-    coder_of = _shared_coder(spark, path)
-    parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("size"))
+    segments = spark.read.parquet(path)
+    kind = segments.schema["keys"].dataType.elementType.simpleString()
+    parts = segments.groupBy("part").agg(F.sum("n_ids").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = coder_of()
         for batch in batches:
             for row in range(batch.num_rows):
-                start, keys, lengths, coded = (batch.column(k)[row] for k in range(4))
-                ids = coder.decode(coded.as_py()).astype("<u4").tobytes()
-                ends = np.cumsum(lengths.values.to_numpy())
-                bounds = np.concatenate([[0], ends])
-                documents = [ids[4 * a:4 * b] for a, b in zip(bounds, ends)]
-                yield pa.RecordBatch.from_arrays(
-                    [keys.values, pa.array(start.as_py() + bounds[:-1]), pa.array(documents, pa.binary())],
-                    ["key", "start", "ids"])
+                start, keys, lengths, table, blocks = (batch.column(k)[row] for k in range(5))
+                ids = decode_segment(table.as_py(), blocks.as_py()).astype("<u4", copy=False)
+                bounds = np.concatenate([[0], np.cumsum(lengths.values.to_numpy())])
+                documents = pa.BinaryArray.from_buffers(
+                    pa.binary(), len(lengths), [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([keys.values, pa.array(start.as_py() + bounds[:-1]), documents],
+                                                 ["key", "start", "ids"])
 
     # One row of two numbers per written part: small enough to send to every task at any corpus size.
-    return (blocks.join(F.broadcast(parts), "part")
-            .select((F.col("before") + F.col("first")).alias("start"), "keys", "lengths", "ids")
+    return (segments.join(F.broadcast(parts), "part")
+            .select((F.col("before") + F.col("first")).alias("start"), "keys", "lengths", "table", "blocks")
             .mapInArrow(decode, f"key {kind}, start long, ids binary"))
