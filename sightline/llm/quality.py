@@ -2,7 +2,8 @@
 
 Every word has a sparse random index vector; a word's own vector is the sum of
 the index vectors of its neighbours over the whole corpus. A text is pooled into
-the mean and spread of its words' vectors, which a two-layer network scores.
+the mean and spread of its words' vectors and the likeness of neighbouring
+words, which a two-layer network scores.
 Its probabilities are calibrated by a temperature.
 """
 
@@ -19,6 +20,7 @@ from sightline.llm.learning import Adam, is_held_out
 from sightline.llm.words import hash_words, text_slices
 
 VOCABULARY, SIZE, NONZERO, REACH = 1 << 13, 32, 4, 2
+POOLED = 2 * SIZE + 2
 SAMPLE_ROWS = 20_000
 HIDDEN, EPOCHS, BATCH = 32, 40, 256
 THRESHOLD = 0.3
@@ -60,8 +62,8 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Mean and spread of the word vectors of each text, and its length; zeros for a text without words."""
-    pooled = np.zeros((len(texts), 2 * SIZE + 1), np.float32)
+    """Mean and spread of each text's word vectors, its neighbours' likeness and its length; zeros without words."""
+    pooled = np.zeros((len(texts), POOLED), np.float32)
     for first, data, bounds in text_slices(texts):
         words, rows = hash_words(data, bounds, marks=True)
         if not len(words):
@@ -72,7 +74,10 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
         mean = np.add.reduceat(found, starts, axis=0) / counts
         square = np.add.reduceat(found * found, starts, axis=0) / counts
         spread = np.sqrt(np.maximum(square - mean * mean, 0))
-        pooled[first + rows[starts]] = np.hstack([mean, spread, np.log1p(counts) / 10])
+        alike = np.zeros(len(rows), np.float32)
+        alike[1:] = np.einsum("ij,ij->i", found[1:], found[:-1]) * (rows[1:] == rows[:-1])
+        alike = np.add.reduceat(alike, starts)[:, None] / counts
+        pooled[first + rows[starts]] = np.hstack([mean, spread, alike, np.log1p(counts) / 10])
     return pooled
 
 
@@ -81,8 +86,8 @@ class QualityModel:
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        self.centre, self.scale = np.zeros(2 * SIZE + 1, np.float32), np.ones(2 * SIZE + 1, np.float32)
-        self.weights = {"in": np.zeros((2 * SIZE + 1, HIDDEN), np.float32), "bias": np.zeros(HIDDEN, np.float32),
+        self.centre, self.scale = np.zeros(POOLED, np.float32), np.ones(POOLED, np.float32)
+        self.weights = {"in": np.zeros((POOLED, HIDDEN), np.float32), "bias": np.zeros(HIDDEN, np.float32),
                         "out": np.zeros(HIDDEN, np.float32), "base": np.zeros(1, np.float32)}
         self.temperature = 1.0
 
