@@ -119,7 +119,8 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     one = sets.select(F.col("id").alias("a"), F.col("runs").alias("runs_a"))
     other = sets.select(F.col("id").alias("b"), F.col("runs").alias("runs_b"))
     return (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(one, "a").join(other, "b").select("a", "b", "runs_a", "runs_b").mapInArrow(_alike, "a long, b long"))
+            .join(one, "a").join(other, "b").select("a", "b", "runs_a", "runs_b")
+            .mapInArrow(_alike, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -144,9 +145,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                      compression="zstd")
     worded = sketches.where(F.octet_length("runs") > 0)
     copies = store(worded.groupBy("print").agg(F.min("key").alias("id")), "word-copies")
-    texts = worded.join(copies, "print").where(F.col("key") == F.col("id")).dropDuplicates(["id"])
-    texts = store(texts.select("id", "runs", "bands"), "distinct-words", compression="zstd")
-    entries = texts.select("id", F.posexplode("bands").alias("band", "hash"))
+    texts = sketches.select(F.col("key").alias("id"), "runs")
+    entries = (worded.select("key", "print", "bands").join(copies, "print").where(F.col("key") == F.col("id"))
+               .select("id", F.posexplode("bands").alias("band", "hash")))
     turn = F.xxhash64("id", "band")
     leaders = (entries.groupBy("band", "hash").agg(F.min(F.struct(turn, "id")).alias("first"), F.count("*").alias("n"))
                .where("n > 1").select("band", "hash", F.col("first.id").alias("leader")))
