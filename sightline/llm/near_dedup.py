@@ -22,6 +22,7 @@ from sightline.session import store
 
 WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_WIDTH = 32, 8
+CHUNK = 64
 # Chance of at most 0, 1, 2 ... darts in a region of unit area.
 _POISSON = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
 _UNIT = 2.0 ** -32
@@ -105,13 +106,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose sets of shingles are similar enough."""
     for batch in batches:
-        keep = []
-        for one, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            a, b = np.frombuffer(one, "<u4"), np.frombuffer(other, "<u4")
-            both = np.concatenate([a, b])
-            both.sort(kind="stable")
-            shared = int((both[1:] == both[:-1]).sum())
-            keep.append(shared >= SIMILARITY * (len(both) - shared))
+        keep = [_similar(np.frombuffer(one, "<u4"), np.frombuffer(other, "<u4"))
+                for one, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -155,8 +151,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = store(_verified(buckets.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")),
                             texts), "alike")
     classes = connected_components(links)
-    rest = _verified(_across(buckets, classes), texts)
-    rest = store(rest, "alike-rest")
+    rest = store(_across(buckets, classes, texts), "alike-rest")
     if not rest.isEmpty():
         classes = connected_components(links.unionByName(rest))
     members = (sketches.select("key", F.when(F.octet_length("runs") > 0, F.col("print")).alias("print"))
@@ -170,19 +165,48 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.col("key").alias(key), "class_id", "class_size", F.col("key").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
-def _across(buckets: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of a bucket that are in different classes, one of them outside the bucket's largest class."""
+def _across(buckets: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Similar texts of a bucket that are in different classes, one of them outside the bucket's largest class.
+
+    A bucket is dealt into chunks of about ``CHUNK`` texts. Chunks are paired, not
+    texts, and only links between similar texts leave the tasks.
+    """
     members = buckets.join(classes.withColumnRenamed("node", "id"), "id", "left").select(
         "band", "hash", "id", F.coalesce("root", "id").alias("root"))
-    shares = members.groupBy("band", "hash", "root").count().groupBy("band", "hash").agg(
-        F.max(F.struct("count", "root")).alias("largest"), F.count("*").alias("n")).where("n > 1")
-    mixed = store(members.join(shares.select("band", "hash", F.col("largest.root").alias("main")), ["band", "hash"]),
-                  "mixed-buckets")
-    outside = mixed.where("root != main").select("band", "hash", F.col("id").alias("a"), F.col("root").alias("root_a"))
-    inside = mixed.select("band", "hash", F.col("id").alias("b"), "root", "main")
-    return outside.join(inside, ["band", "hash"]).where(
-        (F.col("root_a") != F.col("root")) & ((F.col("root") == F.col("main")) | (F.col("a") < F.col("b")))).select(
-        "a", "b")
+    shares = (members.groupBy("band", "hash", "root").count().groupBy("band", "hash")
+              .agg(F.max(F.struct("count", "root")).alias("largest"), F.count("*").alias("n"), F.sum("count").alias("size"))
+              .where("n > 1").select("band", "hash", F.col("largest.root").alias("main"), "size"))
+    chunk = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / CHUNK))
+    chunks = store(members.join(shares, ["band", "hash"]).join(sets, "id")
+                   .groupBy("band", "hash", "main", chunk.alias("chunk"))
+                   .agg(F.collect_list(F.struct("id", "root", "runs")).alias("texts")), "mixed-buckets", compression="zstd")
+    outside = chunks.select("band", "hash", F.filter("texts", lambda t: t["root"] != F.col("main")).alias("outside"))
+    return (outside.where(F.size("outside") > 0).join(chunks, ["band", "hash"]).select("main", "outside", "texts")
+            .mapInArrow(_alike_across, "a long, b long").distinct())
+
+
+def _alike_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the texts outside the largest class and all texts of another class."""
+    for batch in batches:
+        links = []
+        for row in range(batch.num_rows):
+            main, outside, texts = (batch.column(k)[row].as_py() for k in range(3))
+            texts = [(t["id"], t["root"], np.frombuffer(t["runs"], "<u4")) for t in texts]
+            for one in outside:
+                runs = np.frombuffer(one["runs"], "<u4")
+                links += [(one["id"], other) for other, root, more in texts
+                          if root != one["root"] and (root == main or one["id"] < other) and _similar(runs, more)]
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted sets reach the similarity; sets of too different size are not compared."""
+    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+        return False
+    both = np.concatenate([a, b])
+    both.sort(kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return shared >= SIMILARITY * (len(both) - shared)
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
