@@ -35,6 +35,8 @@ _MULTI_JSON = T.StructType([
 # Tolerance of the on-edge test, relative to the edge's extent; far below the
 # precision of any published coordinate.
 EDGE_TOLERANCE = 1e-12
+# A few units in the last place of a double.
+ROUNDING = 1e-15
 
 
 def _ring_points(ring: Column) -> Column:
@@ -89,10 +91,13 @@ def _on_edge(px: Column, py: Column):
         dx = e["x2"] - e["x1"]
         dy = e["y2"] - e["y1"]
         cross = dx * (py - e["y1"]) - dy * (px - e["x1"])
+        length = F.abs(dx) + F.abs(dy)
+        # Coordinates are rounded in proportion to their size, however short the edge.
+        slack = F.greatest(F.lit(EDGE_TOLERANCE) * length, F.lit(ROUNDING) * (F.abs(px) + F.abs(py)))
         return (
             (px >= F.least(e["x1"], e["x2"])) & (px <= F.greatest(e["x1"], e["x2"]))
             & (py >= F.least(e["y1"], e["y2"])) & (py <= F.greatest(e["y1"], e["y2"]))
-            & (F.abs(cross) <= F.lit(EDGE_TOLERANCE) * (F.abs(dx) + F.abs(dy)) * (F.abs(dx) + F.abs(dy)))
+            & (F.abs(cross) <= slack * length)
         )
     return test
 
