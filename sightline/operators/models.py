@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 
 from sightline.functions.stats import student_t_two_sided_p
 
+# Residuals below this share of a series' variation are rounding noise of an exact fit.
+EXACT_FIT = 1e-12
+
 # ---------------------------------------------------------------- linear trend
 
 
@@ -37,7 +40,7 @@ def linear_trend(series: DataFrame, key: str, x: str, y: str) -> DataFrame:
     ok = F.col("sxx") > 0
     slope = F.when(ok, F.col("sxy") / F.col("sxx"))
     resid = F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")
-    infer = ok & (F.col("n") >= 3) & (resid > 0)
+    infer = ok & (F.col("n") >= 3) & (resid > EXACT_FIT * F.col("syy"))
     se = F.when(infer, F.sqrt(resid / ((F.col("n") - 2) * F.col("sxx"))))
     out = m.select(
         key, "n", slope.alias("slope"), F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
@@ -51,12 +54,12 @@ def linear_trend(series: DataFrame, key: str, x: str, y: str) -> DataFrame:
 # ---------------------------------------------------------------- local regression
 
 
-def loess_values(x: np.ndarray, y: np.ndarray, at: np.ndarray, span: float = 0.75, degree: int = 2) -> np.ndarray:
+def loess_values(x: np.ndarray, y: np.ndarray, at: np.ndarray, span: float = 0.75, degree: int = 2, prior: np.ndarray | None = None) -> np.ndarray:
     """Direct local regression with tricube weights, evaluated at each point of ``at``.
 
     For span <= 1 the bandwidth at x0 is the distance to its q-th nearest point,
     q = floor(span * n); above 1 it is span times the largest distance. Points
-    with a null ``y`` are left out of every fit.
+    with a null ``y`` are left out of every fit. ``prior`` weighs the points beforehand.
     """
     x = np.asarray(x, dtype=float)
     y = np.asarray(y, dtype=float)
@@ -77,6 +80,8 @@ def loess_values(x: np.ndarray, y: np.ndarray, at: np.ndarray, span: float = 0.7
             w = (d == 0).astype(float)
         else:
             w = np.where(d < dmax, (1 - (d / dmax) ** 3) ** 3, 0.0)
+        if prior is not None and (w * prior[keep] > 0).any():
+            w = w * prior[keep]
         sel = w > 0
         if not sel.any():
             continue
@@ -105,13 +110,6 @@ def loess_by_group(df: DataFrame, keys: list[str], x: str, y: str, out_col: str
 # ---------------------------------------------------------------- seasonal decomposition
 
 
-def _moving_average(v: np.ndarray, k: int) -> np.ndarray:
-    if k <= 1 or len(v) < k:
-        return v.copy()
-    c = np.convolve(v, np.ones(k) / k, mode="valid")
-    return c
-
-
 def stl_decompose(y: np.ndarray, period: int, trend_span: float | None = None,
                   inner: int = 2, outer: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Seasonal-trend decomposition by loess with a periodic season (Cleveland et al., 1990).
@@ -138,38 +136,28 @@ def stl_decompose(y: np.ndarray, period: int, trend_span: float | None = None,
                 idx = np.arange(k, n, period)
                 w = weights[idx]
                 cyc[idx] = np.sum(w * detr[idx]) / max(np.sum(w), 1e-12)
-            ext = np.concatenate([cyc[-period:] if n >= period else cyc, cyc, cyc[:period]])
-            low = _moving_average(_moving_average(_moving_average(ext, period), period), 3)
-            low = low[:n] if len(low) >= n else np.pad(low, (0, n - len(low)), mode="edge")
-            season = cyc - low
-            season = season - season.mean()
-            trend = loess_values(t, y - season, t, span=nt, degree=1)
+            season = cyc - np.mean(cyc[:period])
+            trend = loess_values(t, y - season, t, span=nt, degree=1, prior=weights)
         resid = y - season - trend
         h = 6 * np.median(np.abs(resid))
-        if h <= 0:
+        if h <= EXACT_FIT * max(1.0, np.abs(y).max()):
             break
         u = np.abs(resid) / h
         weights = np.where(u < 1, (1 - u ** 2) ** 2, 0.0)
     return season, trend, y - season - trend
 
 
-def iqr_fences(remainder: np.ndarray, factor: float = 3.0, max_share: float = 0.2) -> np.ndarray:
-    """Flags of remainders outside [Q1 - f IQR, Q3 + f IQR], at most ``max_share`` of points."""
-    r = np.asarray(remainder, dtype=float)
-    flags = np.zeros(len(r), dtype=bool)
-    if len(r) == 0:
-        return flags
-    q1, q3 = np.percentile(r, [25, 75])
-    iqr = q3 - q1
-    out = (r < q1 - factor * iqr) | (r > q3 + factor * iqr)
-    limit = int(np.floor(max_share * len(r)))
-    if out.sum() > limit:
-        centre = np.median(r)
-        order = np.argsort(-np.abs(r - centre))
-        keep = [i for i in order if out[i]][:limit]
-        out = np.zeros(len(r), dtype=bool)
-        out[keep] = True
-    return out
+def iqr_fences(remainder: np.ndarray, factor: float = 3.0, scale: float = 0.0) -> tuple[float, float]:
+    """Fences [Q1 - f IQR, Q3 + f IQR] of remainders.
+
+    They are at least a millionth of ``scale``, the size of the series, away from
+    the quartiles, so that rounding noise around a perfect fit stays inside.
+    """
+    if not len(remainder):
+        return np.nan, np.nan
+    q1, q3 = np.percentile(remainder, [25, 75])
+    width = max(factor * (q3 - q1), 1e-6 * scale)
+    return q1 - width, q3 + width
 
 
 # ---------------------------------------------------------------- least squares

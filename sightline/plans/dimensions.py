@@ -15,7 +15,6 @@ from pyspark.sql import Window as W
 
 from sightline import config as C
 from sightline.functions import geometry as G
-from sightline.operators.joins import checked_broadcast
 from sightline.plans.prepare import city_boroughs, recode
 from sightline.session import configure
 from sightline.sources.tables import area_table, read_table
@@ -228,8 +227,9 @@ def month_columns(df: DataFrame, prefix: str = "crimes_") -> list[tuple[str, str
 
 
 def recent_area_totals(crime: DataFrame, category: str = "Violence with Injury", months: int = 3) -> DataFrame:
-    cols = month_columns(crime)
-    latest = sorted(cols, key=lambda cm: cm[1])[-months:] if cols else []
+    """Sum one offence category by ward over the latest calendar month of the table and the ``months - 1`` before it."""
+    numbers = {c: 12 * int(m[:4]) + int(m[4:]) for c, m in month_columns(crime)}
+    latest = [(c, n) for c, n in numbers.items() if n > max(numbers.values()) - months]
     keys = ["look_up_borough_name", "ward_name", "ward_code"]
     picked = crime.where(F.col("minor_text") == category).select(*keys, *[c for c, _ in latest])
     long = picked.unpivot(keys, [c for c, _ in latest], "col", "crimes") if latest else picked.withColumn(
@@ -285,7 +285,7 @@ def borough_units(spark: SparkSession, root: str) -> DataFrame:
     """City boroughs (code and name) with their command unit, null when none."""
     boroughs = city_boroughs(area_table(spark, root)).select(
         F.col("feature_code").alias("borough_code"), F.col("feature_name").alias("borough"))
-    units = checked_broadcast(read_table(spark, root, "area_units").select("borough", "unit"))
+    units = read_table(spark, root, "area_units").select("borough", "unit")
     return boroughs.join(units, "borough", "left")
 
 
@@ -302,9 +302,9 @@ def area_hierarchy(spark: SparkSession, root: str, year: int = 2022) -> DataFram
         F.when(F.count_if(F.col("borough_residents").isNull()) == 0, F.sum("borough_residents"))
         .alias("unit_residents"))
     counts = wards.groupBy("borough_code").agg(F.count("*").cast("long").alias("wards_in_borough"))
-    out = (wards.join(checked_broadcast(units), "borough", "left")
-           .join(checked_broadcast(residents), "borough", "left")
-           .join(checked_broadcast(unit_res), "unit", "left")
+    out = (wards.join(units, "borough", "left")
+           .join(residents, "borough", "left")
+           .join(unit_res, "unit", "left")
            .join(counts, "borough_code", "left"))
     return out.select("ward_code", "ward_name", "borough_code", "borough", "unit", "borough_residents",
                       "unit_residents", "wards_in_borough")
@@ -321,7 +321,7 @@ def dissolve_units(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     areas = area_table(spark, root)
     members = city_boroughs(areas).select(F.col("feature_name").alias("borough"), "geometry").join(
-        checked_broadcast(read_table(spark, root, "area_units").select("borough", "unit")), "borough", "left")
+        read_table(spark, root, "area_units").select("borough", "unit"), "borough", "left")
     members = members.withColumn("area", G.area(F.col("geometry")))
     by_unit = members.where(F.col("unit").isNotNull()).groupBy("unit")
     city = members.groupBy(F.lit(C.CITY_LABEL).alias("unit"))

@@ -182,15 +182,15 @@ def outcome_gap_model(spark: SparkSession, root: str, groups: tuple[str, ...] =
     est = F.col("rate") - F.col("p_ref")
     out = terms.select(
         "object", F.col("ethnic_group").alias("term"), est.alias("estimate"),
-        F.when(se > 0, se).alias("std_error"), F.when(dof > 0, dof).alias("df"))
+        F.when(se > 0, se).alias("std_error"), F.when(se > 0, dof).alias("df"))
     out = out.withColumn("statistic", F.col("estimate") / F.col("std_error"))
     out = out.withColumns({
         "estimate": F.when(F.col("std_error").isNotNull(), F.col("estimate")),
         "p_value": F.when(F.col("std_error").isNotNull(), student_t_two_sided_p(F.col("statistic"), F.col("df"))),
     })
     out = out.withColumn("exp_estimate", F.exp("estimate"))
-    out = out.withColumn("sig", F.coalesce(
-        (F.col("p_value") < alpha) & ((F.col("exp_estimate") < 0.95) | (F.col("exp_estimate") > 1.05)), F.lit(False)))
+    out = out.withColumn("sig", F.when(F.col("p_value").isNotNull(), (F.col("p_value") < alpha)
+                                       & ((F.col("exp_estimate") < 0.95) | (F.col("exp_estimate") > 1.05))))
     whole = W.partitionBy()
     verdict = F.when(F.sum(F.col("sig").cast("int")).over(whole) * 2 > F.count("*").over(whole),
                      F.lit("varies")).otherwise(F.lit("similar"))

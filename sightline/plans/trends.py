@@ -134,23 +134,24 @@ def loess_smooth_series(spark: SparkSession, root: str, span: float = 0.75) -> D
 
 
 DECOMPOSED = ("series string, period date, value double, season double, trend double, remainder double, "
-              "anomaly boolean, lower_fence double, upper_fence double")
+              "anomaly boolean, lower_fence double, upper_fence double, method string")
 
 
-def decompose_series(series: DataFrame, period_length: int = 12, factor: float = 3.0,
-                     max_share: float = 0.2) -> DataFrame:
-    """Seasonal-trend decomposition per series in parallel, with IQR fences on the remainder."""
+def decompose_series(series: DataFrame, period_length: int = 12, factor: float = 3.0) -> DataFrame:
+    """Seasonal-trend decomposition per series in parallel, with IQR fences on the remainder.
+
+    ``method`` tells series that are too short for a season: they get a smooth trend alone.
+    """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("period").reset_index(drop=True)
         y = pdf["value"].astype(float).fillna(0.0).to_numpy()
         season, trend, rem = stl_decompose(y, period_length)
-        flags = iqr_fences(rem, factor, max_share)
-        q1, q3 = (np.percentile(rem, [25, 75]) if len(rem) else (np.nan, np.nan))
+        low, high = iqr_fences(rem, factor, np.abs(y).max(initial=0.0))
         return pd.DataFrame({
             "series": pdf["series"], "period": pdf["period"], "value": y, "season": season, "trend": trend,
-            "remainder": rem, "anomaly": flags,
-            "lower_fence": q1 - factor * (q3 - q1), "upper_fence": q3 + factor * (q3 - q1)})
+            "remainder": rem, "anomaly": (rem < low) | (rem > high), "lower_fence": low, "upper_fence": high,
+            "method": "stl" if len(y) >= 2 * period_length else "loess"})
 
     return series.groupBy("series").applyInPandas(run, DECOMPOSED)
 
@@ -193,8 +194,11 @@ def trend_features(spark: SparkSession, root: str, by: str = "object", period_le
     )
 
 
-def rank_anomalies(spark: SparkSession, root: str, by: str = "object", k: int = 4) -> DataFrame:
-    """Anomalies labelled high or low, high ones ranked by size relative to the observed value."""
+def rank_anomalies(spark: SparkSession, root: str, by: str = "object") -> DataFrame:
+    """All anomalies labelled high or low, a series' high ones ranked by size relative to the observed value.
+
+    The latest period is ranked apart from the earlier ones.
+    """
     dec = detect_anomalies(spark, root, by)
     latest = F.max("period").over(W.partitionBy())
     flagged = dec.withColumn("is_current", F.col("period") == latest).where(F.col("anomaly"))
@@ -204,7 +208,6 @@ def rank_anomalies(spark: SparkSession, root: str, by: str = "object", k: int =
     })
     high = F.col("direction") == "high"
     rank = F.when(high, F.row_number().over(
-        W.partitionBy(high, F.col("is_current")).orderBy(F.desc_nulls_last("relative_size"), "series", "period")))
-    out = flagged.withColumn("rank", rank)
-    return out.where(~high | (F.col("rank") <= k) | F.col("is_current")).select(
+        W.partitionBy("series", high, F.col("is_current")).orderBy(F.desc_nulls_last("relative_size"), "period")))
+    return flagged.withColumn("rank", rank).select(
         "series", "period", "value", "remainder", "direction", "relative_size", "rank", "is_current")
