@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.stats import normal_two_sided_p
-from sightline.operators.joins import checked_broadcast
 from sightline.operators.spatial import polygon_pairs
 
 SQRT3 = math.sqrt(3.0)
@@ -103,7 +102,7 @@ def _expand(grid: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     """Repeat the grid for every group value; groups are a short list such as search objects."""
     packed = groups.select(F.struct(*keys).alias("__g")).agg(F.collect_set("__g").alias("__gs"))
     one = F.lit(1).alias("__k")
-    return grid.select("*", one).join(checked_broadcast(packed.select("*", one)), "__k").select(
+    return grid.select("*", one).join(packed.select("*", one), "__k").select(
         "*", F.explode("__gs").alias("__g2")).select("cell_id", "q", "r", *[F.col("__g2." + k).alias(k) for k in keys])
 
 

@@ -1,24 +1,8 @@
-"""Join helpers: size-checked broadcasts and lookups that survive hot keys."""
+"""Scalar results of a plan."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup that is shipped whole to every executor. Beyond it the join
-# shuffles both sides and adaptive execution splits skewed partitions.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so its cost is bounded even
-    when the table turns out to be large; a large table is returned unmarked
-    and joins as a shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def one_row(df: DataFrame) -> dict:

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.operators.joins import checked_broadcast
 from sightline.session import cut_lineage
 
 RINGS = (1, 3, 9)
@@ -33,7 +32,6 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_key: list[str], x: s
     s = sites.select(F.col(site_id).alias("__sid"), F.col(site_x).alias("__sx"), F.col(site_y).alias("__sy"),
                      *[F.col(a).alias("__a_" + a) for a in attrs])
     s = s.withColumns({"__cx": F.floor(F.col("__sx") / cell), "__cy": F.floor(F.col("__sy") / cell)})
-    s = checked_broadcast(s)
     finite = (F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(F.col(x)) & ~F.isnan(F.col(y)))
     p = points.where(finite).select(*point_key, F.col(x).alias("__px"), F.col(y).alias("__py")).withColumns({
         "__cx0": F.floor(F.col("__px") / cell), "__cy0": F.floor(F.col("__py") / cell)})

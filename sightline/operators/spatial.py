@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions import geometry as G
-from sightline.operators.joins import checked_broadcast
 
 # Tile edge in coordinate units. 0.01 degrees is about 1 km in the city: a
 # neighbourhood spans a handful of tiles and a borough about a hundred.
@@ -83,7 +82,7 @@ def points_in_areas(points: DataFrame, areas: DataFrame, x: str = "longitude", y
     located = points.where(px.isNotNull() & py.isNotNull()).withColumns({
         "tx": F.floor(px / tile), "ty": F.floor(py / tile),
     })
-    cand = located.join(checked_broadcast(tiles), ["tx", "ty"]).join(checked_broadcast(bands), [key, "ty"])
+    cand = located.join(tiles, ["tx", "ty"]).join(bands, [key, "ty"])
     hit = cand.where(G.covers(F.col("band_edges"), px, py))
     return hit.drop("tx", "ty", "band_edges")
 
@@ -101,14 +100,12 @@ def polygon_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     lf = with_edges(left.select(F.col(left_key).alias("lk"), F.col("geometry").alias("geometry")))
     rf = with_edges(right.select(F.col(right_key).alias("rk"), F.col("geometry").alias("geometry")))
     li = tile_index(lf, "lk", tile)
-    ri = checked_broadcast(tile_index(rf, "rk", tile))
+    ri = tile_index(rf, "rk", tile)
     cand = li.join(ri, ["tx", "ty"]).select("lk", "rk").distinct()
     lshape = lf.select("lk", F.col("edges").alias("le"), F.col("geometry").alias("lg"),
                        *[F.col(c).alias("l" + c) for c in ("min_x", "min_y", "max_x", "max_y")])
-    rshape = checked_broadcast(
-        rf.select("rk", F.col("edges").alias("re"), F.col("geometry").alias("rg"),
-                  *[F.col(c).alias("r" + c) for c in ("min_x", "min_y", "max_x", "max_y")])
-    )
+    rshape = rf.select("rk", F.col("edges").alias("re"), F.col("geometry").alias("rg"),
+                       *[F.col(c).alias("r" + c) for c in ("min_x", "min_y", "max_x", "max_y")])
     pairs = cand.join(lshape, "lk").join(rshape, "rk").where(
         (F.col("lmin_x") <= F.col("rmax_x")) & (F.col("rmin_x") <= F.col("lmax_x"))
         & (F.col("lmin_y") <= F.col("rmax_y")) & (F.col("rmin_y") <= F.col("lmax_y"))

@@ -10,7 +10,6 @@ from pyspark.sql import Window as W
 
 from sightline import config as C
 from sightline.functions.projection import with_grid
-from sightline.operators.joins import checked_broadcast
 from sightline.operators.nearest import nearest_site
 from sightline.operators.spatial import points_in_areas, polygon_pairs
 from sightline.plans.composition import weapons_refined
@@ -104,7 +103,7 @@ def neighbourhood_counts(spark: SparkSession, root: str) -> DataFrame:
     cur = window_stops(spark, root).where(F.col("neighbourhood_code").isNotNull())
     counts = cur.groupBy("neighbourhood_code").agg(F.count("*").cast("long").alias("searches"))
     ranks = rank_deprivation(spark, root).select(F.col("lsoa_code").alias("neighbourhood_code"), "imd_perc")
-    out = areas.join(counts, "neighbourhood_code", "left").join(checked_broadcast(ranks), "neighbourhood_code", "left")
+    out = areas.join(counts, "neighbourhood_code", "left").join(ranks, "neighbourhood_code", "left")
     out = out.withColumn("searches", F.coalesce("searches", F.lit(0)).cast("long"))
     return out.select("neighbourhood_code", "searches", "imd_perc",
                       F.ceil(F.col("imd_perc") * 100).cast("int").alias("imd_percentile"),
@@ -118,12 +117,14 @@ def deprivation_share(spark: SparkSession, root: str, cut: int = 50) -> DataFram
     """Share of window stops, overall and per main object, in the more deprived neighbourhoods."""
     cur = window_stops(spark, root).where(F.col("neighbourhood_code").isNotNull())
     ranks = rank_deprivation(spark, root).select(F.col("lsoa_code").alias("neighbourhood_code"), "imd_perc")
-    rows = cur.join(checked_broadcast(ranks), "neighbourhood_code", "left")
+    rows = cur.join(ranks, "neighbourhood_code", "left")
     strict, _ = weapons_refined(F.col("object"), F.col("legislation"))
     deprived = F.coalesce(F.ceil(F.col("imd_perc") * 100) <= cut, F.lit(False))
     rows = rows.select(strict.alias("scope"), deprived.alias("deprived"))
-    per = rows.where(F.col("scope").isin(DEPRIVATION_SCOPES)).groupBy("scope").agg(
+    counted = rows.where(F.col("scope").isin(DEPRIVATION_SCOPES)).groupBy("scope").agg(
         F.count("*").cast("long").alias("stops"), F.count_if("deprived").cast("long").alias("deprived"))
+    scopes = spark.createDataFrame([(s,) for s in DEPRIVATION_SCOPES], "scope string")
+    per = scopes.join(counted, "scope", "left").fillna(0, ["stops", "deprived"])
     overall = rows.agg(F.lit("all").alias("scope"), F.count("*").cast("long").alias("stops"),
                        F.count_if("deprived").cast("long").alias("deprived"))
     both = overall.unionByName(per).withColumn("share", F.try_divide(F.col("deprived").cast("double"), F.col("stops")))
@@ -292,12 +293,12 @@ def approx_neighbourhood_concentration(spark: SparkSession, root: str, threshold
     """
     pairs = neighbourhood_borough_pairs(spark, root).where("overlaps")
     members = borough_units(spark, root).where(F.col("unit").isNotNull())
-    unit_areas = pairs.join(checked_broadcast(members), "borough_code").select("unit", "neighbourhood_code").distinct()
+    unit_areas = pairs.join(members, "borough_code").select("unit", "neighbourhood_code").distinct()
     n_areas = unit_areas.groupBy("unit").agg(F.count("*").cast("long").alias("n_areas"))
     stops = analysis_stops(spark, root).where(F.col("unit").isNotNull() & F.col("neighbourhood_code").isNotNull())
     counts = stops.groupBy("unit", "year_month", "neighbourhood_code").agg(F.count("*").cast("long").alias("n"))
     totals = counts.groupBy("unit", "year_month").agg(F.sum("n").cast("long").alias("n_stops"))
     pos = concentration_position(counts, ["unit", "year_month"], "n", threshold)
-    out = totals.join(pos, ["unit", "year_month"], "left").join(checked_broadcast(n_areas), "unit", "left")
+    out = totals.join(pos, ["unit", "year_month"], "left").join(n_areas, "unit", "left")
     return out.select("unit", "year_month", "n_areas", "n_stops",
                       F.try_divide(F.col("position").cast("double"), F.col("n_areas")).alias("share_of_areas"))

@@ -11,7 +11,6 @@ from pyspark.sql import Window as W
 from sightline import config as C
 from sightline.functions.projection import with_grid
 from sightline.operators import hexgrid as H
-from sightline.operators.joins import checked_broadcast
 from sightline.operators.nearest import nearest_site
 from sightline.operators.spatial import points_in_areas
 from sightline.plans.areas import projected_stations, window_stops
@@ -72,7 +71,7 @@ def city_points(spark: SparkSession, root: str) -> DataFrame:
     def build() -> DataFrame:
         cur = window_stops(spark, root).where(F.col("borough").isNotNull()).select("object", "latitude", "longitude")
         spots = with_grid(cur.select("latitude", "longitude").distinct(), "longitude", "latitude", "x", "y")
-        return cur.join(checked_broadcast(spots), ["latitude", "longitude"]).select("object", "x", "y")
+        return cur.join(spots, ["latitude", "longitude"]).select("object", "x", "y")
 
     return materialized(spark, (os.path.abspath(root),), "city_points", build)
 
@@ -162,7 +161,7 @@ def hotspots_by_unit(spark: SparkSession, root: str, size: float = UNIT_SIZE, po
                              x="x", y="y", tile=1000.0)
     units = borough_units(spark, root).where(F.col("unit").isNotNull()).select(
         F.col("borough_code").alias("feature_code"), "unit")
-    cell_units = inside.join(checked_broadcast(units), "feature_code").select("cell_id", "unit").distinct()
+    cell_units = inside.join(units, "feature_code").select("cell_id", "unit").distinct()
     per_unit = table.join(cell_units, "cell_id")
     out = labelled(spark, root, per_unit, ["unit"], pool, k, min_pct_rank)
     return out.select("unit", "rank", "cell_id", "density", "pct_rank", "osm_id", "name", "label")

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from sightline import config as C
 from sightline.functions.dates import month_start, parse_offset_timestamp
-from sightline.operators.joins import checked_broadcast
 from sightline.operators.spatial import area_index, points_in_areas
 from sightline.session import configure, materialized
 from sightline.sources.tables import area_table, read_stop_records, read_table
@@ -110,7 +109,7 @@ def merge_editions(raw: DataFrame) -> DataFrame:
     rows = with_edition(raw)
     held = rows.select("force", "file_month", "edition").distinct()
     newest = held.groupBy("force", "file_month").agg(F.max("edition").alias("edition"))
-    return rows.join(checked_broadcast(newest), ["force", "file_month", "edition"], "left_semi").select(
+    return rows.join(newest, ["force", "file_month", "edition"], "left_semi").select(
         "edition", "file_month", *C.STOP_COLUMNS
     )
 
@@ -318,11 +317,11 @@ def enrich(stops: DataFrame, areas: DataFrame, units: DataFrame, lookup: DataFra
     """
     if lookup is None:
         lookup = location_areas(distinct_points(stops), areas)
-    located = stops.join(checked_broadcast(lookup), ["latitude", "longitude"], "left")
+    located = stops.join(lookup, ["latitude", "longitude"], "left")
     is_btp = F.coalesce(F.col("force") == C.TRANSPORT_FORCE, F.lit(False))
     fenced = located.where(~is_btp | F.col("borough_code").isNotNull())
     harm = harmonise(fenced)
-    unit_map = checked_broadcast(units.select("borough", "unit").distinct())
+    unit_map = units.select("borough", "unit").distinct()
     out = harm.join(unit_map, "borough", "left")
     return out.select(*ANALYSIS_COLUMNS, *carry)
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from sightline import config as C
-from sightline.operators.joins import checked_broadcast
 from sightline.operators.models import ols_from_moments, with_t_inference
 from sightline.plans.dimensions import borough_population, borough_units, population_base
 from sightline.plans.outcomes import first_word
@@ -66,7 +65,7 @@ def borough_search_rates(spark: SparkSession, root: str, per: int = 1000) -> Dat
     members = borough_units(spark, root)
     residents = borough_population(read_table(spark, root, "population_sheets")).groupBy("borough").agg(
         F.sum("people").alias("residents"))
-    b = members.join(checked_broadcast(residents), "borough", "left")
+    b = members.join(residents, "borough", "left")
     counts = cur.groupBy("borough").agg(F.count("*").cast("long").alias("n"))
     boroughs = b.join(counts, "borough", "left").select(
         F.lit("borough").alias("level"), F.col("borough").alias("area"),
@@ -119,7 +118,7 @@ def disparity_by_object(spark: SparkSession, root: str, per: int = 1000) -> Data
     grid = grid.join(counts, ["object", *detail], "left").withColumn(
         "searches", F.coalesce("searches", F.lit(0)).cast("long"))
     people = city_people(spark, root)
-    full = grid.join(checked_broadcast(people), detail, "left")
+    full = grid.join(people, detail, "left")
     full = full.withColumn("ethnic_group", first_word(F.element_at(F.split("self_defined_ethnicity", " - "), 1)))
     out = full.groupBy("object", "sex", "age_range", "ethnic_group").agg(
         F.sum("searches").cast("long").alias("searches"), null_if_any_null("people").alias("people"))
@@ -156,11 +155,12 @@ VERDICTS = [
 
 def top_group_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Whether one demographic group tops the relative search rate across the main objects."""
-    rel = disparity_by_object(spark, root).where(F.col("rel_rate").isNotNull())
+    every = disparity_by_object(spark, root)
+    rel = every.where(F.col("rel_rate").isNotNull())
     tops = rel.withColumn("__r", F.row_number().over(
         W.partitionBy("object").orderBy(F.desc("rel_rate"), "sex", "age_range", "ethnic_group"))).where(
         F.col("__r") == 1)
-    total = rel.select("object").distinct().agg(F.count("*").cast("long").alias("total_objects"))
+    total = every.select("object").distinct().agg(F.count("*").cast("long").alias("total_objects"))
     parts = ["sex", "age_range", "ethnic_group"]
     cands = None
     for order, (need, combo, label) in enumerate(VERDICTS):

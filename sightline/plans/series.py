@@ -10,7 +10,7 @@ from pyspark.sql import Window as W
 
 from sightline import config as C
 from sightline.functions.dates import week_start
-from sightline.operators.joins import checked_broadcast, one_row
+from sightline.operators.joins import one_row
 from sightline.operators.timeseries import dense_periods, rolling_sum, trailing_rows, with_change
 from sightline.plans.dimensions import borough_units, load_historical_totals
 from sightline.plans.prepare import analysis_stops
@@ -207,7 +207,7 @@ def weekly_unit_series(spark: SparkSession, root: str, skip_years: tuple[int, ..
     med = dense.groupBy("week_start").agg(F.percentile("n", 0.5).alias("median_units"))
     cal = read_table(spark, root, "calendar_events").where(F.col("unit").isNotNull()).select(
         "unit", week_start(F.col("day"), "sunday").alias("week_start")).distinct().withColumn("festival", F.lit(True))
-    out = dense.join(med, "week_start", "left").join(checked_broadcast(cal), ["unit", "week_start"], "left")
+    out = dense.join(med, "week_start", "left").join(cal, ["unit", "week_start"], "left")
     skip = F.year("week_start").isin(list(skip_years)) if skip_years else F.lit(False)
     return out.select(
         "unit", "week_start", "n", "median_units", (F.col("n") > F.col("median_units")).alias("above_median"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from sightline import config as C
-from sightline.operators.joins import checked_broadcast
 from sightline.plans.dimensions import borough_population, borough_units
 from sightline.plans.rates import null_if_any_null
 from sightline.plans.series import city_units
@@ -20,7 +19,7 @@ def unit_residents(spark: SparkSession, root: str) -> DataFrame:
     residents = borough_population(read_table(spark, root, "population_sheets")).groupBy("borough").agg(
         F.sum("people").alias("residents"))
     members = borough_units(spark, root).where(F.col("unit").isNotNull())
-    return members.join(checked_broadcast(residents), "borough", "left").groupBy("unit").agg(
+    return members.join(residents, "borough", "left").groupBy("unit").agg(
         null_if_any_null("residents").alias("residents"))
 
 
@@ -44,7 +43,7 @@ def unit_peer_rank(spark: SparkSession, root: str, e: int = 3) -> DataFrame:
     by_obj = cur.groupBy("unit", "object").agg(F.count("*").alias("n"))
     one = F.lit(1).alias("__k")
     grid = base.select("unit", "searches").select("*", one).join(
-        checked_broadcast(objects.agg(F.collect_set("object").alias("objs")).select("*", one)), "__k").select(
+        objects.agg(F.collect_set("object").alias("objs")).select("*", one), "__k").select(
         "unit", "searches", F.explode("objs").alias("object"))
     shares = grid.join(by_obj, ["unit", "object"], "left").select(
         "unit", F.concat(F.lit("share_"), F.col("object")).alias("metric"),
@@ -67,7 +66,7 @@ def unit_peer_range(spark: SparkSession, root: str) -> DataFrame:
     totals = cur.groupBy("unit").agg(F.count("*").alias("total"))
     objs = window_for(spark, root)[0].where(w.current()).agg(F.collect_set("object").alias("objs"))
     one = F.lit(1).alias("__k")
-    grid = totals.select("*", one).join(checked_broadcast(objs.select("*", one)), "__k").select(
+    grid = totals.select("*", one).join(objs.select("*", one), "__k").select(
         "unit", "total", F.explode("objs").alias("object"))
     counts = cur.groupBy("unit", "object").agg(F.count("*").alias("n"))
     shares = grid.join(counts, ["unit", "object"], "left").withColumn(

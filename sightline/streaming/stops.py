@@ -34,7 +34,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sightline.functions.dates import month_start
-from sightline.operators.joins import checked_broadcast
 from sightline.plans.prepare import (CLEAN_SCHEMA, city_index, distinct_points, enrich, location_areas,
                                      split_quarantine, with_edition)
 from sightline.plans.summary import is_hit
@@ -115,7 +114,7 @@ def start_stop_ingest(spark: SparkSession, root: str, source: DataFrame, out: st
 def _newest(spark: SparkSession, out: str) -> DataFrame:
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(os.path.join(out, "manifest"))
     newest = manifest.groupBy("force", "file_month").agg(F.max("edition").alias("edition"))
-    return checked_broadcast(newest)
+    return newest
 
 
 def current_stops(spark: SparkSession, out: str) -> DataFrame:
