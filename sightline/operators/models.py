@@ -110,11 +110,47 @@ def loess_by_group(df: DataFrame, keys: list[str], x: str, y: str, out_col: str
 # ---------------------------------------------------------------- seasonal decomposition
 
 
+def line_beside_season(y: np.ndarray, period: int, weights: np.ndarray) -> np.ndarray:
+    """Straight line through ``y``, fitted together with a free level for each position in the season."""
+    t = np.arange(len(y), dtype=float)
+    position = np.arange(len(y)) % period
+    total = np.maximum(np.bincount(position, weights), 1e-12)
+    x, z = (v - (np.bincount(position, weights * v) / total)[position] for v in (t, y))
+    return t * np.sum(weights * x * z) / max(np.sum(weights * x * x), 1e-12)
+
+
+def rough_remainder(y: np.ndarray, period: int) -> np.ndarray:
+    """What medians over one season, and then over each position in the season, leave of ``y``.
+
+    No single value can bend these medians, so outliers stand out before anything is fitted to them.
+    """
+    level = np.empty(len(y))
+    middle, half = np.median(np.lib.stride_tricks.sliding_window_view(y, period), axis=1), period // 2
+    end = half + len(middle)
+    level[half:end] = middle
+    rise = np.median(y[period:] - y[:-period])
+    for k in range(half - 1, -1, -1):
+        level[k] = level[k + period] - rise
+    for k in range(end, len(y)):
+        level[k] = level[k - period] + rise
+    rest = y - level
+    for k in range(period):
+        rest[k::period] -= np.median(rest[k::period])
+    return rest
+
+
+def bisquare_weights(remainder: np.ndarray, scale: float) -> np.ndarray:
+    """Weights that fall to zero at six median absolute remainders; rounding noise keeps its weight."""
+    h = max(6 * np.median(np.abs(remainder)), 1e-9 * scale, 1e-300)
+    return np.maximum(1 - (remainder / h) ** 2, 0) ** 2 * (np.abs(remainder) < h)
+
+
 def stl_decompose(y: np.ndarray, period: int, trend_span: float | None = None,
-                  inner: int = 2, outer: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                  inner: int = 3, outer: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Seasonal-trend decomposition by loess with a periodic season (Cleveland et al., 1990).
 
-    Returns (season, trend, remainder). With fewer than two full seasons the
+    Returns (season, trend, remainder). Each pass starts from a straight line, so
+    that a steady rise is not taken for a part of the season. With fewer than two full seasons the
     season is zero and the trend is a loess smooth of the series.
     """
     y = np.asarray(y, dtype=float)
@@ -125,25 +161,20 @@ def stl_decompose(y: np.ndarray, period: int, trend_span: float | None = None,
         season = np.zeros(n)
         return season, trend, y - season - trend
     nt = trend_span or min(1.0, (1.5 * period / (1 - 1.5 / (10 * n + 1))) / n)
-    trend = np.zeros(n)
-    weights = np.ones(n)
-    season = np.zeros(n)
+    scale = np.abs(y).max()
+    weights = bisquare_weights(rough_remainder(y, period), scale)
     for _ in range(outer):
+        trend = line_beside_season(y, period, weights)
         for _ in range(inner):
             detr = y - trend
             cyc = np.zeros(n)
             for k in range(period):
                 idx = np.arange(k, n, period)
                 w = weights[idx]
-                cyc[idx] = np.sum(w * detr[idx]) / max(np.sum(w), 1e-12)
+                cyc[idx] = np.average(detr[idx], weights=w) if w.sum() > 1e-6 else np.median(detr[idx])
             season = cyc - np.mean(cyc[:period])
             trend = loess_values(t, y - season, t, span=nt, degree=1, prior=weights)
-        resid = y - season - trend
-        h = 6 * np.median(np.abs(resid))
-        if h <= EXACT_FIT * max(1.0, np.abs(y).max()):
-            break
-        u = np.abs(resid) / h
-        weights = np.where(u < 1, (1 - u ** 2) ** 2, 0.0)
+        weights = bisquare_weights(y - season - trend, scale)
     return season, trend, y - season - trend
 
 

@@ -8,13 +8,18 @@ report prints, for every unit at once.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from sightline.plans import areas, composition, hotspots, rates, series, summary, units
+from sightline import config as C
+from sightline.functions.text import and_list, percentage, whole_number
+from sightline.operators.models import linear_trend, months_since
+from sightline.plans import areas, composition, hotspots, outcomes, rates, series, summary, trends, units
 from sightline.plans.prepare import analysis_stops
+from sightline.plans.window import window_for
 
 METRIC_SCHEMA = "metric string, value double, label string"
 
@@ -30,6 +35,64 @@ def metric_rows(df: DataFrame, pairs: list[tuple[str, Column | None, Column | No
     return df.select(*keys, F.explode(F.array(*structs)).alias("m")).select(*keys, "m.*")
 
 
+def direction_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Figures on the direction of searches, legal powers, outcomes and gaps, as (metric, value, label).
+
+    The label is the figure as a report prints it.
+    """
+    stops, w = window_for(spark, root)
+    monthly = series.period_series(stops, "month").where(w.current()).select(
+        F.lit("all").alias("series"), months_since(F.col("year_month"), F.lit(w.start)).alias("x"), "n")
+    slope = F.col("slope")
+    rising = F.when(slope > 0, F.lit("increased")).when(slope.isNotNull(), F.lit("decreased"))
+    parts = [metric_rows(linear_trend(monthly, "series", "x", "n"), [("trend", None, rising)])]
+    powers = series.weapons_power_series(spark, root).groupBy("legislation").agg(F.max("window_n").alias("n"))
+    name = F.when(F.col("legislation") == C.SECTION_1, F.lit("section_1")).otherwise(F.lit("section_60"))
+    parts.append(powers.select(name.alias("metric"), F.col("n").cast("double").alias("value"),
+                               whole_number(F.col("n")).alias("label")))
+    idle = stops.where(w.current() & (F.col("outcome") != "unknown")).agg(
+        F.avg((F.col("outcome") == "no further action").cast("double")).alias("share"))
+    parts.append(metric_rows(idle, [("no_action", F.col("share"), percentage(F.col("share")))]))
+    hits = trends.hit_rate_trends(spark, root).where(F.col("series") == "all")
+    parts.append(metric_rows(hits, [("hit_rate", None, F.col("direction"))]))
+    gap = outcomes.outcome_gap_model(spark, root).agg(F.max("verdict").alias("verdict"))
+    parts.append(metric_rows(gap, [("ethnicity", None, F.col("verdict"))]))
+    quieter = F.col("n_boroughs_below")
+    parts.append(metric_rows(areas.top_ward_equivalents(spark, root),
+                             [("quieter_boroughs", quieter, whole_number(quieter))]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+HEADLINES = ("searches", "change", "per_day", "trend", "objects", "section_1", "section_60", "disparity",
+             "most_searched", "no_action", "hit_rate", "ethnicity", "half_of_searches", "quieter_boroughs")
+
+
+def report_headlines(spark: SparkSession, root: str) -> DataFrame:
+    """The headline figures of the city report, as a number and as the text prints it.
+
+    A figure that the data cannot give keeps its row, with nulls.
+    """
+    n = F.col("n_current")
+    parts = [direction_figures(spark, root), metric_rows(summary.period_totals(spark, root), [
+        ("searches", n, whole_number(n)), ("change", F.col("change"), F.col("change_class")),
+        ("per_day", n / 365, whole_number(n / 365, -1))])]
+    common = composition.composition_shares(spark, root, ("object",)).where(F.col("rank") <= 3).agg(
+        F.sort_array(F.collect_list(F.struct("rank", "share", "value"))).alias("top"))
+    phrases = F.transform("top", lambda t: F.concat(percentage(t["share"]), F.lit(" for "), t["value"]))
+    parts.append(metric_rows(common, [("objects", None, and_list(phrases))]))
+    widest = rates.disparity_vs_overall(spark, root).where(F.col("rank") == 1)
+    parts.append(metric_rows(widest, [
+        ("disparity", F.col("rel_rate"), whole_number(F.col("rel_rate"))),
+        ("most_searched", None, F.concat_ws(", ", "sex", "age_range", "ethnic_group"))]))
+    half = F.col("share_of_areas")
+    parts.append(metric_rows(areas.neighbourhood_concentration(spark, root),
+                             [("half_of_searches", half, percentage(half))]))
+    figures = spark.createDataFrame([(name,) for name in HEADLINES], "figure string")
+    found = reduce(DataFrame.unionByName, parts).select(F.col("metric").alias("figure"), "value",
+                                                        F.col("label").alias("text"))
+    return figures.join(found, "figure", "left")
+
+
 def city_report_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Every headline figure of the quarterly city report as (metric, value, label)."""
     totals = summary.period_totals(spark, root)
@@ -65,6 +128,7 @@ def city_report_metrics(spark: SparkSession, root: str) -> DataFrame:
                                     ("top_object_one_in", F.col("one_in"), F.col("value"))]))
     hot = hotspots.label_hotspots_query(spark, root).where(F.col("rank") == 1)
     parts.append(metric_rows(hot, [("top_hotspot_density", F.col("density"), F.col("label"))]))
+    parts.append(direction_figures(spark, root))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -130,6 +194,9 @@ def monthly_report_metrics(spark: SparkSession, root: str) -> DataFrame:
     big = series.largest_change_since(spark, root, grain="month")
     parts.append(metric_rows(big, [("latest_change_is_largest", F.col("is_largest").cast("double"),
                                     F.col("since_period").cast("string"))]))
+    fitted = trends.monthly_edition_trends(spark, root)
+    parts.append(fitted.select(F.concat_ws(": ", F.lit("trend_24m"), "measure", "series").alias("metric"),
+                               F.col("slope").alias("value"), F.col("direction").alias("label")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from sightline import config as C
+from sightline.functions.dates import week_start
+from sightline.operators.joins import one_row
 from sightline.operators.models import iqr_fences, linear_trend, loess_by_group, months_since, stl_decompose
 from sightline.plans.outcomes import monthly_hit_rates
 from sightline.plans.prepare import analysis_stops
-from sightline.plans.series import period_series
-from sightline.plans.window import window_for
+from sightline.plans.series import city_units, period_series, weapons_power_series
+from sightline.plans.window import report_window_of, window_for
+from sightline.sources.tables import read_table
 
 
 def fit_series(series: DataFrame, key: str = "series", period: str = "period", value: str = "value",
@@ -121,6 +126,39 @@ def object_type_trends(spark: SparkSession, root: str) -> DataFrame:
                       F.row_number().over(W.orderBy(F.desc_nulls_last(F.abs("slope")), "series")).alias("rank"))
 
 
+def relative_trends(values: DataFrame) -> DataFrame:
+    """Trend per (measure, series) of monthly values, each divided by the series' earliest value.
+
+    Null values are left out and ``months`` counts the rest. The fit is null
+    where the earliest value is 0 or missing.
+    """
+    line = F.struct("measure", "series")
+    earliest = F.first("value", ignorenulls=True).over(
+        W.partitionBy("measure", "series").orderBy("period").rowsBetween(W.unboundedPreceding, W.unboundedFollowing))
+    points = values.select(line.alias("line"), F.try_divide("value", earliest).alias("y"), "value",
+                           months_since(F.col("period"), F.lit(dt.date(2000, 1, 1))).alias("x"))
+    months = points.groupBy("line").agg(F.count("value").alias("months"))
+    fit = months.join(linear_trend(points, "line", "x", "y"), "line")
+    d = direction(F.col("slope"), F.col("p_value"), 0.05, 0.0, "increased", "decreased", "no change")
+    return fit.select("line.*", "months", "slope", "std_error", "p_value", d.alias("direction"))
+
+
+def monthly_edition_trends(spark: SparkSession, root: str, months: int = 24) -> DataFrame:
+    """Trends over the latest month and the ``months`` before it.
+
+    Covers weapons searches by legal power, and hit rates overall and per search object.
+    """
+    stops = analysis_stops(spark, root)
+    recent = report_window_of(stops, months + 1).current()
+    weapons = weapons_power_series(spark, root).select(
+        F.lit("weapons searches").alias("measure"), F.col("legislation").alias("series"),
+        F.col("year_month").alias("period"), F.col("n").cast("double").alias("value"), "year_month")
+    rates = monthly_hit_rates(stops, "object").unionByName(monthly_hit_rates(stops, "none")).select(
+        F.lit("hit rate").alias("measure"), F.col("object").alias("series"), F.col("year_month").alias("period"),
+        F.col("hit_rate").alias("value"), "year_month")
+    return relative_trends(weapons.unionByName(rates).where(recent))
+
+
 def loess_smooth_series(spark: SparkSession, root: str, span: float = 0.75) -> DataFrame:
     """Local quadratic smooth of each object's monthly counts over the full history."""
     s = period_series(analysis_stops(spark, root), "month", "object").select(
@@ -211,3 +249,82 @@ def rank_anomalies(spark: SparkSession, root: str, by: str = "object") -> DataFr
         W.partitionBy("series", high, F.col("is_current")).orderBy(F.desc_nulls_last("relative_size"), "period")))
     return flagged.withColumn("rank", rank).select(
         "series", "period", "value", "remainder", "direction", "relative_size", "rank", "is_current")
+
+
+# ---------------------------------------------------------------- anomalies in context
+
+# Remainders up to this share of a series' largest value are too small to matter.
+NEGLIGIBLE = 0.001
+
+
+def notable_remainders(series: DataFrame, period_length: int) -> DataFrame:
+    """Expected value, remainder and anomaly of every period of (series, period, value).
+
+    An anomaly lies outside the fences and is more than ``NEGLIGIBLE``. All three
+    are null for series of less than two seasons.
+    """
+    seasonal = F.col("method") == "stl"
+    largest = F.max("value").over(W.partitionBy("series"))
+    return decompose_series(series, period_length).select(
+        "series", "period", F.when(seasonal, F.col("trend") + F.col("season")).alias("expected"),
+        F.when(seasonal, F.col("remainder")).alias("remainder"),
+        F.when(seasonal, F.col("anomaly") & (F.abs("remainder") > NEGLIGIBLE * largest)).alias("anomaly"))
+
+
+def weekly_events(public: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Names of events per (unit, week_start); those of the whole city have a null unit."""
+    last = F.greatest(F.coalesce("last_day", "first_day"), "first_day")
+    weeks = F.sequence(week_start(F.col("first_day"), "sunday"), week_start(last, "sunday"), F.expr("interval 1 week"))
+    city = public.select(F.lit(None).cast("string").alias("unit"), F.explode(weeks).alias("week_start"), "name")
+    dated = calendar.select("unit", week_start(F.col("day"), "sunday").alias("week_start"), "name")
+    return city.unionByName(dated).groupBy("unit", "week_start").agg(F.collect_set("name").alias("names"))
+
+
+def unit_weekly_anomalies(spark: SparkSession, root: str, since: dt.date = dt.date(2018, 4, 1)) -> DataFrame:
+    """Weeks in which a command unit's stops depart from its own trend and 13-week season, with that week's events.
+
+    A last week that runs past the reporting window is incomplete: it keeps its
+    count, but has no expected value and takes no part in the others'.
+    """
+    stops = analysis_stops(spark, root)
+    window_end = report_window_of(stops).end
+    counts = stops.where(F.col("unit").isNotNull() & (F.col("date") >= F.lit(since))).groupBy(
+        "unit", week_start(F.col("date"), "sunday").alias("week_start")).agg(F.count("*").alias("n"))
+    last = F.lit(one_row(counts.agg(F.max("week_start").alias("last")))["last"]).cast("date")
+    weeks = F.sequence(week_start(F.lit(since), "sunday"), last, F.expr("interval 1 week"))
+    grid = city_units(spark, root).select("unit", F.explode(weeks).alias("week_start"))
+    dense = grid.join(counts, ["unit", "week_start"], "left").select(
+        "unit", "week_start", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    split = notable_remainders(dense.where(F.date_add("week_start", 6) <= F.lit(window_end)).select(
+        F.col("unit").alias("series"), F.col("week_start").alias("period"), F.col("n").cast("double").alias("value")),
+        13).withColumnsRenamed({"series": "unit", "period": "week_start"})
+    events = weekly_events(read_table(spark, root, "public_events"), read_table(spark, root, "calendar_events"))
+    own = events.where(F.col("unit").isNotNull()).withColumnRenamed("names", "own")
+    city = events.where(F.col("unit").isNull()).select("week_start", F.col("names").alias("city"))
+    none = F.array().cast("array<string>")
+    return (dense.join(split, ["unit", "week_start"], "left").join(own, ["unit", "week_start"], "left")
+            .join(city, "week_start", "left")
+            .select("unit", "week_start", "n", "expected", "remainder", "anomaly",
+                    F.array_sort(F.array_union(F.coalesce("own", none), F.coalesce("city", none))).alias("events")))
+
+
+def weapons_power_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Weapons searches by legal power: their trend over the window, and months with unusually many."""
+    series = weapons_power_series(spark, root).select("legislation", "year_month", "n")
+    w = report_window_of(analysis_stops(spark, root))
+    first = F.max(F.when(F.col("year_month") == F.lit(w.start), F.col("n"))).over(W.partitionBy("legislation"))
+    indexed = series.withColumn("index", F.when(w.current(), F.try_divide(F.col("n").cast("double"), first)))
+    fit = linear_trend(indexed.withColumn("x", months_since(F.col("year_month"), F.lit(w.start))),
+                       "legislation", "x", "index")
+    d = direction(F.col("slope"), F.col("p_value"), 0.05, 0.0, "increased", "decreased", "no change")
+    split = notable_remainders(series.select(
+        F.col("legislation").alias("series"), F.col("year_month").alias("period"),
+        F.col("n").cast("double").alias("value")), 12).withColumnsRenamed(
+        {"series": "legislation", "period": "year_month"})
+    high = F.col("anomaly") & (F.col("remainder") > 0)
+    size = F.try_divide("remainder", "n")
+    rank = F.rank().over(W.partitionBy("legislation", "high").orderBy(F.desc_nulls_last(size)))
+    return (indexed.join(fit.select("legislation", "slope", "p_value", d.alias("direction")), "legislation")
+            .join(split, ["legislation", "year_month"]).withColumn("high", high)
+            .select("legislation", "year_month", "n", "index", "slope", "p_value", "direction", "remainder", "high",
+                    F.when(F.col("high"), rank).alias("high_rank")))
