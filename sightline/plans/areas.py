@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -16,7 +14,7 @@ from sightline.plans.composition import weapons_refined
 from sightline.plans.dimensions import borough_units, canonical_station_names, rank_deprivation
 from sightline.plans.prepare import analysis_stops, city_boroughs, distinct_points
 from sightline.plans.window import window_for
-from sightline.session import materialized
+from sightline.session import materialized, source_state
 from sightline.sources.tables import area_table
 
 
@@ -48,7 +46,7 @@ def neighbourhood_borough_pairs(spark: SparkSession, root: str) -> DataFrame:
         return polygon_pairs(hoods, boroughs, "feature_code", "feature_code").toDF(
             "neighbourhood_code", "borough_code", "overlaps")
 
-    return materialized(spark, (os.path.abspath(root),), "hood_pairs", build)
+    return materialized(spark, source_state(spark, root, "area_boundaries"), "hood_pairs", build)
 
 
 def neighbourhoods_in_boroughs(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -16,7 +14,7 @@ from sightline.operators.spatial import points_in_areas
 from sightline.plans.areas import projected_stations, window_stops
 from sightline.plans.dimensions import borough_units
 from sightline.plans.prepare import city_boroughs
-from sightline.session import cut_lineage, materialized
+from sightline.session import cut_lineage, materialized, source_state
 from sightline.sources.tables import area_table
 
 CITY_SIZE = 750.0
@@ -46,13 +44,13 @@ def projected_boroughs(spark: SparkSession, root: str) -> DataFrame:
     def build() -> DataFrame:
         return project_geometry(b).join(b.select("feature_code", "feature_name"), "feature_code")
 
-    return materialized(spark, (os.path.abspath(root),), "grid_boroughs", build)
+    return materialized(spark, source_state(spark, root, "area_boundaries"), "grid_boroughs", build)
 
 
 def city_cells(spark: SparkSession, root: str, size: float = CITY_SIZE, origin: tuple[float, float] = (0.0, 0.0)
                ) -> DataFrame:
     regions = projected_boroughs(spark, root)
-    return materialized(spark, (os.path.abspath(root), size, origin), "hex_cells",
+    return materialized(spark, (*source_state(spark, root, "area_boundaries"), size, origin), "hex_cells",
                         lambda: H.grid_cover(regions, size, origin[0], origin[1]))
 
 
@@ -73,7 +71,7 @@ def city_points(spark: SparkSession, root: str) -> DataFrame:
         spots = with_grid(cur.select("latitude", "longitude").distinct(), "longitude", "latitude", "x", "y")
         return cur.join(spots, ["latitude", "longitude"]).select("object", "x", "y")
 
-    return materialized(spark, (os.path.abspath(root),), "city_points", build)
+    return materialized(spark, source_state(spark, root, "stop_records", "area_boundaries", "area_units"), "city_points", build)
 
 
 def hex_cell_counts(spark: SparkSession, root: str, size: float = CITY_SIZE) -> DataFrame:

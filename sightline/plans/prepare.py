@@ -10,7 +10,7 @@ by month, and every analysis reads it with partition pruning.
 
 from __future__ import annotations
 
-import os
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from sightline import config as C
 from sightline.functions.dates import month_start, parse_offset_timestamp
 from sightline.operators.spatial import area_index, points_in_areas
-from sightline.session import configure, materialized
+from sightline.session import configure, materialized, source_state
 from sightline.sources.tables import area_table, read_stop_records, read_table
 
 CLEAN_SCHEMA = T.StructType([
@@ -115,9 +115,14 @@ def merge_editions(raw: DataFrame) -> DataFrame:
 
 
 def merge_archive_editions(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert every archive edition into one stops table, newest edition per force-month."""
+    """The stops table of all archive editions, newest edition per force-month.
+
+    It is written once, partitioned by file month, and again only when the raw
+    files have changed.
+    """
     configure(spark)
-    return merge_editions(read_stop_records(spark, root))
+    return materialized(spark, source_state(spark, root, "stop_records"), "merged_stops",
+                        lambda: merge_editions(read_stop_records(spark, root)), partition_by=("file_month",))
 
 
 def merged_stops(spark: SparkSession, root: str) -> DataFrame:
@@ -298,7 +303,7 @@ def location_areas(points: DataFrame, areas: DataFrame, index=None) -> DataFrame
 
 def city_index(spark: SparkSession, root: str):
     """Tile index and banded edges of the city's boroughs, wards and neighbourhoods, built once."""
-    key = (os.path.abspath(root),)
+    key = source_state(spark, root, "area_boundaries")
     areas = city_areas(area_table(spark, root)).select("feature_code", "feature_name", "level", "geometry")
     tiles = materialized(spark, key, "city_tiles", lambda: area_index(areas)[0])
     bands = materialized(spark, key, "city_bands", lambda: area_index(areas)[1])
@@ -311,9 +316,8 @@ def enrich(stops: DataFrame, areas: DataFrame, units: DataFrame, lookup: DataFra
 
     The location lookup is computed over distinct coordinates and joined back
     once; it serves both the geofence and the area columns. ``carry`` names
-    extra input columns kept in the output. Its size is bounded
-    by the number of map points, and it is broadcast only after a size check,
-    otherwise the join shuffles and adaptive execution splits the hot location.
+    extra input columns kept in the output. Adaptive execution broadcasts the
+    lookup if its measured size allows; otherwise it splits the hot location.
     """
     if lookup is None:
         lookup = location_areas(distinct_points(stops), areas)
@@ -336,64 +340,43 @@ def split_quarantine(stops: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stops.where(~bad), stops.where(bad)
 
 
-def build_analysis_stops(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(analysis stops, quarantined rows, validation report).
+class Preparation(NamedTuple):
+    """The tables that a preparation writes."""
 
-    The location lookup is written once to the shared folder, so its size
-    check and its join read the same files instead of repeating the spatial join.
-    """
-    configure(spark)
-    merged = merged_stops(spark, root)
-    good, quarantined = split_quarantine(merged)
-    areas = area_table(spark, root)
-    units = read_table(spark, root, "area_units")
-    index = city_index(spark, root)
-    lookup = materialized(spark, (os.path.abspath(root),), "location_areas",
-                          lambda: location_areas(distinct_points(good), areas, index))
-    return enrich(good, areas, units, lookup), quarantined, validation_report(merged)
+    stops: DataFrame
+    quarantine: DataFrame
+    report: DataFrame
 
 
-def write_by_month(df: DataFrame, path: str, month_col: str = "year_month") -> None:
-    """Write a table partitioned by month.
+def prepare(spark: SparkSession, root: str) -> Preparation:
+    """The whole preparation job: writes the enriched stops, the quarantined rows and the validation report.
 
-    Rows are range-partitioned on (month, date) first, so each month is spread
-    over several tasks and each task writes files for only one or two months.
+    Each table is written once to the session's shared checkpoint folder and
+    read back, and written anew when an input table has changed. The enriched
+    stops are partitioned by month, so that filters on ``year_month`` prune.
     """
-    (df.repartitionByRange(month_col, "date")
-       .write.mode("overwrite").partitionBy(month_col).parquet(path))
-
-
-def read_by_month(spark: SparkSession, path: str, schema: T.StructType = ANALYSIS_SCHEMA) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+    configure(spark)
+    state = source_state(spark, root, "stop_records", "area_boundaries", "area_units")
+    good, bad = split_quarantine(merged_stops(spark, root))
 
+    def enriched() -> DataFrame:
+        areas = area_table(spark, root)
+        index = city_index(spark, root)
+        lookup = materialized(spark, state, "location_areas",
+                              lambda: location_areas(distinct_points(good), areas, index))
+        return enrich(good, areas, read_table(spark, root, "area_units"), lookup)
 
-def run_prepare(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """The whole preparation job: writes the report, quarantine and enriched stops under ``out_dir``."""
-    stops, quarantined, report = build_analysis_stops(spark, root)
-    paths = {name: os.path.join(out_dir, name) for name in ("validation_report", "quarantine", "analysis_stops")}
-    report.coalesce(1).write.mode("overwrite").parquet(paths["validation_report"])
-    quarantined.write.mode("overwrite").parquet(paths["quarantine"])
-    write_by_month(stops, paths["analysis_stops"])
-    return paths
+    return Preparation(
+        materialized(spark, state, "analysis_stops", enriched, partition_by=("year_month",), sort_within="date"),
+        materialized(spark, state, "quarantined_stops", lambda: bad),
+        materialized(spark, state, "validation_report", lambda: validation_report(merged_stops(spark, root))))
 
 
 def analysis_stops(spark: SparkSession, root: str) -> DataFrame:
-    """The enriched stops every analysis reads, prepared once per session and source.
-
-    The table is written to the session's shared checkpoint folder and read
-    back, which cuts the lineage (a lost executor re-reads files instead of
-    re-running the spatial joins) and gives later filters on ``year_month``
-    partition pruning.
-    """
-    configure(spark)
-
-    def build() -> DataFrame:
-        return build_analysis_stops(spark, root)[0]
-
-    return materialized(spark, (os.path.abspath(root),), "analysis_stops", build,
-                        partition_by="year_month", sort_within="date")
+    """The enriched stops that every analysis reads."""
+    return prepare(spark, root).stops
 
 
 def prepare_analysis_stops(spark: SparkSession, root: str) -> DataFrame:
     """Merged, validated, geofenced, harmonised stops with areas and units attached."""
-    return analysis_stops(spark, root)
+    return prepare(spark, root).stops

@@ -7,7 +7,6 @@ report prints, for every unit at once.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +19,7 @@ from sightline.operators.models import linear_trend, months_since
 from sightline.plans import areas, composition, hotspots, outcomes, rates, series, summary, trends, units
 from sightline.plans.prepare import analysis_stops
 from sightline.plans.window import window_for
+from sightline.session import materialized, source_state
 
 METRIC_SCHEMA = "metric string, value double, label string"
 
@@ -135,7 +135,7 @@ def city_report_metrics(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def unit_report_metrics(spark: SparkSession, root: str) -> DataFrame:
+def unit_figures(spark: SparkSession, root: str) -> DataFrame:
     """The per-unit report's figures for every command unit, as (unit, metric, value, label)."""
     rollup = composition.unit_city_rollup(spark, root, by=())
     parts = [metric_rows(rollup.withColumnRenamed("scope", "unit"), [
@@ -161,11 +161,10 @@ def unit_report_metrics(spark: SparkSession, root: str) -> DataFrame:
     return out.where(F.col("unit") != "London")
 
 
-def write_unit_reports(spark: SparkSession, root: str, out_dir: str) -> str:
-    """Write the per-unit figures as one partition per unit."""
-    path = os.path.join(out_dir, "unit_report_metrics")
-    unit_report_metrics(spark, root).repartition("unit").write.mode("overwrite").partitionBy("unit").parquet(path)
-    return path
+def unit_report_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Figures of every command unit's report, written as one partition per unit."""
+    state = source_state(spark, root, "stop_records", "area_boundaries", "area_units", "population_sheets", "stations")
+    return materialized(spark, state, "unit_report_metrics", lambda: unit_figures(spark, root), partition_by=("unit",))
 
 
 def monthly_report_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _RUN_ID = uuid.uuid4().hex[:12]
 
@@ -53,15 +54,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"sightline-{_RUN_ID}", f"{name}-{uuid.uuid4().hex[:8]}")
 
 
+def source_state(spark: SparkSession, root: str, *tables: str) -> tuple:
+    """What identifies the present contents of input tables: each one's files, bytes and last change.
+
+    Only the file listing is read, so it works on any storage that Spark reads.
+    """
+    state = [root]
+    for table in tables:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/{table}.parquet")
+                 .agg(F.count("*"), F.sum("length"), F.max("modificationTime").cast("double")))
+        state += [table, *files.first()]
+    return tuple(state)
+
+
 _MATERIALIZED: dict[tuple, object] = {}
 
 
-def materialized(spark: SparkSession, key: tuple, name: str, build, partition_by: str | None = None,
+def materialized(spark: SparkSession, key: tuple, name: str, build, partition_by: tuple[str, ...] = (),
                  sort_within: str | None = None):
     """Build a table once per session and key, write it to the shared folder and read it back.
 
     Writing cuts the lineage: a lost executor re-reads files instead of
-    recomputing joins, and later jobs get file statistics and pruning.
+    recomputing joins, and later jobs get file statistics and pruning. Rows of a
+    partitioned table are rebalanced first: adaptive execution splits large
+    partitions over several tasks and joins small ones, without a sampling pass.
     """
     full_key = (spark.sparkContext.applicationId, name) + tuple(key)
     df = _MATERIALIZED.get(full_key)
@@ -69,13 +85,13 @@ def materialized(spark: SparkSession, key: tuple, name: str, build, partition_by
         return df
     built = build()
     path = scratch_path(spark, name)
-    writer = built
     if partition_by:
-        order = [partition_by] + ([sort_within] if sort_within else [])
-        writer = built.repartitionByRange(*order)
-        writer.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        rows = built.hint("rebalance", *map(F.col, partition_by))
+        if sort_within:
+            rows = rows.sortWithinPartitions(*partition_by, sort_within)
+        rows.write.partitionBy(*partition_by).parquet(path)
     else:
-        writer.write.mode("overwrite").parquet(path)
+        built.write.parquet(path)
     df = spark.read.schema(built.schema).parquet(path).select(*built.columns)
     _MATERIALIZED[full_key] = df
     return df

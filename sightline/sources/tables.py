@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline.functions import geometry as G
+from sightline.session import materialized, source_state
 
 RAW_STOP_SCHEMA = T.StructType([
     T.StructField("type", T.StringType()),
@@ -72,8 +73,7 @@ def scan_stop_csv_tree(spark: SparkSession, root: str,
                        glob: str = "*stop-and-search.csv") -> DataFrame:
     """Read every raw monthly CSV under ``root`` (recursively) with the declared schema.
 
-    Headers are snake-cased, and ``source_file`` is each row's path relative to
-    ``root``, as in ``EDITION/YYYY-MM/YYYY-MM-FORCE-stop-and-search.csv``.
+    Headers are snake-cased, and ``source_file`` is the end of each row's path, ``EDITION/YYYY-MM/YYYY-MM-FORCE-stop-and-search.csv``.
     """
     raw = (
         spark.read.option("header", True)
@@ -90,10 +90,9 @@ def scan_stop_csv_tree(spark: SparkSession, root: str,
                         if field.dataType != T.StringType() else F.col(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    prefix = os.path.abspath(root).rstrip("/") + "/"
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
-    rel = F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
-    return raw.select(rel.alias("source_file"), *cols)
+    # The last three parts are the same on any storage, whatever scheme and host its paths begin with.
+    parts = F.split(F.col("_metadata.file_path"), "/")
+    return raw.select(F.array_join(F.slice(parts, -3, 3), "/").alias("source_file"), *cols)
 
 
 def parse_area_table(boundaries: DataFrame) -> DataFrame:
@@ -106,7 +105,5 @@ def parse_area_table(boundaries: DataFrame) -> DataFrame:
 
 def area_table(spark: SparkSession, root: str) -> DataFrame:
     """The parsed boundary table, parsed once per session and source."""
-    from sightline.session import materialized
-
-    return materialized(spark, (os.path.abspath(root),), "areas",
+    return materialized(spark, source_state(spark, root, "area_boundaries"), "areas",
                         lambda: parse_area_table(read_table(spark, root, "area_boundaries")))
