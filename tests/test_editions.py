@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from sightline.plans.prepare import ingest_edition, merge_editions
-from sightline.sources.tables import RAW_STOP_SCHEMA
+from sightline.sources.tables import RAW_STOP_SCHEMA, scan_stop_csv_tree
 from sightline.streaming import stops as S
 
 COLUMNS = ["source_file"] + [f.name for f in RAW_STOP_SCHEMA.fields]
@@ -60,14 +60,25 @@ def test_merge_takes_newest_edition_per_force_month(spark):
     assert len(btp) == 1 and btp[0].edition == "2019-06" and btp[0].file_month == dt.date(2019, 2, 1)
 
 
-def test_merge_is_idempotent_and_order_free(spark):
+def test_merging_again_or_in_another_order_changes_nothing(spark):
     once = merge_editions(raw_frame(spark, ROWS))
-    twice = merge_editions(raw_frame(spark, ROWS + [r for r in ROWS if r[0] == NEW_MET]))
-    assert once.count() * 1 <= twice.count()
+    newest = [r for r in ROWS if r[0] != OLD_MET]
+    again = merge_editions(raw_frame(spark, newest))
+    assert once.exceptAll(again).count() == 0 and again.exceptAll(once).count() == 0
     reordered = merge_editions(raw_frame(spark, list(reversed(ROWS))))
     assert once.exceptAll(reordered).count() == 0 and reordered.exceptAll(once).count() == 0
 
 
+def test_raw_files_are_read_with_their_edition(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="sightline-raw-"), "2022-03", "2019-01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "2019-01-metropolitan-stop-and-search.csv"), "w") as file:
+        # A made-up search record.
+        file.write("Type,Date,Latitude,Longitude,Object of search\nPerson search,2019-01-03T10:00:00+00:00,51.5,,Firearms\n")
+    row = scan_stop_csv_tree(spark, os.path.dirname(os.path.dirname(folder))).first()
+    assert (row.source_file, row.latitude, row.longitude, row.object_of_search) == (NEW_MET, 51.5, None, "Firearms")
+
+
 def test_stream_survives_restart_and_matches_batch_merge(spark):
     base = tempfile.mkdtemp(prefix="sightline-stream-")
     landing, out, ckpt = (os.path.join(base, n) for n in ("landing", "out", "ckpt"))
