@@ -1,26 +1,26 @@
 """Main text of web pages by wrapper induction.
 
-Pages of a host come from a few templates. The trees of some of its pages are
-aligned by simple tree matching: text that stays the same from page to page is
-the template, text that varies is content. The wrapper of a host is where its
-content sits; it is then applied to every page.
+Pages of a host come from a few templates. Each text is counted by its place in
+the trees of all the host's pages: text that stays the same from page to page is
+the template, text that varies is content. Every page then gives its content.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAGES_PER_HOST = 6
-LEAST_ALIGNED = 3
+from sightline.session import store
+
+LEAST_PAGES = 3
+
+_DIGITS = re.compile(r"\d+")
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""",
                   re.DOTALL)
@@ -52,12 +52,6 @@ class Node:
         self.tag, self.label, self.aside = tag, f"{tag}.{names}" if names else tag, aside
         self.parts: list[str | Node] = []
 
-    def children(self) -> list[Node]:
-        return [p for p in self.parts if isinstance(p, Node)]
-
-    def own_text(self) -> str:
-        return " ".join("".join(p for p in self.parts if isinstance(p, str)).split())
-
 
 def parse(page: str) -> Node:
     """Tree of a page's block elements; inline elements only contribute their text."""
@@ -96,113 +90,66 @@ def parse(page: str) -> Node:
     return root
 
 
-def align(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most nodes that two trees share in order, and the pairs that match."""
-    if one.label != other.label:
-        return 0, []
-    left, right = one.children(), other.children()
-    best = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, a in enumerate(left, 1):
-        for j, b in enumerate(right, 1):
-            above, before = best[i - 1][j][0], best[i][j - 1][0]
-            found = align(a, b) if a.label == b.label else (0, [])
-            both = best[i - 1][j - 1][0] + found[0]
-            best[i][j] = (both, found[1]) if found[0] and both >= max(above, before) else (max(above, before), None)
-    pairs, i, j = [(one, other)], len(left), len(right)
-    while i and j:
-        size, found = best[i][j]
-        if found is not None:
-            pairs += found
-            i, j = i - 1, j - 1
-        elif size == best[i - 1][j][0]:
-            i -= 1
-        else:
-            j -= 1
-    return best[-1][-1][0] + 1, pairs
-
-
-def induce(pages: list[str]) -> dict:
-    """The wrapper of pages of one host: the path to the content, and texts outside articles that never vary."""
-    trees = [parse(p) for p in pages]
-    if not trees:
-        return {"path": [], "fixed": []}
-    first = max(trees, key=lambda t: len(t.children()))
-    met: dict[int, int] = {}
-    same: dict[int, int] = {}
-    for tree in trees:
-        if tree is not first:
-            for a, b in align(first, tree)[1]:
-                met[id(a)] = met.get(id(a), 0) + 1
-                same[id(a)] = same.get(id(a), 0) + (a.own_text() == b.own_text())
-    fixed = set()
-
-    def varying(node: Node) -> int:
-        """Length of the node's text that is content, by what the alignment shows."""
-        if node.aside:
-            return 0
-        own, seen = node.own_text(), met.get(id(node), 0)
-        if own and seen + 1 >= LEAST_ALIGNED and same[id(node)] == seen:
-            fixed.add(own)
-            own = ""
-        return len(own) + sum(map(varying, node.children()))
-
-    path, node = [], first
-    total = varying(first)
-    while node.tag not in _ROOTS:
-        inner = [c for c in node.children() if c.tag not in _LEAVES and total and varying(c) == total]
-        if not inner:
-            break
-        node = inner[0]
-        path.append(node.label)
-    return {"path": path, "fixed": [] if node.tag in _ROOTS else sorted(fixed)}
-
-
-def content(page: str, wrapper: dict | None) -> str:
-    """Text of a page: the blocks in the wrapper's place, or in the page's own if it is built otherwise."""
-    tree = parse(page)
-    nodes = _at(tree, wrapper["path"]) if wrapper else []
-    if not nodes:
-        wrapper = induce([page])
-        nodes = _at(tree, wrapper["path"])
-    fixed, blocks = frozenset(wrapper["fixed"]), []
-
-    def read(node: Node) -> None:
-        run: list[str] = []
-        for part in [*node.parts, None]:
-            if isinstance(part, str):
-                run.append(part)
-                continue
-            if (text := " ".join("".join(run).split())) and text not in fixed:
-                blocks.append(text)
-            run = []
-            if part is not None and not part.aside:
-                read(part)
-
-    for node in nodes:
-        read(node)
-    return "\n".join(blocks)
-
+def read_page(page: str) -> tuple[list[str], list[int | None], int, list[tuple[int, int | None]]]:
+    """Texts of a page that may be content, and where they stand.
 
-def _at(tree: Node, path: list[str]) -> list[Node]:
-    nodes = [tree]
-    for label in path:
-        nodes = [c for n in nodes for c in n.children() if c.label == label]
-    return nodes
-
-
-def host_wrappers(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
-    """A wrapper for each host, induced from up to ``PAGES_PER_HOST`` of its pages: host, wrapper (JSON)."""
-    host = _host(url)
-    chosen = (pages.where(F.col(key).isNotNull() & F.col(page).isNotNull() & host.isNotNull())
-              .groupBy(host.alias("host"), F.pmod(F.xxhash64(key), F.lit(PAGES_PER_HOST)).alias("turn"))
-              .agg(F.min(key).alias("key")).select("host", "key"))
-
-    def wrap(group: pd.DataFrame) -> pd.DataFrame:
-        some = group.sort_values("key").drop_duplicates("key")
-        return pd.DataFrame({"host": some["host"][:1], "wrapper": json.dumps(induce(list(some["page"])))})
-
-    return (pages.select(F.col(key).alias("key"), F.col(page).alias("page")).join(chosen, "key")
-            .groupBy("host").applyInPandas(wrap, "host string, wrapper string"))
+    Returns the texts; for each a mark of its place and wording, or None within
+    an article; a number for the page's set of blocks outside articles; and each
+    of these blocks, once by itself and once with every mark in it.
+    """
+    texts, marks, run = [], [], []
+    seen: set[tuple[int, int | None]] = {(0, None)}
+    # Parts still to read, the element's place, the block around it, and whether it is in an article or a leaf.
+    stack = [(iter(parse(page).parts), 0, 0, False, False)]
+    while stack:
+        parts, place, block, article, leaf = stack[-1]
+        part = next(parts, None)
+        if isinstance(part, str):
+            run.append(part)
+            continue
+        if text := " ".join("".join(run).split()):
+            texts.append(text)
+            marks.append(None if article else _number(place, text))
+            if not article:
+                seen.add((block, marks[-1]))
+        run = []
+        if part is None:
+            stack.pop()
+        elif not part.aside:
+            article = article or part.tag in _ROOTS
+            if not article:
+                place = _number(place, _DIGITS.sub("", part.label))
+                leaf = leaf or part.tag in _LEAVES
+                if not leaf:
+                    block = place
+                    seen.add((block, None))
+            stack.append((iter(part.parts), place, block, article, leaf))
+    shape = _number(0, " ".join(map(str, sorted(block for block, mark in seen if mark is None))))
+    return texts, marks, shape, list(seen)
+
+
+def _number(place: int, text: str) -> int:
+    return int.from_bytes(blake2b(f"{place} {text}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _constant(seen: DataFrame, *group: str) -> DataFrame:
+    """Marks found on every distinct page that has their block: the columns of ``group`` and mark."""
+    counts = (seen.groupBy(*group, "block", "mark").agg(F.countDistinct("body").alias("n"))
+              .where(F.col("n") >= LEAST_PAGES))
+    every = counts.where(F.col("mark").isNull()).drop("mark")
+    return counts.where(F.col("mark").isNotNull()).join(every, [*group, "block", "n"]).select(*group, "mark")
+
+
+def host_templates(read: DataFrame) -> DataFrame:
+    """The texts that belong to the template of each host's pages of one shape: host, shape, fixed (their marks).
+
+    All pages count, those with the same texts once. A text that differs between
+    pages is never among them.
+    """
+    seen = read.where(F.col("host").isNotNull()).select("host", "shape", "body", F.inline("seen"))
+    fixed = (seen.where(F.col("mark").isNotNull()).select("host", "shape", "mark").distinct()
+             .join(_constant(seen, "host"), ["host", "mark"]).select("host", "shape", "mark"))
+    return fixed.groupBy("host", "shape").agg(F.collect_set("mark").alias("fixed"))
 
 
 def _host(url: str):
@@ -213,28 +160,32 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
     """Main text of every page: key, url, text and n_chars.
 
     The text is the article without menus, headers, footers, sidebars, notices,
-    adverts, forms and reader comments. White space within a block becomes one
-    space; blocks are joined by line breaks. Null and empty pages have an empty
-    text; pages without a host are wrapped on their own. Returns one row per
-    input row; other columns of ``pages`` are not read.
+    adverts, forms and reader comments. Outside article and main elements, texts
+    of the host's template are left out too, once ``LEAST_PAGES`` pages with
+    different texts show it. White space within a block becomes one space;
+    blocks are joined by line breaks. Null and empty pages have an empty text;
+    of pages without a host no template is known. Returns one row per input row;
+    other columns of ``pages`` are not read.
     """
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrappers: dict[str | None, dict | None] = {None: None}
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for value, wrapper in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                if wrapper not in wrappers:
-                    if len(wrappers) > 10_000:
-                        wrappers = {None: None}
-                    wrappers[wrapper] = json.loads(wrapper)
-                texts.append(content(value, wrappers[wrapper]) if value else "")
+            texts, marks, shapes, seen = zip(*(read_page(value or "") for value in batch.column(3).to_pylist())) \
+                if batch.num_rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(texts, pa.string()),
-                 pa.array(np.fromiter(map(len, texts), np.int64, len(texts)))], ["key", "url", "text", "n_chars"])
+                [*batch.columns[:3], pa.array(texts, pa.list_(pa.string())), pa.array(marks, pa.list_(pa.int64())),
+                 pa.array(shapes, pa.int64()),
+                 pa.array([[{"block": b, "mark": m} for b, m in s] for s in seen],
+                          pa.list_(pa.struct([("block", pa.int64()), ("mark", pa.int64())])))],
+                ["key", "url", "host", "texts", "marks", "shape", "seen"])
 
     kind = pages.schema[key].dataType.simpleString()
-    wrapped = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(page).alias("page"),
-                           _host(url).alias("host")).join(host_wrappers(pages, key, url, page), "host", "left")
-    return (wrapped.select("key", "url", "page", "wrapper")
-            .mapInArrow(extract, f"key {kind}, url string, text string, n_chars long")
-            .select(F.col("key").alias(key), F.col("url").alias(url), "text", "n_chars"))
+    blocks = store(
+        pages.select(F.col(key).alias("key"), F.col(url).alias("url"), _host(url).alias("host"), F.col(page).alias("page"))
+        .mapInArrow(read, f"key {kind}, url string, host string, texts array<string>, marks array<long>, shape long, "
+                          "seen array<struct<block: long, mark: long>>")
+        .withColumn("body", F.xxhash64("texts")), "page-blocks", compression="zstd")
+    kept = F.filter("texts", lambda text, k: ~F.coalesce(F.array_contains("fixed", F.get("marks", k)), F.lit(False)))
+    text = F.array_join(F.when(F.col("fixed").isNull(), F.col("texts")).otherwise(kept), "\n")
+    return (blocks.join(host_templates(blocks), ["host", "shape"], "left")
+            .select(F.col("key").alias(key), F.col("url").alias(url), text.alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))

@@ -29,6 +29,15 @@ def test_page_texts(spark):
     assert html_text.extract_text(table.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    rows = [(k, f"http://copies.example/{k}", PLAIN.format(1)) for k in range(20)]
+    rows += [(100 + k, f"http://main.example/{k}", f"<main><p>Same</p></main><div>Brand</div><p>{k}</p>") for k in range(9)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(table).collect()}
+    assert {got[k] for k in range(20)} == {"Our shop\nText 1\nMore 1"}
+    assert all(got[100 + k] == f"Same\n{k}" for k in range(9))
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     odd = spark.createDataFrame([(-1, None, "en"), (-2, "", None), (-3, "12 34 !", "en")], "doc_id long, text string, lang string")
