@@ -143,12 +143,14 @@ def _constant(seen: DataFrame, *group: str) -> DataFrame:
 def host_templates(read: DataFrame) -> DataFrame:
     """The texts that belong to the template of each host's pages of one shape: host, shape, fixed (their marks).
 
-    All pages count, those with the same texts once. A text that differs between
-    pages is never among them.
+    All pages count, those with the same texts once. A text belongs to the
+    template if it is on every page of the host that has its block, or on every
+    page of the shape, as templates may fill the same block differently.
     """
     seen = read.where(F.col("host").isNotNull()).select("host", "shape", "body", F.inline("seen"))
     fixed = (seen.where(F.col("mark").isNotNull()).select("host", "shape", "mark").distinct()
-             .join(_constant(seen, "host"), ["host", "mark"]).select("host", "shape", "mark"))
+             .join(_constant(seen, "host"), ["host", "mark"]).select("host", "shape", "mark")
+             .unionByName(_constant(seen, "host", "shape")))
     return fixed.groupBy("host", "shape").agg(F.collect_set("mark").alias("fixed"))
 
 

@@ -38,6 +38,18 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert all(got[100 + k] == f"Same\n{k}" for k in range(9))
 
 
+def test_every_template_of_a_host_is_learned(spark):
+    blog = "<div class=wrap><div class=brand>Our blog</div><div class=post>Post {0}</div><div class=more>More {0}</div></div>"
+    wider = PLAIN.replace("</div></div>", "</div><div class=extra>Extra {0}</div></div>")
+    rows = [(k, f"http://two.example/{k}", (PLAIN if k < 20 else blog).format(k)) for k in range(40)]
+    rows.append((40, "http://two.example/40", blog.format(40)))
+    rows += [(100 + k, f"http://one.example/{k}", (PLAIN if k else wider).format(k)) for k in range(20)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(table).collect()}
+    assert all(got[k] == (f"Text {k}\nMore {k}" if k < 20 else f"Post {k}\nMore {k}") for k in range(41))
+    assert got[100] == "Text 0\nMore 0\nExtra 0" and got[101] == "Text 1\nMore 1"
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     odd = spark.createDataFrame([(-1, None, "en"), (-2, "", None), (-3, "12 34 !", "en")], "doc_id long, text string, lang string")
