@@ -78,6 +78,12 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row for each distinct text and all its columns; rows with a null key are dropped."""
-    kept = exact_duplicates(docs, key, text).where("kept").select(key)
-    return docs.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
+    """``docs`` with one row for each distinct text, that with the largest key, and all its columns."""
+    value = F.coalesce(F.col(text), F.lit(""))
+    # Null keys equal each other within a struct.
+    same = ["_hash", "_digest", "_key"]
+    kept = build_index(docs, key, text).select(
+        F.col("hash").alias("_hash"), F.col("digest").alias("_digest"), F.struct(F.col("keep_id").alias("key")).alias("_key"))
+    rows = docs.withColumns({"_hash": F.xxhash64(value), "_digest": F.sha2(value, 256),
+                             "_key": F.struct(F.col(key).alias("key"))})
+    return rows.join(kept, same, "left_semi").dropDuplicates(same).select(docs.columns)

@@ -32,6 +32,13 @@ def test_exact_duplicates(spark):
     assert exact_dedup.exact_duplicates(table(spark, [])).count() == 0
 
 
+def test_one_row_of_each_text_stays_whatever_its_key(spark):
+    rows = [(1, "a"), (1, "b"), (1, "b"), (1, "c"), (2, "c"), (None, "d"), (None, "e"), (None, "e"), (None, "a"), (3, None)]
+    kept = exact_dedup.drop_exact_duplicates(table(spark, rows)).collect()
+    assert sorted((r["text"] or "", r["doc_id"]) for r in kept) == [
+        ("", 3), ("a", 1), ("b", 1), ("c", 2), ("d", None), ("e", None)]
+
+
 def test_directory_doubles_until_buckets_fit(spark):
     index = exact_dedup.build_index(table(spark, [(k, str(k)) for k in range(500)]), capacity=40)
     sizes = [r["count"] for r in index.groupBy("bucket").count().collect()]
