@@ -3,7 +3,7 @@
 Texts become templates: numbers, measured quantities and names give way to typed
 placeholders. Windows of five template words are joined by hash with those of
 the benchmark. A document holds an item where enough of the item's windows lie
-in line, and where what fills the placeholders was exchanged consistently.
+close together, and where what fills the placeholders was exchanged consistently.
 """
 
 from __future__ import annotations
@@ -25,13 +25,13 @@ _NUMBER = r"\p{Nd}+(?:[.,:/]\p{Nd}+)*"
 # In the order in which they are replaced.
 _SLOTS = ((QUANTITY, rf"{_NUMBER} ?(?:%|(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))"),
           (NUMBER, _NUMBER),
-          (NAME, rf"\p{{Lu}}(?<=[\p{{L}}\p{{N}},;{NAME}-{END}] \p{{Lu}})\p{{Ll}}+"))
+          (NAME, rf"\p{{Lu}}(?<=[\p{{L}}\p{{N}},;{NAME}-{END}] \p{{Lu}})\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)*+"))
 
 
 def template_words(text: Column) -> Column:
     """Lower-case words of ``text`` with a placeholder for each name, number and quantity.
 
-    A name is a capitalised word after another word of its sentence.
+    A name is a run of capitalised words after another word of its sentence.
     """
     for mark, pattern in _SLOTS:
         text = F.regexp_replace(text, pattern, f" {mark} " if mark != NAME else mark)
@@ -55,7 +55,10 @@ def windows(words: Column) -> Column:
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                             item: str = "item_id", share: float = SHARE) -> DataFrame:
-    """Documents that hold at least ``share`` of a benchmark item's windows in line.
+    """Documents that hold at least ``share`` of a benchmark item's windows close together.
+
+    Words may be missing, added or changed between the windows, as long as these
+    are not moved apart by more than the item's length.
 
     Returns one row per document and item: key, item, share (of the item's
     windows that were found) and slots (placeholders compared). Items of equal
@@ -72,12 +75,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "d
                           F.col("col").alias("window")), "benchmark-windows")
     # Four numbers a row, so the count gives the size; a larger benchmark is joined by shuffling instead.
     small = known.count() * 64 <= BROADCAST_BYTES
-    found = (docs.select(F.col(key).alias("key"), template_words(F.col(text)).alias("words"))
-             .select("key", F.posexplode(windows(F.col("words"))))
-             .join(F.broadcast(known) if small else known, F.col("col") == F.col("window"))
-             .groupBy("key", "item", "n_windows", (F.col("pos") - F.col("at")).alias("shift"))
-             .agg(F.countDistinct("at").alias("n")).where(F.col("n") >= share * F.col("n_windows")))
-    found = store(found.select("key", "item", "shift", (F.col("n") / F.col("n_windows")).alias("share")), "passages")
+    hits = (docs.select(F.col(key).alias("key"), template_words(F.col(text)).alias("words"))
+            .select("key", F.posexplode(windows(F.col("words"))))
+            .join(F.broadcast(known) if small else known, F.col("col") == F.col("window"))
+            .select("key", "item", "n_windows", "at", (F.col("pos") - F.col("at")).alias("shift")))
+    found = store(_passages(hits).where(F.size("hits") >= share * F.col("n_windows"))
+                  .select("key", "item", "hits", (F.size("hits") / F.col("n_windows")).alias("share")), "passages")
     slotted = items.where(F.exists("words", lambda w: w.between(NAME, QUANTITY))).select("item", "filled")
     plain = found.join(slotted, "item", "left_anti").withColumn("slots", F.lit(0))
     to_check = found.join(slotted, "item")
@@ -87,17 +90,41 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "d
             .select(F.col("key").alias(key), F.col("item").alias(item), "share", "slots"))
 
 
+def _passages(hits: DataFrame) -> DataFrame:
+    """The windows of an item that lie close together in a document: key, item, n_windows, hits (at, shift).
+
+    Shifts are sorted into overlapping bands, so that any that differ by up to
+    the item's length share one. A window found several times in a band counts
+    where most others are in line with it.
+    """
+    of = ["key", "item", "n_windows"]
+    lines = (hits.repartition("key", "item").groupBy(*of, "shift").agg(F.collect_set("at").alias("ats"))
+             .select(*of, "shift", F.size("ats").alias("line"), F.explode("ats").alias("at")))
+    band = [F.struct(F.lit(k).alias("row"), F.floor((F.col("shift") + k * F.col("n_windows")) / (2 * F.col("n_windows")))
+                     .alias("place")) for k in (0, 1)]
+    return (lines.select("*", F.explode(F.array(*band)).alias("band")).groupBy(*of, "band", "at")
+            .agg(F.max(F.struct("line", "shift")).alias("best")).groupBy(*of, "band")
+            .agg(F.collect_list(F.struct("at", F.col("best.shift").alias("shift"))).alias("hits")))
+
+
 def _consistent(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Those passages in which every filling of the item always has the same counterpart in the document."""
-    place = F.transform("filled", lambda word, k: F.struct(
-        word.alias("here"), F.get("there", k + F.col("shift")).alias("there")))
+    """Those passages in which every filling of the item always has the same counterpart in the document.
+
+    Of names, the last words are compared, as the first word of a sentence may
+    have been taken for a part of the name after it.
+    """
+    last = lambda word: F.regexp_replace(word, rf"^{NAME}.* ", NAME)
+    places = F.array_distinct(F.flatten(F.transform("hits", lambda hit: F.transform(
+        F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: F.struct((hit["at"] + k).alias("at"), hit["shift"].alias("shift"))))))
+    place = F.transform("places", lambda p: F.struct(
+        last(F.get("filled", p["at"])).alias("here"), last(F.get("there", p["at"] + p["shift"])).alias("there")))
     pairs = F.filter(place, lambda p: p["here"].startswith(NAME) & p["there"].startswith(NAME)
                      | p["here"].startswith(NUMBER) & p["there"].startswith(NUMBER)
                      | p["here"].startswith(QUANTITY) & p["there"].startswith(QUANTITY))
     here = F.array_distinct(F.transform("pairs", lambda p: p["here"]))
-    return (docs.join(found, "key").withColumn("there", slot_words(F.col("value"))).withColumn("pairs", pairs)
-            .where(F.size(F.array_distinct("pairs")) == F.size(here))
-            .select("item", "key", "shift", "share", F.size("pairs").alias("slots")))
+    return (docs.join(found.withColumn("places", places), "key").withColumn("there", slot_words(F.col("value")))
+            .withColumn("pairs", pairs).where(F.size(F.array_distinct("pairs")) == F.size(here))
+            .select("item", "key", "hits", "share", F.size("pairs").alias("slots")))
 
 
 def drop_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",

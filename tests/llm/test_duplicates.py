@@ -119,6 +119,16 @@ def test_benchmark_passages(spark):
     assert decontaminate.drop_benchmark_passages(table(spark, rows), benchmark.limit(0)).count() == len(rows)
 
 
+def test_benchmark_passages_with_words_added_or_missing(spark):
+    texts = [ITEM.replace("then how", "then just how"), ITEM.replace("apples then", "apples"),
+             ITEM.replace("Tom", "Mary Jane"), OTHER.replace("then how", "then just how"),
+             MIXED.replace("then how", "then just how")]
+    benchmark = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    got = decontaminate.find_benchmark_passages(
+        table(spark, [(k, PAD + t + ". " + PAD) for k, t in enumerate(texts)]), benchmark).collect()
+    assert sorted(r["doc_id"] for r in got) == [0, 1, 2, 3] and all(0.5 < r["share"] <= 1 for r in got)
+
+
 def test_shards(spark):
     rng = random.Random(4)
     rows = [(k, "é" * rng.randint(0, 50) + str(rng.random()) * rng.randint(1, 9)) for k in range(3000)]
