@@ -4,6 +4,7 @@ Texts become templates: numbers, measured quantities and names give way to typed
 placeholders. Windows of five template words are joined by hash with those of
 the benchmark. A document holds an item where enough of the item's windows lie
 close together, and where what fills the placeholders was exchanged consistently.
+Windows of the plain words are joined too, for copies in other letter case.
 """
 
 from __future__ import annotations
@@ -47,10 +48,21 @@ def slot_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"[{NAME}-{QUANTITY}][^{END}]*{END}|[\p{{L}}\p{{M}}]+"), F.lit(0))
 
 
-def windows(words: Column) -> Column:
+def plain_words(text: Column) -> Column:
+    """Lower-case words and numbers of ``text``."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+|\p{Nd}+"), F.lit(0))
+
+
+def _both(template: Column, plain: Column) -> Column:
+    """Two rows: exact (whether names and numbers count as they are) and words."""
+    return F.inline(F.array(F.struct(F.lit(False).alias("exact"), template.alias("words")),
+                            F.struct(F.lit(True).alias("exact"), plain.alias("words"))))
+
+
+def windows(words: Column, exact: Column) -> Column:
     """Hashes of every run of ``WINDOW`` words; none for fewer words."""
     last = F.size(words) - WINDOW + 1
-    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda k: F.xxhash64(F.slice(words, k, WINDOW))))
+    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda k: F.xxhash64(exact, F.slice(words, k, WINDOW))))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -68,21 +80,27 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "d
     """
     items = store(benchmark.where(F.col(text).isNotNull()).groupBy(F.col(text).alias("value"))
                   .agg(F.min(item).alias("item")).select("item", slot_words(F.col("value")).alias("filled"),
-                                                         template_words(F.col("value")).alias("words"))
-                  .groupBy("filled", "words").agg(F.min("item").alias("item")), "benchmark-items")
-    known = store(items.select("item", F.size("words").alias("n_words"), F.posexplode(windows(F.col("words"))))
-                  .select("item", (F.col("n_words") - WINDOW + 1).alias("n_windows"), F.col("pos").alias("at"),
+                                                         template_words(F.col("value")).alias("words"),
+                                                         plain_words(F.col("value")).alias("plain"))
+                  .groupBy("filled", "words").agg(F.min("item").alias("item"), F.min("plain").alias("plain")),
+                  "benchmark-items")
+    known = store(items.select("item", _both(F.col("words"), F.col("plain")))
+                  .select("item", "exact", F.size("words").alias("n_words"),
+                          F.posexplode(windows(F.col("words"), F.col("exact"))))
+                  .select("item", "exact", (F.col("n_words") - WINDOW + 1).alias("n_windows"), F.col("pos").alias("at"),
                           F.col("col").alias("window")), "benchmark-windows")
-    # Four numbers a row, so the count gives the size; a larger benchmark is joined by shuffling instead.
+    # Five numbers a row, so the count gives the size; a larger benchmark is joined by shuffling instead.
     small = known.count() * 64 <= BROADCAST_BYTES
-    hits = (docs.select(F.col(key).alias("key"), template_words(F.col(text)).alias("words"))
-            .select("key", F.posexplode(windows(F.col("words"))))
+    hits = (docs.select(F.col(key).alias("key"), _both(template_words(F.col(text)), plain_words(F.col(text))))
+            .select("key", F.posexplode(windows(F.col("words"), F.col("exact"))))
             .join(F.broadcast(known) if small else known, F.col("col") == F.col("window"))
-            .select("key", "item", "n_windows", "at", (F.col("pos") - F.col("at")).alias("shift")))
+            .select("key", "item", "exact", "n_windows", "at", (F.col("pos") - F.col("at")).alias("shift")))
     found = store(_passages(hits).where(F.size("hits") >= share * F.col("n_windows"))
-                  .select("key", "item", "hits", (F.size("hits") / F.col("n_windows")).alias("share")), "passages")
+                  .select("key", "item", "exact", "hits", (F.size("hits") / F.col("n_windows")).alias("share")), "passages")
     slotted = items.where(F.exists("words", lambda w: w.between(NAME, QUANTITY))).select("item", "filled")
-    plain = found.join(slotted, "item", "left_anti").withColumn("slots", F.lit(0))
+    exact = found.where("exact").withColumn("slots", F.lit(0))
+    found = found.where("not exact")
+    plain = exact.unionByName(found.join(slotted, "item", "left_anti").withColumn("slots", F.lit(0)))
     to_check = found.join(slotted, "item")
     if not to_check.isEmpty():
         plain = plain.unionByName(_consistent(docs.select(F.col(key).alias("key"), F.col(text).alias("value")), to_check))
@@ -91,13 +109,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "d
 
 
 def _passages(hits: DataFrame) -> DataFrame:
-    """The windows of an item that lie close together in a document: key, item, n_windows, hits (at, shift).
+    """The windows of an item that lie close together in a document: key, item, exact, n_windows, hits (at, shift).
 
     Shifts are sorted into overlapping bands, so that any that differ by up to
     the item's length share one. A window found several times in a band counts
     where most others are in line with it.
     """
-    of = ["key", "item", "n_windows"]
+    of = ["key", "item", "exact", "n_windows"]
     lines = (hits.repartition("key", "item").groupBy(*of, "shift").agg(F.collect_set("at").alias("ats"))
              .select(*of, "shift", F.size("ats").alias("line"), F.explode("ats").alias("at")))
     band = [F.struct(F.lit(k).alias("row"), F.floor((F.col("shift") + k * F.col("n_windows")) / (2 * F.col("n_windows")))
@@ -124,7 +142,7 @@ def _consistent(docs: DataFrame, found: DataFrame) -> DataFrame:
     here = F.array_distinct(F.transform("pairs", lambda p: p["here"]))
     return (docs.join(found.withColumn("places", places), "key").withColumn("there", slot_words(F.col("value")))
             .withColumn("pairs", pairs).where(F.size(F.array_distinct("pairs")) == F.size(here))
-            .select("item", "key", "hits", "share", F.size("pairs").alias("slots")))
+            .select("item", "key", "exact", "hits", "share", F.size("pairs").alias("slots")))
 
 
 def drop_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",

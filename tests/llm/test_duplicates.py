@@ -113,7 +113,7 @@ def test_benchmark_passages(spark):
     items = [(1, ITEM), (2, ITEM), (3, None), (4, "too short"), (5, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = decontaminate.find_benchmark_passages(table(spark, rows), benchmark).collect()
-    assert {(r["doc_id"], r["item_id"]) for r in got} >= {(1, 1), (2, 1), (8, 1)}
+    assert {(r["doc_id"], r["item_id"]) for r in got} >= {(1, 1), (2, 1), (7, 1), (8, 1)}
     assert not {r["doc_id"] for r in got} & {3, 4, 5, 6}
     assert decontaminate.find_benchmark_passages(table(spark, []), benchmark).count() == 0
     assert decontaminate.drop_benchmark_passages(table(spark, rows), benchmark.limit(0)).count() == len(rows)
@@ -122,11 +122,11 @@ def test_benchmark_passages(spark):
 def test_benchmark_passages_with_words_added_or_missing(spark):
     texts = [ITEM.replace("then how", "then just how"), ITEM.replace("apples then", "apples"),
              ITEM.replace("Tom", "Mary Jane"), OTHER.replace("then how", "then just how"),
-             MIXED.replace("then how", "then just how")]
+             MIXED.replace("then how", "then just how"), ITEM.lower(), ITEM.title()]
     benchmark = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
     got = decontaminate.find_benchmark_passages(
         table(spark, [(k, PAD + t + ". " + PAD) for k, t in enumerate(texts)]), benchmark).collect()
-    assert sorted(r["doc_id"] for r in got) == [0, 1, 2, 3] and all(0.5 < r["share"] <= 1 for r in got)
+    assert sorted(r["doc_id"] for r in got) == [0, 1, 2, 3, 5, 6] and all(0.5 < r["share"] <= 1 for r in got)
 
 
 def test_shards(spark):
