@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm import (decontaminate, exact_dedup, html_text, language, near_dedup, packing, quality, sharding,
-                           token_count, token_files)
+from sightline.llm import (decontaminate, exact_dedup, html_text, language, near_dedup, packing, quality, repetition,
+                           resampling, sharding, token_count, token_files, whitening)
 from sightline.session import scratch_path
 
 
@@ -84,3 +84,23 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return token_count.count_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it may stay."""
+    return repetition.repetition_rules(_table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark texts; the rest without a rank."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight strongest components, each with variance 1.
+
+    ``deviation`` is null where it is beyond a long; ``exact_deviation`` never is.
+    """
+    return (whitening.whiten(_table(spark, folder, "embeddings")).withColumnRenamed("deviation", "exact_deviation")
+            .select("vec_id", "component", "n", F.expr("try_cast(exact_deviation AS long)").alias("deviation"), "whitened",
+                    "explained", "identity_error", "exact_deviation"))
