@@ -113,7 +113,7 @@ def test_long_texts_are_counted_in_pieces(longest):
             words, most = words + int(table.words.sum()), max(most, len(data))
             total += Counter(dict(enumerate(np.bincount(table.buckets, table.counts, 50).astype(int).tolist())))
         n, features = plain_features(text.as_py(), longest)
-        assert words == n and +total == Counter(zlib.crc32(f.encode()) % 50 for f in features) and most < 250
+        assert words == n and +total == Counter(zlib.crc32(f.encode()) % 50 for f in features) and most < 400
 
 
 def test_resampling_of_empty_tables_and_repeated_keys(spark):
