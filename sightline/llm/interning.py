@@ -123,17 +123,13 @@ def text_pieces(column: pa.Array, is_word: np.ndarray, overlap: int = 0,
     the last ``overlap`` words of the piece before, whose number is the last item.
     """
     for first, data, bounds in text_slices(column):
-        begin = repeated = 0
-        while len(bounds) == 2 and len(data) - begin > limit:
-            size = limit
-            while begin + size < len(data) and is_word[data[begin:begin + size]].all():
-                size *= 2
-            if begin + size >= len(data):
-                break
+        begin, repeated, size = 0, 0, limit
+        while len(bounds) == 2 and begin + size < len(data):
             end = begin + size - int(np.argmin(is_word[data[begin:begin + size]][::-1]))
             starts, _, _ = find_words(is_word[data[begin:end]], np.array([0, end - begin]))
-            if len(starts) <= overlap:  # the piece would bring nothing new: take the rest at once
-                break
+            if is_word[data[end - 1]] or len(starts) <= overlap:  # no place to cut, or nothing new before it
+                size *= 2
+                continue
             yield first, data[begin:end], np.array([0, end - begin]), repeated
-            begin, repeated = (begin + int(starts[-overlap]), overlap) if overlap else (end, 0)
+            begin, repeated, size = (begin + int(starts[-overlap]), overlap, limit) if overlap else (end, 0, limit)
         yield first, data[begin:], bounds - begin if len(bounds) > 2 else np.array([0, len(data) - begin]), repeated
