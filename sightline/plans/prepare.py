@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from sightline import config as C
 from sightline.functions.dates import month_start, parse_offset_timestamp
 from sightline.operators.spatial import area_index, points_in_areas
-from sightline.session import configure, materialized, source_state
+from sightline.session import configure, materialized, source_state, store
 from sightline.sources.tables import area_table, read_stop_records, read_table
 
 CLEAN_SCHEMA = T.StructType([
@@ -102,13 +102,12 @@ def with_edition(raw: DataFrame) -> DataFrame:
 def merge_editions(raw: DataFrame) -> DataFrame:
     """Keep, for each (force, file month), every row of the newest edition that holds it.
 
-    The newest edition per force-month is a tiny aggregate (forces x months),
-    computed with map-side partial aggregation and joined back as a broadcast
-    semi join, so no force-month is ever gathered into a single task.
+    The newest editions are one row per force and month. They are stored first,
+    so that Spark knows their size and sends them to the rows instead of
+    shuffling all rows by a few forces.
     """
     rows = with_edition(raw)
-    held = rows.select("force", "file_month", "edition").distinct()
-    newest = held.groupBy("force", "file_month").agg(F.max("edition").alias("edition"))
+    newest = store(rows.groupBy("force", "file_month").agg(F.max("edition").alias("edition")), "newest-editions")
     return rows.join(newest, ["force", "file_month", "edition"], "left_semi").select(
         "edition", "file_month", *C.STOP_COLUMNS
     )

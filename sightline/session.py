@@ -54,16 +54,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"sightline-{_RUN_ID}", f"{name}-{uuid.uuid4().hex[:8]}")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that file system has it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def source_state(spark: SparkSession, root: str, *tables: str) -> tuple:
     """What identifies the present contents of input tables: each one's files, bytes and last change.
 
-    Only the file listing is read, so it works on any storage that Spark reads.
+    The storage is asked directly, without a Spark job, so it costs little to ask before every use.
     """
     state = [root]
     for table in tables:
-        files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/{table}.parquet")
-                 .agg(F.count("*"), F.sum("length"), F.max("modificationTime").cast("double")))
-        state += [table, *files.first()]
+        files, path = file_system(spark, f"{root}/{table}.parquet")
+        held = files.getContentSummary(path)
+        state += [table, held.getFileCount(), held.getLength(), files.getFileStatus(path).getModificationTime()]
     return tuple(state)
 
 

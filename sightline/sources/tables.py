@@ -44,57 +44,6 @@ def read_stop_records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stop_records")
 
 
-def snake_case(name: str) -> str:
-    """Header to snake case; a leading digit gains an ``x`` prefix."""
-    out = []
-    prev_lower = False
-    for ch in name.strip():
-        if ch.isalnum():
-            if ch.isupper() and prev_lower:
-                out.append("_")
-            out.append(ch.lower())
-            prev_lower = ch.islower() or ch.isdigit()
-        else:
-            if out and out[-1] != "_":
-                out.append("_")
-            prev_lower = False
-    text = "".join(out).strip("_")
-    if text and text[0].isdigit():
-        text = "x" + text
-    return text
-
-
-def clean_names(df: DataFrame) -> DataFrame:
-    """Snake-case every column name."""
-    return df.toDF(*[snake_case(c) for c in df.columns])
-
-
-def scan_stop_csv_tree(spark: SparkSession, root: str,
-                       glob: str = "*stop-and-search.csv") -> DataFrame:
-    """Read every raw monthly CSV under ``root`` (recursively) with the declared schema.
-
-    Headers are snake-cased, and ``source_file`` is the end of each row's path, ``EDITION/YYYY-MM/YYYY-MM-FORCE-stop-and-search.csv``.
-    """
-    raw = (
-        spark.read.option("header", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", glob)
-        .option("mode", "PERMISSIVE")
-        .csv(root)
-    )
-    raw = clean_names(raw)
-    cols = []
-    for field in RAW_STOP_SCHEMA.fields:
-        if field.name in raw.columns:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name)
-                        if field.dataType != T.StringType() else F.col(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    # The last three parts are the same on any storage, whatever scheme and host its paths begin with.
-    parts = F.split(F.col("_metadata.file_path"), "/")
-    return raw.select(F.array_join(F.slice(parts, -3, 3), "/").alias("source_file"), *cols)
-
-
 def parse_area_table(boundaries: DataFrame) -> DataFrame:
     """Boundary features with geometry parsed to a multipolygon of coordinate structs."""
     return boundaries.select(

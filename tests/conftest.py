@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+import small_city
 from pyspark.sql import SparkSession
 
 
@@ -23,3 +24,11 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="module")
+def city(spark, tmp_path_factory) -> str:
+    """Folder with the tables of the small invented city."""
+    folder = str(tmp_path_factory.mktemp("small-city"))
+    small_city.build(spark, folder)
+    return folder
