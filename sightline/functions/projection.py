@@ -1,4 +1,4 @@
-"""WGS84 longitude and latitude to Ordnance Survey National Grid metres.
+"""WGS84 longitude and latitude to Ordnance Survey National Grid metres, and back.
 
 The transform follows the Ordnance Survey's published guide: a seven-parameter
 Helmert shift from WGS84 to OSGB36 cartesian coordinates, a return to latitude
@@ -95,6 +95,25 @@ def transverse_mercator(phi: np.ndarray, lam: np.ndarray) -> tuple[np.ndarray, n
     return east, north
 
 
+def grid_to_wgs84(east: np.ndarray, north: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """WGS84 longitude and latitude whose place on the National Grid is the given one.
+
+    A guess is moved by what its place on the grid is off, until it fits to a
+    fraction of a millimetre. The steps shrink because the grid is nearly true
+    to scale and direction.
+    """
+    metres = math.radians(WGS84_A)  # of one degree along the equator
+    lat = LAT0_DEG + (north - N0) / metres
+    lon = LON0_DEG + (east - E0) / (metres * np.cos(np.radians(lat)))
+    for _ in range(20):
+        e, n = transverse_mercator(*wgs84_to_osgb36(lon, lat))
+        if np.all(np.nan_to_num(np.maximum(np.abs(east - e), np.abs(north - n))) < 1e-5):
+            break
+        lat = lat + (north - n) / metres
+        lon = lon + (east - e) / (metres * np.cos(np.radians(lat)))
+    return lon, lat
+
+
 GRID_TYPE = T.StructType([T.StructField("e", T.DoubleType()), T.StructField("n", T.DoubleType())])
 
 
@@ -117,6 +136,17 @@ def _grid_osgb36_udf(lon: pd.Series, lat: pd.Series) -> pd.DataFrame:
         return _frame(*transverse_mercator(phi, lam))
 
 
+DEGREES_TYPE = T.StructType([T.StructField("longitude", T.DoubleType()), T.StructField("latitude", T.DoubleType())])
+
+
+@F.pandas_udf(DEGREES_TYPE)
+def degrees(east: pd.Series, north: pd.Series) -> pd.DataFrame:
+    """WGS84 longitude and latitude of National Grid easting and northing, as a struct."""
+    with np.errstate(invalid="ignore"):
+        lon, lat = grid_to_wgs84(east.to_numpy("float64", na_value=np.nan), north.to_numpy("float64", na_value=np.nan))
+    return pd.DataFrame({"longitude": lon, "latitude": lat})
+
+
 def _attach(df: DataFrame, udf, lon: str, lat: str, east: str, north: str) -> DataFrame:
     known = F.col(lon).isNotNull() & F.col(lat).isNotNull()
     g = "__grid"

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from sightline import config as C
-from sightline.functions.projection import with_grid
+from sightline.functions.projection import degrees, with_grid
 from sightline.operators import hexgrid as H
 from sightline.operators.nearest import nearest_site
 from sightline.operators.spatial import points_in_areas
@@ -173,3 +175,20 @@ def hotspots_by_object(spark: SparkSession, root: str, objects: tuple[str, ...]
     table = hotspot_table(spark, root, size, ["object"], pts, groups)
     out = labelled(spark, root, table, ["object"], pool, k)
     return out.select("object", "rank", "cell_id", "density", "gistar", "osm_id", "name", "label")
+
+
+def hotspot_map_layer(spark: SparkSession, root: str, size: float = CITY_SIZE) -> DataFrame:
+    """Every covered cell's centre and outline in WGS84 degrees, with its counts, density, Gi* and label.
+
+    The outline runs anticlockwise from the northern corner and closes. The
+    analysis runs once; labels and values come from the same table.
+    """
+    table = hotspot_table(spark, root, size, [], city_points(spark, root))
+    labels = labelled(spark, root, table, [], pool=50, k=12).select("cell_id", "label")
+    reach = size / H.SQRT3
+    corners = [degrees(F.col("x") + reach * math.cos(math.radians(a)), F.col("y") + reach * math.sin(math.radians(a)))
+               for a in (90, 150, 210, 270, 330, 30)]
+    placed = table.select("cell_id", "searches", "density", "gistar", "hotspot", degrees("x", "y").alias("centre"),
+                          F.array(*corners, corners[0]).alias("outline"))
+    return placed.join(labels, "cell_id", "left").select(
+        "cell_id", "centre.longitude", "centre.latitude", "outline", "searches", "density", "gistar", "hotspot", "label")

@@ -77,7 +77,7 @@ def test_stream_survives_restart_and_matches_batch_merge(spark):
     # Newest edition first, then the older one arrives late and must change nothing.
     for e in ("2022-03", "2019-06"):
         frame.where(edition == e).repartition("source_file").write.mode("append").parquet(landing)
-        query = S.start_stop_ingest(spark, "", S.read_stop_file_stream(spark, landing, 1), out, ckpt, wards=False)
+        query = S.start_stop_ingest(spark, "", S.read_stop_file_stream(spark, landing, 1), out, ckpt, places=False)
         query.awaitTermination()
     got = S.current_stops(spark, out)
     want = merge_editions(frame)
