@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.session import store
+from sightline.session import send_if_small, store
 
 LEAST_PAGES = 3
 
@@ -24,15 +26,17 @@ _DIGITS = re.compile(r"\d+")
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""",
                   re.DOTALL)
+# The same for pages with a quote that never closes: a tag ends at the next ">".
+_PLAIN_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 # Elements whose content is not markup, and those that never hold an article's text.
-_RAW = frozenset("script style title textarea noscript template iframe svg math xmp noembed noframes".split())
+_RAW = frozenset("script style title textarea noscript template iframe svg noembed noframes".split())
 _NEVER = frozenset("head nav footer aside form menu dialog button select object video audio canvas".split())
 _BLOCKS = _NEVER | frozenset(
     "html body article main section header div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr "
-    "td th blockquote pre figure figcaption address details summary fieldset center hgroup".split())
+    "td th blockquote pre figure figcaption address details summary fieldset center hgroup xmp".split())
 _ROOTS = ("article", "main")
-_LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
+_LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure xmp".split())
 # An opened element ends an open one of these kinds.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr"), "td": ("td", "th"),
          "th": ("td", "th")}
@@ -53,43 +57,75 @@ class Node:
         self.parts: list[str | Node] = []
 
 
+def _tags(page: str) -> Iterator[tuple[str, re.Match | None]]:
+    """The text before each tag or comment of a page, and that tag; the last text has none.
+
+    Takes time in proportion to the page, whatever is left open in it: what
+    follows the last ">" is text, and one unclosed quote ends the search for others.
+    """
+    at = start = 0
+    pattern, last = _TAG, page.rfind(">")
+    while (start := page.find("<", start)) >= 0 and (start < last or page.startswith("<!--", start)):
+        found = pattern.match(page, start)
+        if found is None and pattern is _TAG and page[start + 1:start + 3].strip("/")[:1].isalpha():
+            pattern = _PLAIN_TAG
+            continue
+        if found is None:
+            start += 1
+            continue
+        at, text = found.end(), page[at:start]
+        start = yield text, found
+        start = at = start or at
+    yield page[at:], None
+
+
 def parse(page: str) -> Node:
     """Tree of a page's block elements; inline elements only contribute their text."""
     root = Node("html")
-    stack, at = [root], 0
-    while found := _TAG.search(page, at):
-        if found.start() > at:
-            stack[-1].parts.append(html.unescape(page[at:found.start()]))
-        at = found.end()
+    stack, opened = [root], Counter()
+    tags = _tags(page)
+    text, found = next(tags)
+    while found:
+        if text:
+            stack[-1].parts.append(html.unescape(text))
+        goes_on = None
         closing, tag, attributes = found[1], (found[2] or "").lower(), found[3]
-        if not tag or tag in ("html", "body"):
-            continue
         if tag == "br":
             stack[-1].parts.append(" ")
         elif tag == "hr":
             stack[-1].parts.append(Node("hr"))
-        elif tag in _RAW:
+        elif tag in _RAW or tag == "xmp":
             if not closing and not attributes.endswith("/"):
-                end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else len(page)
-        elif tag in _BLOCKS:
-            if closing:
-                place = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), None)
-                if place:
-                    del stack[place:]
-                continue
-            while stack[-1].tag == "p" or stack[-1].tag in _ENDS.get(tag, ()):
-                stack.pop()
-            names = " ".join(next(filter(None, n), "") for n in _NAMES.findall(attributes)) if attributes else ""
-            aside = tag in _NEVER or tag == "header" and not any(n.tag in _ROOTS for n in stack) or (
-                tag not in _ROOTS and any(map(_ASIDE.search, names.split())))
-            node = Node(tag, names, aside)
-            stack[-1].parts.append(node)
-            stack.append(node)
-    stack[-1].parts.append(html.unescape(page[at:]))
+                end = _raw_end(tag).search(page, found.end())
+                goes_on = end.end() if end else len(page)
+                if tag == "xmp":  # shown as it is written
+                    stack[-1].parts.append(shown := Node(tag))
+                    shown.parts.append(page[found.end():end.start() if end else len(page)])
+        elif tag in _BLOCKS and tag not in ("html", "body"):
+            if not closing:
+                while stack[-1].tag == "p" or stack[-1].tag in _ENDS.get(tag, ()):
+                    opened[stack.pop().tag] -= 1
+                names = " ".join(next(filter(None, n), "") for n in _NAMES.findall(attributes)) if attributes else ""
+                aside = tag in _NEVER or tag == "header" and not any(opened[r] for r in _ROOTS) or (
+                    tag not in _ROOTS and any(map(_ASIDE.search, names.split())))
+                node = Node(tag, names, aside)
+                stack[-1].parts.append(node)
+                stack.append(node)
+                opened[tag] += 1
+            elif opened[tag]:
+                while (ended := stack.pop()).tag != tag:
+                    opened[ended.tag] -= 1
+                opened[tag] -= 1
+        text, found = next(tags) if goes_on is None else tags.send(goes_on)
+    stack[-1].parts.append(html.unescape(text))
     return root
 
 
+@lru_cache(maxsize=None)
+def _raw_end(tag: str) -> re.Pattern:
+    return re.compile(rf"</{tag}\s*>", re.IGNORECASE)
+
+
 def read_page(page: str) -> tuple[list[str], list[int | None], int, list[tuple[int, int | None]]]:
     """Texts of a page that may be content, and where they stand.
 
@@ -188,6 +224,8 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
         .withColumn("body", F.xxhash64("texts")), "page-blocks", compression="zstd")
     kept = F.filter("texts", lambda text, k: ~F.coalesce(F.array_contains("fixed", F.get("marks", k)), F.lit(False)))
     text = F.array_join(F.when(F.col("fixed").isNull(), F.col("texts")).otherwise(kept), "\n")
-    return (blocks.join(host_templates(blocks), ["host", "shape"], "left")
+    # The templates go to the pages where their size allows: a third of all pages may be of one host.
+    templates = send_if_small(store(host_templates(blocks), "page-templates"))
+    return (blocks.join(templates, ["host", "shape"], "left")
             .select(F.col("key").alias(key), F.col("url").alias(url), text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

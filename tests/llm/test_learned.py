@@ -72,3 +72,16 @@ def test_quality_of_held_out_documents(spark, data_dir):
     assert len(got) == docs.count() + 2 and (held.quality == held.predicted).mean() > 0.93
     assert got.score.between(0, 1).all() and (got.predicted == (got.score >= 0.3)).all()
     assert quality.keep_good_quality(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_pages_that_leave_things_open_take_linear_time():
+    import time
+
+    begun = time.time()
+    for piece in ("<a ", '<a ">"', "<p class='x", "</div", "</div>", "<div><b></p>", "<!", "< <!-- "):
+        html_text.parse(piece * (1_000_000 // len(piece)))
+    assert time.time() - begun < 30
+    texts = lambda page: html_text.read_page(page)[0]
+    assert texts("<article><p>a < b <i>c</i> <a href='x'>d</a> e</article>") == ["a < b c d e"]
+    assert texts("<article><p title=\"it's\">one</p><p title='>'>two</p><p title='>three</p>") == ["one", "two", "three"]
+    assert texts("<article><xmp><b>x</b></xmp><math><mi>y</mi></math></article> <!-- open <p>z") == ["<b>x</b>", "y"]
