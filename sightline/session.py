@@ -113,6 +113,13 @@ def store(df, name: str, **options):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def send_if_small(table, most_bytes: int = 16 << 20):
+    """``table``, a stored one, marked for broadcast if its files have at most ``most_bytes``; else as it is."""
+    files = {os.path.dirname(f) for f in table.inputFiles()}
+    size = sum(store.getContentSummary(path).getLength() for store, path in (file_system(table.sparkSession, f) for f in files))
+    return F.broadcast(table) if size <= most_bytes else table
+
+
 def cut_lineage(df):
     """Checkpoint ``df`` into the shared folder and return the reloaded table.
 
