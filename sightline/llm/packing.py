@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.tokens import token_ids
+from sightline.llm.tokens import as_binary, token_ids
 from sightline.llm.words import hash_words, text_slices
 from sightline.session import store
 
@@ -69,14 +69,12 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, size: int
     keys are separate documents; other columns of ``docs`` are not read.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, end = token_ids(tokenizer_path), np.array([end_id], np.uint32).tobytes()
+        encoder = token_ids(tokenizer_path)
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                some = batch.slice(first, 500)
-                ids = [ids_of(value) + end for value in some.column(1).to_pylist()]
+            for first, ids, bounds in encoder.encode(batch.column(1), end_id):
+                some = batch.slice(first, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0), pa.array(curve_places(some.column(1))), pa.array(ids, pa.binary())],
-                    ["key", "place", "ids"])
+                    [some.column(0), pa.array(curve_places(some.column(1))), as_binary(ids, bounds)], ["key", "place", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
     tokens = store(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

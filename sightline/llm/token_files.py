@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.rans import Coder, quantise
-from sightline.llm.tokens import token_ids
+from sightline.llm.tokens import as_binary, token_ids
 
 SEGMENT_IDS, BLOCK_IDS = 1 << 22, 1 << 19
 
@@ -48,15 +48,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     kind = docs.schema[key].dataType.simpleString()
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, first = token_ids(tokenizer_path), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], np.uint32).tobytes()
-        keys, ids, size = [], [], 0
+        encoder, part, first = token_ids(tokenizer_path), TaskContext.get().partitionId(), 0
+        keys, ids, lengths, size = [], [], [], 0
 
         def segment() -> pa.RecordBatch:
-            table, blocks = encode_segment(np.frombuffer(b"".join(ids), np.uint32))
-            lengths = [len(x) // 4 for x in ids]
-            columns = {"part": part, "first": first, "n_ids": size, "keys": keys, "lengths": lengths, "table": table,
-                       "blocks": blocks}
+            table, blocks = encode_segment(np.concatenate(ids))
+            columns = {"part": part, "first": first, "n_ids": size, "keys": keys, "lengths": np.concatenate(lengths),
+                       "table": table, "blocks": blocks}
             return pa.RecordBatch.from_pylist([columns], schema)
 
         schema = None
@@ -64,13 +62,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             schema = schema or pa.schema({
                 "part": pa.int32(), "first": pa.int64(), "n_ids": pa.int64(), "keys": pa.list_(batch.column(0).type),
                 "lengths": pa.list_(pa.int64()), "table": pa.binary(), "blocks": pa.list_(pa.binary())})
-            for one, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                keys.append(one)
-                ids.append(encode(value) + end)
-                size += len(ids[-1]) // 4
+            for row, some, bounds in encoder.encode(batch.column(1), end_id):
+                keys += batch.column(0).slice(row, len(bounds) - 1).to_pylist()
+                ids.append(some)
+                lengths.append(np.diff(bounds))
+                size += len(some)
                 if size >= SEGMENT_IDS:
                     yield segment()
-                    first, keys, ids, size = first + size, [], [], 0
+                    first, keys, ids, lengths, size = first + size, [], [], [], 0
         if keys:
             yield segment()
 
@@ -99,9 +98,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 start, keys, lengths, table, blocks = (batch.column(k)[row] for k in range(5))
                 ids = decode_segment(table.as_py(), blocks.as_py()).astype("<u4", copy=False)
                 bounds = np.concatenate([[0], np.cumsum(lengths.values.to_numpy())])
-                documents = pa.BinaryArray.from_buffers(
-                    pa.binary(), len(lengths), [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays([keys.values, pa.array(start.as_py() + bounds[:-1]), documents],
+                yield pa.RecordBatch.from_arrays([keys.values, pa.array(start.as_py() + bounds[:-1]), as_binary(ids, bounds)],
                                                  ["key", "start", "ids"])
 
     # One row of two numbers per written part: small enough to send to every task at any corpus size.

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -31,10 +32,15 @@ def docs(spark):
 
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 def test_ids_equal_the_library_on_odd_texts(path):
-    rng, encode, tokenizer = random.Random(1), token_ids(path), Tokenizer.from_file(path)
-    for _ in range(3000):
-        text = "".join(rng.choices(PIECES, k=rng.randint(0, 9)))
-        assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+    rng, tokenizer = random.Random(1), Tokenizer.from_file(path)
+    texts = ["".join(rng.choices(PIECES, k=rng.randint(0, 9))) for _ in range(6000)] + [None, "", "a" * 300]
+    for column in (pa.array(texts), pa.array(["x", *texts]).slice(1), pa.array([None, ""])):
+        rows = []
+        for first, ids, bounds in token_ids(path).encode(column, 7):
+            assert first == len(rows)
+            rows += [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+        for text, found in zip(column.to_pylist(), rows, strict=True):
+            assert found == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 7], text
 
 
 def test_counts(docs):
