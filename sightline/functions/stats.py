@@ -8,6 +8,9 @@ involved and the values match a statistics package to double precision.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +47,27 @@ def student_t_two_sided_p(t: Column, df: Column) -> Column:
     dfd = df.cast("double")
     x = dfd / (dfd + t * t)
     return F.when(dfd > 0, regularized_beta(x, dfd / 2.0, F.lit(0.5)))
+
+
+def student_t_quantile(p: float, df: float) -> float:
+    """The value that a Student t variable stays below with probability ``p``, for 0.5 <= p < 1.
+
+    With t = sqrt(df) tan(a) the density becomes cos(a) ** (df - 1), whose
+    integral is taken by Gauss-Legendre quadrature and inverted by bisection.
+    """
+    nodes, weights = np.polynomial.legendre.leggauss(200)
+
+    def area(top: float) -> float:
+        return top / 2 * float(weights @ np.cos(top / 2 * (nodes + 1)) ** (df - 1))
+
+    # The density is even, so half of its whole area lies above 0.
+    low, high, target = 0.0, np.pi / 2, (2 * p - 1) * _half_area(df)
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if area(middle) < target else (low, middle)
+    return float(np.sqrt(df) * np.tan(low))
+
+
+def _half_area(df: float) -> float:
+    """Integral of cos(a) ** (df - 1) over a quarter turn."""
+    return math.sqrt(math.pi) / 2 * math.exp(math.lgamma(df / 2) - math.lgamma((df + 1) / 2))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.functions.stats import student_t_two_sided_p
+from sightline.functions.stats import student_t_quantile, student_t_two_sided_p
 
 # Residuals below this share of a series' variation are rounding noise of an exact fit.
 EXACT_FIT = 1e-12
@@ -54,6 +54,14 @@ def linear_trend(series: DataFrame, key: str, x: str, y: str) -> DataFrame:
 # ---------------------------------------------------------------- local regression
 
 
+def _tricube(d: np.ndarray, span: float, q: int) -> np.ndarray:
+    """Weights of points at distances ``d``."""
+    dmax = np.sort(d)[min(q, len(d)) - 1] if span <= 1 else span * d.max()
+    if dmax <= 0:
+        return (d == 0).astype(float)
+    return np.where(d < dmax, (1 - (d / dmax) ** 3) ** 3, 0.0)
+
+
 def loess_values(x: np.ndarray, y: np.ndarray, at: np.ndarray, span: float = 0.75, degree: int = 2, prior: np.ndarray | None = None) -> np.ndarray:
     """Direct local regression with tricube weights, evaluated at each point of ``at``.
 
@@ -71,15 +79,7 @@ def loess_values(x: np.ndarray, y: np.ndarray, at: np.ndarray, span: float = 0.7
         return out
     q = max(int(np.floor(span * n)), 1)
     for i, x0 in enumerate(np.asarray(at, dtype=float)):
-        d = np.abs(xs - x0)
-        if span <= 1:
-            dmax = np.sort(d)[min(q, n) - 1]
-        else:
-            dmax = span * d.max()
-        if dmax <= 0:
-            w = (d == 0).astype(float)
-        else:
-            w = np.where(d < dmax, (1 - (d / dmax) ** 3) ** 3, 0.0)
+        w = _tricube(np.abs(xs - x0), span, q)
         if prior is not None and (w * prior[keep] > 0).any():
             w = w * prior[keep]
         sel = w > 0
@@ -93,6 +93,28 @@ def loess_values(x: np.ndarray, y: np.ndarray, at: np.ndarray, span: float = 0.7
     return out
 
 
+def loess_band(x: np.ndarray, y: np.ndarray, span: float = 0.75, level: float = 0.95) -> tuple[np.ndarray, ...]:
+    """Local quadratic fit at every point with its standard error and confidence bounds.
+
+    A fit is a weighted sum of all ``y``, so the fits have a matrix with as many
+    rows and columns as the series has points. Residual variance and degrees of
+    freedom follow from it.
+    """
+    smoother, q = np.zeros((len(x), len(x))), max(int(np.floor(span * len(x))), 1)
+    for i, x0 in enumerate(x):
+        root = np.sqrt(_tricube(np.abs(x - x0), span, q))
+        degree = min(2, np.count_nonzero(root) - 1)
+        design = np.vander(x - x0, degree + 1, increasing=True) * root[:, None]
+        smoother[i] = np.linalg.pinv(design, rcond=len(x) * np.finfo(float).eps)[0] * root
+    fitted = smoother @ y
+    rest = np.eye(len(x)) - smoother
+    spread = rest @ rest.T
+    first, second = np.trace(spread), np.trace(spread @ spread)
+    error = np.sqrt((smoother ** 2).sum(axis=1) * ((y - fitted) ** 2).sum() / first)
+    reach = student_t_quantile((1 + level) / 2, first ** 2 / second) * error
+    return fitted, error, fitted - reach, fitted + reach
+
+
 def loess_by_group(df: DataFrame, keys: list[str], x: str, y: str, out_col: str = "fitted",
                    span: float = 0.75, degree: int = 2) -> DataFrame:
     """Add loess fitted values per group with ``applyInPandas``; one row out per row in."""

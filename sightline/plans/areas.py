@@ -11,11 +11,12 @@ from sightline.functions.projection import with_grid
 from sightline.operators.nearest import nearest_site
 from sightline.operators.spatial import points_in_areas, polygon_pairs
 from sightline.plans.composition import weapons_refined
-from sightline.plans.dimensions import borough_units, canonical_station_names, rank_deprivation
+from sightline.plans.dimensions import (borough_units, canonical_station_names, latest_month_columns,
+                                        rank_deprivation, recent_ward_violence)
 from sightline.plans.prepare import analysis_stops, city_boroughs, distinct_points
 from sightline.plans.window import window_for
 from sightline.session import materialized, source_state
-from sightline.sources.tables import area_table
+from sightline.sources.tables import area_table, read_table
 
 
 def level_features(areas: DataFrame, level: str) -> DataFrame:
@@ -192,6 +193,29 @@ def ward_league(spark: SparkSession, root: str) -> DataFrame:
                       (F.col("rank") <= 10).alias("top10"), (F.col("rank") <= 20).alias("top20"))
 
 
+def ward_weapons_searches_vs_violence(spark: SparkSession, root: str) -> DataFrame:
+    """Each ward's part of weapons searches against its part of recorded violence, over the latest three months of crime.
+
+    A ratio above 1 means more searches than violence there suggests. Wards are
+    matched by code alone, because their names repeat between boroughs.
+    """
+    months = latest_month_columns(read_table(spark, root, "ward_crime"))
+    searches = analysis_stops(spark, root).where((F.col("object") == "weapons") & F.col("year_month").isin(list(months.values())))
+    counts = searches.groupBy("ward_code").agg(F.count("*").alias("searches"))
+    crimes = recent_ward_violence(spark, root).groupBy("ward_code").agg(F.sum("crimes").alias("crimes"))
+    wards = city_wards(spark, root).join(counts, "ward_code", "left").join(crimes, "ward_code", "left").fillna(0, ["searches", "crimes"])
+    everywhere = W.partitionBy()  # one row per ward
+
+    def share(n: str) -> Column:
+        return F.try_divide(F.col(n).cast("double"), F.sum(n).over(everywhere))
+
+    out = wards.withColumns({"search_share": share("searches"), "crime_share": share("crimes")}).withColumn(
+        "ratio", F.try_divide("search_share", "crime_share"))
+    rank = F.when(F.col("ratio").isNotNull(), F.row_number().over(W.orderBy(F.desc_nulls_last("ratio"), "ward_code")))
+    return out.select("ward_code", "ward_name", "borough", "searches", "crimes", "search_share", "crime_share", "ratio",
+                      rank.alias("rank"))
+
+
 def top_ward_equivalents(spark: SparkSession, root: str) -> DataFrame:
     """The busiest ward against boroughs with fewer stops, or the quietest wards that add up below it."""
     wards = ward_league(spark, root)

@@ -128,22 +128,15 @@ def refine_weapons_category(spark: SparkSession, root: str) -> DataFrame:
 def unit_city_rollup(spark: SparkSession, root: str, by: tuple[str, ...] = ("object",),
                      include_unassigned: bool = True) -> DataFrame:
     """Stop counts and hit rates per command unit, with a whole-city 'London' row."""
-    cur = windowed(spark, root)
-    keys = list(by)
-
-    def agg(df: DataFrame, scope: Column) -> DataFrame:
-        return df.groupBy(scope.alias("scope"), *keys).agg(
-            F.count("*").cast("long").alias("searches"), F.count_if(is_hit()).cast("long").alias("hits"))
-
-    units = agg(cur.where(F.col("unit").isNotNull()), F.col("unit"))
-    city_rows = cur if include_unassigned else cur.where(F.col("unit").isNotNull())
-    city = agg(city_rows, F.lit(C.CITY_LABEL))
-    both = units.unionByName(city)
-    city_total = city.select(*keys, F.col("searches").alias("city_searches"))
-    join_keys = keys or ["__all"]
-    if not keys:
-        both, city_total = both.withColumn("__all", F.lit(1)), city_total.withColumn("__all", F.lit(1))
-    out = both.join(city_total, join_keys, "left")
+    cur, keys = windowed(spark, root), list(by)
+    if not include_unassigned:
+        cur = cur.where(F.col("unit").isNotNull())
+    # Units and city come from one pass; grouping() tells the city's total from stops without a unit.
+    both = cur.groupingSets([[F.col("unit"), *map(F.col, keys)], [*map(F.col, keys)]], "unit", *keys).agg(
+        F.grouping("unit").alias("is_city"), F.count("*").alias("searches"), F.count_if(is_hit()).alias("hits"))
+    out = (both.where((F.col("is_city") == 1) | F.col("unit").isNotNull())
+           .withColumn("scope", F.when(F.col("is_city") == 1, C.CITY_LABEL).otherwise(F.col("unit")))
+           .withColumn("city_searches", F.max(F.when(F.col("is_city") == 1, F.col("searches"))).over(W.partitionBy(*keys))))
     return out.select("scope", *keys, "searches", "hits",
                       F.try_divide(F.col("hits").cast("double"), F.col("searches")).alias("hit_rate"),
                       F.try_divide(F.col("searches").cast("double"), F.col("city_searches")).alias("unit_share"))

@@ -7,6 +7,7 @@ denominators and labels of the stop analyses.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import Window as W
 from sightline import config as C
 from sightline.functions import geometry as G
 from sightline.plans.prepare import city_boroughs, recode
-from sightline.session import configure
+from sightline.session import configure, materialized, source_state
 from sightline.sources.tables import area_table, read_table
 
 # ---------------------------------------------------------------- population
@@ -71,9 +72,10 @@ def population_base(sheets: DataFrame, year: int = 2022) -> DataFrame:
 
 
 def build_population_base(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
-    """City residents by sex, age band and stop-record ethnicity for one projection year."""
+    """City residents by sex, age band and stop-record ethnicity for one projection year, as a stored table."""
     configure(spark)
-    return population_base(read_table(spark, root, "population_sheets"), year)
+    return materialized(spark, (*source_state(spark, root, "population_sheets"), year), "population_base",
+                        lambda: population_base(read_table(spark, root, "population_sheets"), year))
 
 
 def borough_population(sheets: DataFrame, year: int = 2022) -> DataFrame:
@@ -83,9 +85,10 @@ def borough_population(sheets: DataFrame, year: int = 2022) -> DataFrame:
 
 
 def build_borough_population(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
-    """Residents by borough, sex, age band and ethnicity, with the whole city as ``London``."""
+    """Residents by borough, sex, age band and ethnicity, with the whole city as ``London``; a stored table."""
     configure(spark)
-    return borough_population(read_table(spark, root, "population_sheets"), year)
+    return materialized(spark, (*source_state(spark, root, "population_sheets"), year), "borough_population",
+                        lambda: borough_population(read_table(spark, root, "population_sheets"), year))
 
 
 def population_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -144,9 +147,10 @@ GROUP BY ALL
 
 
 def load_historical_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Annual search totals by force and reason for the city's forces, dated 1 April."""
+    """Annual search totals by force and reason for the city's forces, dated 1 April; a stored table."""
     configure(spark)
-    return historical_totals(read_table(spark, root, "historical_returns"))
+    return materialized(spark, source_state(spark, root, "historical_returns"), "historical_totals",
+                        lambda: historical_totals(read_table(spark, root, "historical_returns")))
 
 
 # ---------------------------------------------------------------- deprivation
@@ -180,9 +184,10 @@ FROM deprivation_scores
 
 
 def rank_deprivation(spark: SparkSession, root: str) -> DataFrame:
-    """Neighbourhoods ranked by deprivation score, 0 for the most deprived."""
+    """Neighbourhoods ranked by deprivation score, 0 for the most deprived; a stored table."""
     configure(spark)
-    return deprivation_ranks(read_table(spark, root, "deprivation_scores"))
+    return materialized(spark, source_state(spark, root, "deprivation_scores"), "deprivation_ranks",
+                        lambda: deprivation_ranks(read_table(spark, root, "deprivation_scores")))
 
 
 # ---------------------------------------------------------------- stations
@@ -212,9 +217,11 @@ def canonical_names(stations: DataFrame, aliases: dict[str, str] | None = None,
 
 def canonical_station_names(spark: SparkSession, root: str, aliases: dict[str, str] | None = None,
                             overrides: dict[str, str] | None = None) -> DataFrame:
-    """Railway stations with the place names used to label hotspots."""
+    """Railway stations with the place names used to label hotspots, as a stored table."""
     configure(spark)
-    return canonical_names(read_table(spark, root, "stations"), aliases, overrides)
+    names = tuple(sorted((aliases or {}).items())), tuple(sorted((overrides or {}).items()))
+    return materialized(spark, (*source_state(spark, root, "stations"), *names), "station_names",
+                        lambda: canonical_names(read_table(spark, root, "stations"), aliases, overrides))
 
 
 # ---------------------------------------------------------------- recorded crime
@@ -226,13 +233,19 @@ def month_columns(df: DataFrame, prefix: str = "crimes_") -> list[tuple[str, str
     return [(c, m.group(1)) for c in df.columns if (m := pat.fullmatch(c))]
 
 
+def latest_month_columns(crime: DataFrame, months: int = 3) -> dict[str, dt.date]:
+    """The count columns of the table's latest calendar month and the ``months - 1`` before it, with their months."""
+    found = {c: dt.date(int(m[:4]), int(m[4:]), 1) for c, m in month_columns(crime)}
+    number = lambda day: 12 * day.year + day.month
+    return {c: day for c, day in found.items() if number(day) > number(max(found.values())) - months}
+
+
 def recent_area_totals(crime: DataFrame, category: str = "Violence with Injury", months: int = 3) -> DataFrame:
     """Sum one offence category by ward over the latest calendar month of the table and the ``months - 1`` before it."""
-    numbers = {c: 12 * int(m[:4]) + int(m[4:]) for c, m in month_columns(crime)}
-    latest = [(c, n) for c, n in numbers.items() if n > max(numbers.values()) - months]
+    latest = list(latest_month_columns(crime, months))
     keys = ["look_up_borough_name", "ward_name", "ward_code"]
-    picked = crime.where(F.col("minor_text") == category).select(*keys, *[c for c, _ in latest])
-    long = picked.unpivot(keys, [c for c, _ in latest], "col", "crimes") if latest else picked.withColumn(
+    picked = crime.where(F.col("minor_text") == category).select(*keys, *latest)
+    long = picked.unpivot(keys, latest, "col", "crimes") if latest else picked.withColumn(
         "crimes", F.lit(None).cast("long"))
     return long.groupBy(*keys).agg(F.coalesce(F.sum("crimes"), F.lit(0)).cast("long").alias("crimes"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import Window as W
 from sightline import config as C
 from sightline.functions.dates import week_start
 from sightline.functions.stats import student_t_two_sided_p
-from sightline.operators.models import loess_values
+from sightline.operators.models import loess_band, loess_values
 from sightline.operators.timeseries import dense_periods
 from sightline.plans.prepare import analysis_stops
 from sightline.plans.summary import is_hit
@@ -226,6 +227,33 @@ def weekly_volume_vs_hit_rate(spark: SparkSession, root: str, lo: float = 0.025,
         "object", "week_start", "searches", "hits", "hit_rate", "fitted")
 
 
+def volume_hit_rate_curve(spark: SparkSession, root: str, span: float = 2.0) -> DataFrame:
+    """Hit rate against weekly searches per main object, with a 95% confidence band.
+
+    An object's weeks are fitted together; their number is that of the weeks
+    in the data. Objects with fewer than three different volumes have no curve,
+    and those with fewer than four weeks no band.
+    """
+    weekly = weekly_volume_vs_hit_rate(spark, root, span=span).select("object", "searches", "hit_rate")
+
+    def band(pdf: pd.DataFrame) -> pd.DataFrame:
+        x, y = pdf["searches"].to_numpy(float), pdf["hit_rate"].to_numpy(float)
+        columns = ["fitted", "std_error", "lower", "upper"]
+        values = pd.DataFrame(np.nan, pdf.index, columns)
+        if len(np.unique(x)) >= 3:
+            if len(x) >= 4:
+                values[columns] = np.stack(loess_band(x, y, span), axis=1)
+            else:
+                values["fitted"] = loess_values(x, y, x, span)
+        out = pdf[["object", "searches"]].join(values).groupby(["object", "searches"], as_index=False)
+        return out.first().assign(weeks=out.size()["size"])[["object", "searches", "weeks", *columns]]
+
+    fits = weekly.groupBy("object").applyInPandas(
+        band, "object string, searches long, weeks long, fitted double, std_error double, lower double, upper double")
+    return fits.select("object", "searches", "weeks", *(F.nanvl(c, F.lit(None).cast("double")).alias(c)
+                                                        for c in ("fitted", "std_error", "lower", "upper")))
+
+
 def unit_hit_rate_moving_average(spark: SparkSession, root: str, since: dt.date = dt.date(2018, 4, 1)
                                  ) -> DataFrame:
     """Six-month moving average of each object's hit rate for every unit and the city."""

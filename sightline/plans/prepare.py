@@ -84,9 +84,14 @@ def ingest_edition(raw: DataFrame, edition: str = "2022-03") -> DataFrame:
 
 
 def ingest_stop_files(spark: SparkSession, root: str, edition: str = "2022-03") -> DataFrame:
-    """Read one edition of the raw stop files into the cleaned stops table."""
+    """Read one edition of the raw stop files into the cleaned stops table, stored by month of date."""
     configure(spark)
-    return ingest_edition(read_stop_records(spark, root), edition)
+
+    def build() -> DataFrame:
+        return ingest_edition(read_stop_records(spark, root), edition).withColumn("month", month_start(F.col("date")))
+
+    return materialized(spark, (*source_state(spark, root, "stop_records"), edition), "edition_stops", build,
+                        partition_by=("month",)).drop("month")
 
 
 def with_edition(raw: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from sightline.plans.window import window_for
 from sightline.sources.tables import read_table
 
 RATE_SEXES = ["male", "female"]
+RATE_AGES = [a for a in C.AGE_RANGES if a != "under 10"]
+BROAD_GROUPS = ["Asian", "Black", "Mixed", "White"]
 
 
 def rate_filter(sex: Column, age: Column, sde: Column) -> Column:
@@ -160,7 +162,9 @@ def top_group_consistency(spark: SparkSession, root: str) -> DataFrame:
     tops = rel.withColumn("__r", F.row_number().over(
         W.partitionBy("object").orderBy(F.desc("rel_rate"), "sex", "age_range", "ethnic_group"))).where(
         F.col("__r") == 1)
-    total = every.select("object").distinct().agg(F.count("*").cast("long").alias("total_objects"))
+    # An object without any rate has no top group, so it can't speak against "all".
+    total = every.groupBy("object").agg(F.max(F.col("rel_rate").isNotNull()).alias("rated")).agg(
+        F.count("*").cast("long").alias("total_objects"), F.count_if("rated").alias("rated_objects"))
     parts = ["sex", "age_range", "ethnic_group"]
     cands = None
     for order, (need, combo, label) in enumerate(VERDICTS):
@@ -171,7 +175,7 @@ def top_group_consistency(spark: SparkSession, root: str) -> DataFrame:
                                        for p in parts], "n_objects")
         cands = modal if cands is None else cands.unionByName(modal)
     joined = cands.withColumn("__j", F.lit(1)).join(total.withColumn("__j", F.lit(1)), "__j")
-    ok = F.when(F.col("need") == "all", F.col("n_objects") == F.col("total_objects")).otherwise(
+    ok = F.when(F.col("need") == "all", F.col("n_objects") == F.col("rated_objects")).otherwise(
         F.col("n_objects") >= 3)
     best = joined.where(ok).withColumn("__o", F.row_number().over(W.orderBy("order"))).where(F.col("__o") == 1)
     none_row = total.select(F.lit(99).alias("order"), F.lit("none").alias("verdict"),
@@ -249,3 +253,36 @@ def dominant_predictors(spark: SparkSession, root: str, alpha: float = 0.05) ->
              .when(a2 & a3 & term.isin(AGE_TERMS[1:]), F.lit("age_range=18-34"))
              .otherwise(term))
     return kept.withColumn("predictor", label).groupBy("predictor").agg(F.min("estimate").alias("estimate"))
+
+
+def unit_group_disparity(spark: SparkSession, root: str, per: int = 1000) -> DataFrame:
+    """Each demographic group's search rate in every command unit, against the unit's and the city's rates.
+
+    Every unit has a row for every group, also those without searches or residents.
+    """
+    members = borough_units(spark, root).where(F.col("unit").isNotNull()).select("borough", "unit").distinct()
+    group = ["sex", "age_range", "ethnic_group"]
+    broad = first_word(F.element_at(F.split("self_defined_ethnicity", " - "), 1)).alias("ethnic_group")
+    searches = (person_stops(spark, root).where(F.col("unit").isNotNull()).select("unit", "sex", "age_range", broad)
+                .groupBy("unit", *group).agg(F.count("*").alias("searches")))
+    residents = borough_population(read_table(spark, root, "population_sheets")).where(
+        rate_filter(F.col("sex"), F.col("age_range"), F.col("self_defined_ethnicity"))).select("borough", "sex", "age_range", broad, "people")
+    local = residents.join(members, "borough").groupBy("unit", *group).agg(F.sum("people").alias("people"))
+    city = residents.where(F.col("borough") == C.CITY_LABEL).groupBy(*group).agg(F.sum("people").alias("city_people"))
+    grid = members.select("unit").distinct()
+    for name, values in zip(group, (RATE_SEXES, RATE_AGES, BROAD_GROUPS)):
+        grid = grid.withColumn(name, F.explode(F.array(*map(F.lit, values))))
+    rows = (grid.join(searches, ["unit", *group], "left").join(local, ["unit", *group], "left").join(city, group, "left")
+            .fillna(0, ["searches", "people", "city_people"]))
+
+    def rate(n: Column, people: Column) -> Column:
+        return F.when(people != 0, n / (people / per))
+
+    in_unit, in_city = W.partitionBy("unit"), W.partitionBy(*group)
+    rows = rows.withColumns({
+        "rate": rate(F.col("searches"), F.col("people")),
+        "unit_rate": rate(F.sum("searches").over(in_unit), F.sum("people").over(in_unit)),
+        "city_rate": rate(F.sum("searches").over(in_city), F.col("city_people"))})
+    return rows.select("unit", *group, F.col("searches").cast("long").alias("searches"), "people", "rate", "unit_rate", "city_rate",
+                       (F.col("rate") > F.col("unit_rate")).alias("above"),
+                       F.when(F.col("city_rate") != 0, F.col("rate") / F.col("city_rate")).alias("vs_city"))

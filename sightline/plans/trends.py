@@ -50,12 +50,15 @@ def direction(slope: Column, p: Column, alpha: float, min_effect: float, up: str
 
 
 def verdict_over(dir_col: Column, up: str, down: str, flat: str, prefix: tuple[str, str, str, str, str],
-                 scope: Column | None = None) -> Column:
-    """One verdict across series: all up, all down, mixed, some up, some down or none."""
+                 scope: Column | None = None, expected: int | None = None) -> Column:
+    """One verdict across series: all up, all down, mixed, some up, some down or none.
+
+    All are the series in ``scope``, or ``expected`` many, so that an absent series rules "all" out.
+    """
     all_up, all_down, mixed, some_up, some_down = prefix
     w = W.partitionBy()
     considered = scope if scope is not None else F.lit(True)
-    n = F.sum(considered.cast("int")).over(w)
+    n = F.lit(expected) if expected else F.sum(considered.cast("int")).over(w)
     n_up = F.sum((considered & (dir_col == up)).cast("int")).over(w)
     n_down = F.sum((considered & (dir_col == down)).cast("int")).over(w)
     return (F.when((n > 0) & (n_up == n), F.lit(all_up)).when((n > 0) & (n_down == n), F.lit(all_down))
@@ -120,7 +123,7 @@ def object_type_trends(spark: SparkSession, root: str) -> DataFrame:
     out = fit.withColumn("direction", d)
     verdict = verdict_over(F.col("direction"), "increased", "decreased", "no change",
                            ("all increased", "all decreased", "mixed", "some increased", "some decreased"),
-                           F.col("series").isin(C.MAIN_OBJECTS))
+                           F.col("series").isin(C.MAIN_OBJECTS), len(C.MAIN_OBJECTS))
     return out.select(F.col("series").alias("object"), F.col("n").alias("months"), "slope", "p_value", "direction",
                       verdict.alias("verdict"),
                       F.row_number().over(W.orderBy(F.desc_nulls_last(F.abs("slope")), "series")).alias("rank"))
