@@ -9,7 +9,7 @@ share a tile reach the exact geometric test.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions import geometry as G
@@ -87,76 +87,63 @@ def points_in_areas(points: DataFrame, areas: DataFrame, x: str = "longitude", y
     return hit.drop("tx", "ty", "band_edges")
 
 
+def edge_tiles(features: DataFrame, key: str, tile: float = DEFAULT_TILE) -> DataFrame:
+    """Edges of each feature listed under every tile that their bounding box touches."""
+    e = features.select(key, F.explode("edges").alias("e"))
+    for axis in "xy":
+        low, high = F.least(f"e.{axis}1", f"e.{axis}2"), F.greatest(f"e.{axis}1", f"e.{axis}2")
+        e = e.withColumn(f"t{axis}", F.explode(F.sequence(F.floor(low / tile), F.floor(high / tile))))
+    return e.groupBy(key, "tx", "ty").agg(F.collect_list("e").alias("tile_edges"))
+
+
+def _crossing(a: Column, b: Column) -> Column:
+    """Whether two segments cross at a single point inside both."""
+    def side(e: Column, x: str, y: str, of: Column) -> Column:
+        return F.signum((e["x2"] - e["x1"]) * (of[y] - e["y1"]) - (e["y2"] - e["y1"]) * (of[x] - e["x1"]))
+
+    return ((side(a, "x1", "y1", b) * side(a, "x2", "y2", b) < 0) & (side(b, "x1", "y1", a) * side(b, "x2", "y2", a) < 0))
+
+
+def _probes(features: DataFrame, bands: DataFrame, key: str, tile: float) -> DataFrame:
+    """Points that tell where a feature lies: each edge's first end and middle, and a point just inside the middle."""
+    e = features.select(key, F.explode("edges").alias("e"))
+    mx, my = (F.col("e.x1") + F.col("e.x2")) / 2, (F.col("e.y1") + F.col("e.y2")) / 2
+    nx, ny = (F.col("e.y1") - F.col("e.y2")) * _OFFSET, (F.col("e.x2") - F.col("e.x1")) * _OFFSET
+
+    def point(x: Column, y: Column, kind: str) -> Column:
+        return F.struct(x.alias("px"), y.alias("py"), F.lit(kind).alias("kind"))
+
+    points = e.select(key, F.inline(F.array(
+        point(F.col("e.x1"), F.col("e.y1"), "end"), point(mx, my, "middle"),
+        point(mx + nx, my + ny, "beside"), point(mx - nx, my - ny, "beside")))).withColumn("ty", F.floor(F.col("py") / tile))
+    beside = (points.where("kind = 'beside'").join(bands, [key, "ty"])
+              .where(G.strictly_inside(F.col("band_edges"), F.col("px"), F.col("py"))).drop("band_edges"))
+    return points.where("kind != 'beside'").unionByName(beside).withColumn("tx", F.floor(F.col("px") / tile))
+
+
 def polygon_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                   tile: float = DEFAULT_TILE) -> DataFrame:
     """Pairs of polygons that share at least one point, with ``overlaps`` for shared interior.
 
-    Two closed polygons meet when an edge of one touches or crosses an edge of
-    the other, or one lies inside the other. They overlap (share interior) when
-    some point strictly inside one is strictly inside or on the other with area
-    around it; this is decided from edge crossings, vertex containment and edge
-    midpoints, which is exact for polygons with straight edges.
+    Two closed polygons meet when edges of both cross or a point of one's
+    boundary lies in the other. They overlap when edges cross, or a point of
+    one's boundary, or one just inside it, lies strictly inside the other. Edges
+    only meet those in their own tile, and points only the edges in their own
+    band, so no step compares whole boundaries.
     """
-    lf = with_edges(left.select(F.col(left_key).alias("lk"), F.col("geometry").alias("geometry")))
-    rf = with_edges(right.select(F.col(right_key).alias("rk"), F.col("geometry").alias("geometry")))
-    li = tile_index(lf, "lk", tile)
-    ri = tile_index(rf, "rk", tile)
-    cand = li.join(ri, ["tx", "ty"]).select("lk", "rk").distinct()
-    lshape = lf.select("lk", F.col("edges").alias("le"), F.col("geometry").alias("lg"),
-                       *[F.col(c).alias("l" + c) for c in ("min_x", "min_y", "max_x", "max_y")])
-    rshape = rf.select("rk", F.col("edges").alias("re"), F.col("geometry").alias("rg"),
-                       *[F.col(c).alias("r" + c) for c in ("min_x", "min_y", "max_x", "max_y")])
-    pairs = cand.join(lshape, "lk").join(rshape, "rk").where(
-        (F.col("lmin_x") <= F.col("rmax_x")) & (F.col("rmin_x") <= F.col("lmax_x"))
-        & (F.col("lmin_y") <= F.col("rmax_y")) & (F.col("rmin_y") <= F.col("lmax_y"))
-    )
-    le, re = F.col("le"), F.col("re")
-    lv = G.vertices(F.col("lg"))
-    rv = G.vertices(F.col("rg"))
-
-    def _proper_cross(a, b):
-        # Segments cross at a single interior point of both.
-        def orient(px, py, qx, qy, rx, ry):
-            return F.signum((qx - px) * (ry - py) - (qy - py) * (rx - px))
-        o1 = orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"])
-        o2 = orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x2"], b["y2"])
-        o3 = orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x1"], a["y1"])
-        o4 = orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x2"], a["y2"])
-        return (o1 * o2 < 0) & (o3 * o4 < 0)
-
-    touches = (
-        F.exists(lv, lambda p: G.covers(re, p["x"], p["y"]))
-        | F.exists(rv, lambda p: G.covers(le, p["x"], p["y"]))
-        | F.exists(le, lambda a: F.exists(re, lambda b: _proper_cross(a, b)))
-    )
-
-    def _mid(e):
-        return (e["x1"] + e["x2"]) / 2.0, (e["y1"] + e["y2"]) / 2.0
-
-    def _mid_inside(edges_a, edges_b):
-        # An edge midpoint of A strictly inside B means shared interior.
-        return F.exists(edges_a, lambda e: G.strictly_inside(edges_b, _mid(e)[0], _mid(e)[1]))
-
-    def _side_samples_inside(edges_a, edges_b):
-        # Points just off each edge midpoint of A, on either side: one inside
-        # both polygons means shared interior, even when every edge coincides.
-        def probe(e):
-            mx, my = _mid(e)
-            nx = -(e["y2"] - e["y1"]) * F.lit(_OFFSET)
-            ny = (e["x2"] - e["x1"]) * F.lit(_OFFSET)
-            both_plus = G.strictly_inside(edges_a, mx + nx, my + ny) & G.strictly_inside(edges_b, mx + nx, my + ny)
-            both_minus = G.strictly_inside(edges_a, mx - nx, my - ny) & G.strictly_inside(edges_b, mx - nx, my - ny)
-            return both_plus | both_minus
-        return F.exists(edges_a, probe)
-
-    overlaps = (
-        F.exists(lv, lambda p: G.strictly_inside(re, p["x"], p["y"]))
-        | F.exists(rv, lambda p: G.strictly_inside(le, p["x"], p["y"]))
-        | F.exists(le, lambda a: F.exists(re, lambda b: _proper_cross(a, b)))
-        | _mid_inside(le, re) | _mid_inside(re, le)
-        | _side_samples_inside(le, re) | _side_samples_inside(re, le)
-    )
-    return (
-        pairs.where(touches)
-        .select(F.col("lk").alias(left_key), F.col("rk").alias(right_key), overlaps.alias("overlaps"))
-    )
+    sides = []
+    for areas, key, name in ((left, left_key, "lk"), (right, right_key, "rk")):
+        feats = with_edges(areas.select(F.col(key).alias(name), F.col("geometry").alias("geometry")))
+        sides.append((feats, name, edge_bands(feats, name, tile)))
+    (lf, _, _), (rf, _, _) = sides
+    crossed = edge_tiles(lf, "lk", tile).join(edge_tiles(rf, "rk", tile).withColumnRenamed("tile_edges", "others"), ["tx", "ty"])
+    found = [crossed.where(F.exists("tile_edges", lambda a: F.exists("others", lambda b: _crossing(a, b))))
+             .select("lk", "rk", F.lit(True).alias("overlaps"))]
+    for (feats, key, bands), (others, other, other_bands) in (sides, sides[::-1]):
+        near = (_probes(feats, bands, key, tile).join(tile_index(others, other, tile), ["tx", "ty"])
+                .join(other_bands, [other, "ty"]))
+        inside = G.strictly_inside(F.col("band_edges"), F.col("px"), F.col("py"))
+        found.append(near.where(inside | (F.col("kind") == "end") & G.covers(F.col("band_edges"), F.col("px"), F.col("py")))
+                     .select("lk", "rk", inside.alias("overlaps")))
+    return (found[0].unionByName(found[1]).unionByName(found[2]).groupBy("lk", "rk").agg(F.max("overlaps").alias("overlaps"))
+            .select(F.col("lk").alias(left_key), F.col("rk").alias(right_key), "overlaps"))
