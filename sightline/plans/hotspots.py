@@ -110,8 +110,14 @@ def hotspot_table(spark: SparkSession, root: str, size: float, keys: list[str],
     counts = H.cell_counts(points, cells, size, keys, groups)
     gi = H.getis_ord(counts, H.neighbours(cells), keys)
     dens = H.kernel_density(points, cells, size, keys=keys, groups=groups)
-    # One row per cell and key; labelling reads it several times, so it is computed once.
-    return cut_lineage(gi.join(dens, [*keys, "cell_id"]).join(cells.select("cell_id", "x", "y"), "cell_id"))
+    return gi.join(dens, [*keys, "cell_id"]).join(cells.select("cell_id", "x", "y"), "cell_id")
+
+
+def city_hotspots(spark: SparkSession, root: str, size: float) -> DataFrame:
+    """Counts, Gi* and density of every covered cell, written once per session and cell size."""
+    state = source_state(spark, root, "stop_records", "area_boundaries", "area_units")
+    return materialized(spark, (*state, size), "city_hotspots",
+                        lambda: hotspot_table(spark, root, size, [], city_points(spark, root)))
 
 
 def name_cells(spark: SparkSession, root: str, cells: DataFrame) -> DataFrame:
@@ -123,7 +129,7 @@ def name_cells(spark: SparkSession, root: str, cells: DataFrame) -> DataFrame:
 def label_hotspots(spark: SparkSession, root: str, pool: int = 50, k: int = 12, size: float = CITY_SIZE
                    ) -> DataFrame:
     """The city's top hotspots by density, named after their nearest station, one per name."""
-    table = hotspot_table(spark, root, size, [], city_points(spark, root))
+    table = city_hotspots(spark, root, size)
     return labelled(spark, root, table, [], pool, k)
 
 
@@ -155,7 +161,7 @@ def label_hotspots_query(spark: SparkSession, root: str, pool: int = 50, k: int
 def hotspots_by_unit(spark: SparkSession, root: str, size: float = UNIT_SIZE, pool: int = 50, k: int = 10,
                      min_pct_rank: float = 0.5) -> DataFrame:
     """Hotspots of every command unit on a fine grid, named after stations."""
-    table = hotspot_table(spark, root, size, [], city_points(spark, root))
+    table = city_hotspots(spark, root, size)
     centres = table.where(F.coalesce("hotspot", F.lit(False))).select("cell_id", "x", "y")
     inside = points_in_areas(centres, projected_boroughs(spark, root).select("feature_code", "geometry"),
                              x="x", y="y", tile=1000.0)
@@ -172,7 +178,8 @@ def hotspots_by_object(spark: SparkSession, root: str, objects: tuple[str, ...]
     """The city hotspot analysis repeated for each main search object on the same grid."""
     pts = city_points(spark, root).where(F.col("object").isin(list(objects)))
     groups = spark.createDataFrame([(o,) for o in objects], "object string")
-    table = hotspot_table(spark, root, size, ["object"], pts, groups)
+    # One row per cell and object; labelling reads it several times.
+    table = cut_lineage(hotspot_table(spark, root, size, ["object"], pts, groups))
     out = labelled(spark, root, table, ["object"], pool, k)
     return out.select("object", "rank", "cell_id", "density", "gistar", "osm_id", "name", "label")
 
@@ -183,7 +190,7 @@ def hotspot_map_layer(spark: SparkSession, root: str, size: float = CITY_SIZE) -
     The outline runs anticlockwise from the northern corner and closes. The
     analysis runs once; labels and values come from the same table.
     """
-    table = hotspot_table(spark, root, size, [], city_points(spark, root))
+    table = city_hotspots(spark, root, size)
     labels = labelled(spark, root, table, [], pool=50, k=12).select("cell_id", "label")
     reach = size / H.SQRT3
     corners = [degrees(F.col("x") + reach * math.cos(math.radians(a)), F.col("y") + reach * math.sin(math.radians(a)))

@@ -361,9 +361,9 @@ def prepare(spark: SparkSession, root: str) -> Preparation:
     """
     configure(spark)
     state = source_state(spark, root, "stop_records", "area_boundaries", "area_units")
-    good, bad = split_quarantine(merged_stops(spark, root))
 
     def enriched() -> DataFrame:
+        good, _ = split_quarantine(merged_stops(spark, root))
         areas = area_table(spark, root)
         index = city_index(spark, root)
         lookup = materialized(spark, state, "location_areas",
@@ -372,7 +372,7 @@ def prepare(spark: SparkSession, root: str) -> Preparation:
 
     return Preparation(
         materialized(spark, state, "analysis_stops", enriched, partition_by=("year_month",), sort_within="date"),
-        materialized(spark, state, "quarantined_stops", lambda: bad),
+        materialized(spark, state, "quarantined_stops", lambda: split_quarantine(merged_stops(spark, root))[1]),
         materialized(spark, state, "validation_report", lambda: validation_report(merged_stops(spark, root))))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,8 +64,15 @@ def window_from_latest(latest_month: dt.date, months: int = 12) -> Window:
     return Window(start, end, prev_start, prev_end, months)
 
 
+# By stops table and month column. Most analyses ask the same prepared table.
+_LATEST: WeakKeyDictionary[DataFrame, dict[str, dt.date | None]] = WeakKeyDictionary()
+
+
 def latest_month(stops: DataFrame, month_col: str = "year_month") -> dt.date | None:
-    return one_row(stops.agg(F.max(month_col).alias("m")))["m"]
+    known = _LATEST.setdefault(stops, {})
+    if month_col not in known:
+        known[month_col] = one_row(stops.agg(F.max(month_col).alias("m")))["m"]
+    return known[month_col]
 
 
 def report_window_of(stops: DataFrame, months: int = 12) -> Window:
