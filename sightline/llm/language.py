@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.learning import Adam, is_held_out
@@ -19,7 +19,22 @@ from sightline.llm.words import text_slices
 
 UNKNOWN = "und"
 WINDOW, UNITS = 64, 8
-SAMPLE_ROWS, STEPS, BATCH = 6_000, 400, 256
+# Up to 1,000 rows per language, Spark picks them in every task before it shuffles.
+LANGUAGE_ROWS, PASSAGE_CHARS = 1_000, 2 * WINDOW
+STEPS, BATCH = 400, 256
+# A whole number of windows.
+PIECE_BYTES = 1 << 18
+
+
+def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield runs of texts like ``text_slices``, but a text over ``PIECE_BYTES`` in parts of whole windows."""
+    for first, data, bounds in text_slices(texts, PIECE_BYTES):
+        if len(data) <= PIECE_BYTES:
+            yield first, data, bounds
+        else:
+            for start in range(0, len(data), PIECE_BYTES):
+                part = data[start:start + PIECE_BYTES]
+                yield first, part, np.array([0, len(part)])
 
 
 def windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,38 +124,41 @@ class LanguageModel:
     def shares(self, texts: pa.Array) -> np.ndarray:
         """Mean probability of each language over all bytes of each text; zeros for an empty text."""
         sums = np.zeros((len(texts), len(self.languages)))
-        for first, data, bounds in text_slices(texts, 1 << 18):
+        for first, data, bounds in pieces(texts):
             rows_of_bytes, rows = windows(data, bounds)
             text = np.ascontiguousarray(rows_of_bytes.T)
             by_position = self._position_shares(self._read(text, "f"), self._read(text, "b"))
             by_position *= (text > 0)[:, :, None]
             by_window = by_position.sum(axis=0)
             for k in range(len(self.languages)):
-                sums[first:first + len(bounds) - 1, k] = np.bincount(rows, by_window[:, k], len(bounds) - 1)
+                sums[first:first + len(bounds) - 1, k] += np.bincount(rows, by_window[:, k], len(bounds) - 1)
         return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
 
 
 def train_language(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                   sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
-    """Learn from a passage out of each of ``sample_rows`` documents that have a language and are not held out.
+                   language_rows: int = LANGUAGE_ROWS, passage_chars: int = PASSAGE_CHARS) -> LanguageModel | None:
+    """Learn from up to ``language_rows`` documents of each language that are not held out.
 
-    Passages start anywhere in a text. Returns None if no row can teach.
+    Rare languages are learned too, whatever their part of the corpus. Of each
+    document it reads one passage of ``passage_chars`` characters, which starts
+    anywhere in the text. Returns None if no row can teach.
     """
-    span = 2 * WINDOW
     size = F.char_length(text)
-    start = F.pmod(F.xxhash64(key, F.lit(1)), F.greatest(size - span, F.lit(1))).cast("int") + 1
+    start = F.pmod(F.xxhash64(key, F.lit(1)), F.greatest(size - passage_chars, F.lit(1))).cast("int") + 1
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage"))
     rows = (docs.where(F.col(lang).isNotNull() & (size > 0) & ~is_held_out(F.col(key)))
-            .select(F.xxhash64(key).alias("turn"), F.col(lang).alias("lang"),
-                    F.substring(F.col(text), start, F.lit(span)).alias("passage"))
-            .orderBy("turn", "passage").limit(sample_rows)).toPandas()
+            .select(F.xxhash64(key).alias("draw"), F.col(lang).alias("lang"),
+                    F.substring(F.col(text), start, F.lit(passage_chars)).alias("passage"))
+            .withColumn("turn", turn).where(F.col("turn") <= language_rows)
+            .toPandas().sort_values(["draw", "passage", "lang"]))
     if rows.empty:
         return None
     languages = sorted(rows["lang"].unique())
     passages = rows["passage"].str.encode("utf-8")
     data = np.frombuffer(b"".join(passages), np.uint8)
-    pieces, of = windows(data, np.concatenate([[0], np.cumsum(passages.map(len))]))
+    samples, of = windows(data, np.concatenate([[0], np.cumsum(passages.map(len))]))
     model = LanguageModel(languages)
-    model.train(pieces, np.searchsorted(languages, rows["lang"])[of])
+    model.train(samples, np.searchsorted(languages, rows["lang"])[of])
     return model
 
 

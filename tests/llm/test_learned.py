@@ -62,6 +62,26 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert language.train_language(docs.limit(0)) is None
 
 
+def test_a_rare_language_is_learned(spark):
+    # Made-up sentences: 30 of 20,000 rows are in the second language.
+    words = {"en": "the water house and people with green tree over".split(), "el": "το νερό σπίτι και άνθρωποι με πράσινο δέντρο".split()}
+    rows = [(k, " ".join(words[lang][(k * i + i) % 8] for i in range(1, 20)), lang)
+            for k in range(20_000) for lang in ["en" if k % 650 else "el"]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language.predict_language(docs.where("lang = 'el'"), language.train_language(docs)).collect()
+    assert len(got) > 30 and {r["lang_pred"] for r in got} == {"el"}
+
+
+def test_a_long_text_is_read_in_parts():
+    import pyarrow as pa
+
+    model = language.LanguageModel(["a", "b", "c"])
+    block = "".join(chr(97 + k * k % 23) for k in range(10 * language.WINDOW))
+    times = 3 * language.PIECE_BYTES // len(block) + 1
+    shares = model.shares(pa.array(["x", block * times, "", block]))
+    assert abs(shares[1] - shares[3]).max() < 1e-6 and not shares[2].any()
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(os.path.join(data_dir, "sf0.01", f"{t}.parquet")) for t in ("documents", "labels"))
     odd = spark.createDataFrame([(-1, None), (-2, "")], "doc_id long, text string")
