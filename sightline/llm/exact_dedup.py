@@ -1,9 +1,10 @@
 """Exact duplicates by an extendible-hash index of the corpus's distinct texts.
 
-Equal texts are found by comparing their bytes. The distinct ones go into an
-index on shared files: a directory maps the leading bits of a text's hash to a
-bucket, and it doubles until no bucket is overfull. Each task owns a range of
-buckets, and texts that share a hash are chained within theirs.
+A directory maps the leading bits of a text's hash to a bucket, and it doubles
+until no bucket is overfull. Every row goes to its bucket, and only there are
+texts of one hash compared byte by byte. The distinct ones are stored on shared
+files: each task owns a range of buckets, and texts that share a hash are
+chained within theirs. Rows then find their group in their bucket's chain.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.session import store
+from sightline.session import send_if_small, store
 
 BUCKET_TEXTS = 1 << 16
 
@@ -23,14 +24,17 @@ def _slot(depth: int) -> Column:
     return F.shiftrightunsigned(F.shiftrightunsigned("hash", 1), 63 - depth) if depth else F.lit(0).cast("long")
 
 
-def build_directory(entries: DataFrame, capacity: int = BUCKET_TEXTS) -> tuple[DataFrame, int]:
+def in_buckets(rows: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
+    """``rows`` with the ``bucket`` of their column ``hash``."""
+    return rows.join(directory, _slot(depth) == F.col("slot")).drop("slot")
+
+
+def build_directory(hashes: DataFrame, capacity: int = BUCKET_TEXTS) -> tuple[DataFrame, int]:
     """The bucket of every directory slot, and the directory's depth in bits.
 
-    ``entries`` has one row per distinct text with its ``hash``. A bucket covers
-    the fewest leading bits that keep it within ``capacity``; only texts of one
-    same hash can exceed it, as no directory splits them.
+    ``hashes`` has each ``hash`` of a text once. A bucket covers the fewest
+    leading bits that keep it within ``capacity`` hashes.
     """
-    hashes = entries.select("hash").distinct()
     depth = max(0, math.ceil(math.log2(max(1, hashes.count()) / capacity)))
     while True:
         counts = hashes.groupBy(_slot(depth).alias("slot")).count()
@@ -46,18 +50,26 @@ def build_directory(entries: DataFrame, capacity: int = BUCKET_TEXTS) -> tuple[D
     return slots.select("slot", F.expr(f"shiftleft(b.prefix, {depth} - b.bits)").alias("bucket")), depth
 
 
-def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = BUCKET_TEXTS) -> DataFrame:
-    """The stored index: bucket, hash, link (place in the hash's chain), digest, keep_id, group_size."""
+def open_index(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = BUCKET_TEXTS
+               ) -> tuple[DataFrame, DataFrame, int]:
+    """Build the index of ``docs``; returns its stored entries, its directory and the directory's depth."""
     value = F.coalesce(F.col(text), F.lit(""))
-    entries = store(docs.select(F.col(key).alias("key"), value.alias("value"))
-                    .groupBy(F.xxhash64("value").alias("hash"), "value")
+    directory, depth = build_directory(store(docs.select(F.xxhash64(value).alias("hash")).distinct(), "text-hashes"), capacity)
+    directory = send_if_small(store(directory, "text-directory"))
+    rows = docs.select(F.col(key).alias("key"), value.alias("value"), F.xxhash64(value).alias("hash"))
+    # Copies are counted before they move, so that a hot text is one row of each task.
+    entries = store(in_buckets(rows, directory, depth).groupBy("bucket", "hash", "value")
                     .agg(F.max("key").alias("keep_id"), F.count("*").alias("group_size"))
-                    .select("hash", F.sha2("value", 256).alias("digest"), "keep_id", "group_size"), "distinct-texts")
-    directory, depth = build_directory(entries, capacity)
+                    .select("bucket", "hash", F.sha2("value", 256).alias("digest"), "keep_id", "group_size"), "distinct-texts")
     chain = Window.partitionBy("bucket", "hash").orderBy("digest")
-    return store(entries.join(directory, _slot(depth) == F.col("slot")).drop("slot")
-                 .repartitionByRange("bucket", "hash").withColumn("link", F.row_number().over(chain))
-                 .select("bucket", "hash", "link", "digest", "keep_id", "group_size"), "text-index")
+    index = store(entries.repartitionByRange("bucket", "hash").withColumn("link", F.row_number().over(chain))
+                  .select("bucket", "hash", "link", "digest", "keep_id", "group_size"), "text-index")
+    return index, directory, depth
+
+
+def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = BUCKET_TEXTS) -> DataFrame:
+    """The stored index: bucket, hash, link (place in the hash's chain), digest, keep_id, group_size."""
+    return open_index(docs, key, text, capacity)[0]
 
 
 def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -69,10 +81,10 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     group_size and are all marked kept. A null key stays only where its group
     has no other. Other columns of ``docs`` are not read.
     """
-    index = build_index(docs, key, text, capacity).select("hash", "digest", "keep_id", "group_size")
+    index, directory, depth = open_index(docs, key, text, capacity)
     value = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(value).alias("hash"), F.sha2(value, 256).alias("digest"))
-    return rows.join(index, ["hash", "digest"]).select(
+    return in_buckets(rows, directory, depth).join(index, ["bucket", "hash", "digest"]).select(
         F.col("key").alias(key), "keep_id", "group_size", F.col("key").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"))
 

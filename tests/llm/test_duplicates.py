@@ -39,6 +39,19 @@ def test_one_row_of_each_text_stays_whatever_its_key(spark):
         ("", 3), ("a", 1), ("b", 1), ("c", 2), ("d", None), ("e", None)]
 
 
+def test_copies_are_found_in_their_bucket(spark, monkeypatch):
+    rows = table(spark, [(k, str(k % 3)) for k in range(30)])
+    assert {r["group_size"] for r in exact_dedup.exact_duplicates(rows, capacity=1).collect()} == {10}
+    one_bucket = exact_dedup.in_buckets
+
+    def without_a_bucket(*args):
+        placed = one_bucket(*args)
+        return placed.where(placed.bucket != placed.agg({"bucket": "max"}).first()[0])
+
+    monkeypatch.setattr(exact_dedup, "in_buckets", without_a_bucket)
+    assert exact_dedup.exact_duplicates(rows, capacity=1).count() < 30
+
+
 def test_directory_doubles_until_buckets_fit(spark):
     index = exact_dedup.build_index(table(spark, [(k, str(k)) for k in range(500)]), capacity=40)
     sizes = [r["count"] for r in index.groupBy("bucket").count().collect()]
