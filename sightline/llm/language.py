@@ -145,10 +145,14 @@ def train_language(docs: DataFrame, key: str = "doc_id", text: str = "text", lan
     """
     size = F.char_length(text)
     start = F.pmod(F.xxhash64(key, F.lit(1)), F.greatest(size - passage_chars, F.lit(1))).cast("int") + 1
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage"))
+    order = ["draw", "passage"]
+    # First among a 256th of a language's rows, so that no task gets the picks of all tasks.
+    heat = F.row_number().over(Window.partitionBy("lang", F.pmod("draw", F.lit(256))).orderBy(*order))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
     rows = (docs.where(F.col(lang).isNotNull() & (size > 0) & ~is_held_out(F.col(key)))
             .select(F.xxhash64(key).alias("draw"), F.col(lang).alias("lang"),
                     F.substring(F.col(text), start, F.lit(passage_chars)).alias("passage"))
+            .withColumn("heat", heat).where(F.col("heat") <= language_rows)
             .withColumn("turn", turn).where(F.col("turn") <= language_rows)
             .toPandas().sort_values(["draw", "passage", "lang"]))
     if rows.empty:
