@@ -90,6 +90,11 @@ def cell_counts(points: DataFrame, cells: DataFrame, size: float, keys: list[str
     keys = keys or []
     assigned = assign_cells(points, size, x, y)
     counts = assigned.groupBy(*keys, "q", "r").agg(F.count("*").cast("long").alias("searches"))
+    return fill_cells(counts, cells, keys, groups)
+
+
+def fill_cells(counts: DataFrame, cells: DataFrame, keys: list[str], groups: DataFrame | None = None) -> DataFrame:
+    """``searches`` of every covered cell (per group) from those of the axial cells that have any."""
     grid = cells.select("cell_id", "q", "r")
     if keys:
         grid = _expand(grid, groups, keys)

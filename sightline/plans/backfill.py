@@ -18,7 +18,23 @@ from sightline.session import store
 MONTHS = 12
 
 
-def _to_windows(monthly: DataFrame, windows: int) -> DataFrame:
+def editions(months: DataFrame) -> DataFrame:
+    """Every quarterly edition whose twelve months lie within ``year_month`` of ``months``.
+
+    ``last`` is the month that ends the edition, ``first`` the first month of the data.
+    """
+    bounds = months.agg(F.min("year_month").alias("first"), F.max("year_month").alias("latest"))
+    return (bounds.where("first IS NOT NULL")
+            .select("first", F.explode(F.expr("sequence(first, latest, interval 1 month)")).alias("last"))
+            .where((F.month("last") % 3 == 0) & (F.add_months("last", 1 - MONTHS) >= F.col("first"))))
+
+
+def edition_code(last: str) -> Column:
+    """Year and quarter of the edition that ends with month ``last``, such as 2021_q3."""
+    return F.concat(F.year(last).cast("string"), F.lit("_q"), F.quarter(last).cast("string"))
+
+
+def to_windows(monthly: DataFrame, windows: int) -> DataFrame:
     """Each month's rows once for every quarter end at most ``windows`` windows of twelve months later.
 
     ``last`` is the window's last month; ``age`` is 0 in the window itself and 1 in the one before it.
@@ -47,24 +63,20 @@ def edition_figures(stops: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     monthly = store(stops.groupBy("year_month", "neighbourhood_code").agg(
         *(F.count_if(c).alias(name) for name, c in counted.items())), "monthly-counts")
     months = monthly.groupBy("year_month").agg(*(F.sum(c).alias(c) for c in counted))
-    bounds = months.agg(F.min("year_month").alias("first"), F.max("year_month").alias("latest"))
-    editions = (bounds.where("first IS NOT NULL")
-                .select("first", F.explode(F.expr("sequence(first, latest, interval 1 month)")).alias("last"))
-                .where((F.month("last") % 3 == 0) & (F.add_months("last", 1 - MONTHS) >= F.col("first"))))
     now = F.col("age") == 0
-    totals = _to_windows(months, 2).groupBy("last").agg(
+    totals = to_windows(months, 2).groupBy("last").agg(
         *(F.sum(F.when(now, F.col(c))).alias(c) for c in counted), F.sum(F.when(~now, F.col("searches"))).alias("previous"))
     hoods = neighbourhoods.select("neighbourhood_code")
-    local = _to_windows(monthly.select("year_month", "neighbourhood_code", "searches").join(hoods, "neighbourhood_code"), 1)
+    local = to_windows(monthly.select("year_month", "neighbourhood_code", "searches").join(hoods, "neighbourhood_code"), 1)
     position = concentration_position(local.groupBy("last", "neighbourhood_code").agg(F.sum("searches").alias("n")),
                                       ["last"], "n", 0.5)
-    out = (editions.join(totals, "last", "left").join(position, "last", "left")
+    out = (editions(months).join(totals, "last", "left").join(position, "last", "left")
            .crossJoin(hoods.agg(F.count("*").alias("n_areas"))))  # one row
     searches = F.coalesce("searches", F.lit(0)).cast("long")
     reaches_back = F.add_months("last", 1 - 2 * MONTHS) >= F.col("first")
     previous = F.coalesce("previous", F.lit(0))
     return out.select(
-        F.concat(F.year("last").cast("string"), F.lit("_q"), F.quarter("last").cast("string")).alias("edition"),
+        edition_code("last").alias("edition"),
         F.add_months("last", 1 - MONTHS).alias("window_start"), F.last_day("last").alias("window_end"),
         searches.alias("searches"), F.when(reaches_back, _ratio(searches - previous, previous)).alias("change"),
         _ratio(F.col("drugs"), searches).alias("drugs_share"), _ratio(F.col("weapons"), searches).alias("weapons_share"),

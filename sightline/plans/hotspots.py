@@ -13,10 +13,11 @@ from sightline.functions.projection import degrees, with_grid
 from sightline.operators import hexgrid as H
 from sightline.operators.nearest import nearest_site
 from sightline.operators.spatial import points_in_areas
+from sightline.plans import backfill
 from sightline.plans.areas import projected_stations, window_stops
 from sightline.plans.dimensions import borough_units
-from sightline.plans.prepare import city_boroughs
-from sightline.session import cut_lineage, materialized, source_state
+from sightline.plans.prepare import analysis_stops, city_boroughs
+from sightline.session import cut_lineage, materialized, source_state, store
 from sightline.sources.tables import area_table
 
 CITY_SIZE = 750.0
@@ -199,3 +200,39 @@ def hotspot_map_layer(spark: SparkSession, root: str, size: float = CITY_SIZE) -
                           F.array(*corners, corners[0]).alias("outline"))
     return placed.join(labels, "cell_id", "left").select(
         "cell_id", "centre.longitude", "centre.latitude", "outline", "searches", "density", "gistar", "hotspot", "label")
+
+
+def edition_hotspots(stops: DataFrame, cells: DataFrame, size: float = CITY_SIZE) -> DataFrame:
+    """The cells that were hotspots in each quarterly edition, by the edition's own twelve months: last, latest, cell_id.
+
+    ``latest`` ends the latest edition of all. Stops are read once and counted
+    by month and map point; each month's counts then go to the editions that
+    hold it.
+    """
+    place = ["latitude", "longitude"]
+    spots = store(stops.groupBy("year_month", *place, F.col("borough").isNotNull().alias("inside")).agg(
+        F.count("*").alias("n")), "monthly-spots")
+    editions = backfill.editions(spots).select("last")
+    inside = spots.where("inside")
+    located = H.assign_cells(with_grid(inside.select(*place).distinct(), "longitude", "latitude", "x", "y"), size)
+    monthly = inside.join(located.select(*place, "q", "r"), place).groupBy("year_month", "q", "r").agg(F.sum("n").alias("n"))
+    counts = backfill.to_windows(monthly, 1).groupBy("last", "q", "r").agg(F.sum("n").alias("searches"))
+    # One row per edition and cell, read several times.
+    filled = store(H.fill_cells(counts, cells, ["last"], editions), "edition-cells")
+    hot = H.getis_ord(filled, H.neighbours(cells), ["last"]).where("hotspot").select("last", "cell_id")
+    return hot.crossJoin(editions.agg(F.max("last").alias("latest")))  # one row
+
+
+def hotspot_history(spark: SparkSession, root: str, size: float = CITY_SIZE) -> DataFrame:
+    """Every cell that was a hotspot in some past edition, as new, lasting, returned or ended, with its nearest station."""
+    cells = city_cells(spark, root, size)
+    age = F.months_between("latest", "last")
+    history = store(edition_hotspots(analysis_stops(spark, root), cells, size).groupBy("cell_id").agg(
+        F.min("last").alias("first"), F.max("last").alias("last"), F.count("*").alias("editions"),
+        F.max(age == 0).alias("now"), F.max(age == 3).alias("before")), "hotspot-history")
+    status = (F.when(~F.col("now"), "ended").when(F.col("before"), "lasting")
+              .when(F.col("editions") > 1, "returned").otherwise("new"))
+    names = name_cells(spark, root, history.join(cells, "cell_id")).select("cell_id", F.col("name").alias("place"))
+    return history.join(names, "cell_id", "left").select(
+        "cell_id", "place", backfill.edition_code("first").alias("first_edition"),
+        backfill.edition_code("last").alias("last_edition"), "editions", status.alias("status"))

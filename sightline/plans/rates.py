@@ -10,7 +10,7 @@ from pyspark.sql import Window as W
 
 from sightline import config as C
 from sightline.operators.models import ols_from_moments, with_t_inference
-from sightline.plans.dimensions import borough_population, borough_units, population_base
+from sightline.plans.dimensions import borough_population, borough_units, build_borough_population, population_base
 from sightline.plans.outcomes import first_word
 from sightline.plans.window import window_for
 from sightline.sources.tables import read_table
@@ -286,3 +286,33 @@ def unit_group_disparity(spark: SparkSession, root: str, per: int = 1000) -> Dat
     return rows.select("unit", *group, F.col("searches").cast("long").alias("searches"), "people", "rate", "unit_rate", "city_rate",
                        (F.col("rate") > F.col("unit_rate")).alias("above"),
                        F.when(F.col("city_rate") != 0, F.col("rate") / F.col("city_rate")).alias("vs_city"))
+
+
+def place_adjusted_disparity(spark: SparkSession, root: str) -> DataFrame:
+    """Each ethnic group's searches against those expected from where its residents live, and from their sex and age.
+
+    ``expected_city`` applies the city's rates by sex and age band to the
+    group's residents, ``expected_local`` those of their own borough. What is
+    left of a difference in ``ratio_local`` is therefore not explained by place.
+    """
+    stratum = ["borough", "sex", "age_range"]
+    broad = first_word(F.element_at(F.split("self_defined_ethnicity", " - "), 1)).alias("ethnic_group")
+    searches = (person_stops(spark, root).where(F.col("borough").isNotNull()).groupBy(*stratum, broad)
+                .agg(F.count("*").alias("searches")))
+    residents = (build_borough_population(spark, root)
+                 .where(rate_filter(F.col("sex"), F.col("age_range"), F.col("self_defined_ethnicity")))
+                 .join(borough_units(spark, root), "borough", "left_semi")
+                 .groupBy(*stratum, broad).agg(F.sum("people").alias("people")))
+    rows = searches.join(residents, [*stratum, "ethnic_group"], "full").fillna(0, ["searches", "people"])
+    here, city = W.partitionBy(*stratum), W.partitionBy("sex", "age_range")
+    rows = rows.withColumn("__people", F.sum("people").over(here)).where(F.col("__people") > 0)
+    rows = rows.withColumns({
+        "__local": F.col("people") * F.sum("searches").over(here) / F.col("__people"),
+        "__city": F.col("people") * F.sum("searches").over(city) / F.sum("people").over(city)})
+    sums = rows.groupBy("ethnic_group").agg(
+        F.sum("searches").alias("searches"), F.sum("people").alias("people"),
+        F.sum("__city").alias("expected_city"), F.sum("__local").alias("expected_local"))
+    groups = spark.range(1).select(F.explode(F.array(*map(F.lit, BROAD_GROUPS))).alias("ethnic_group"))
+    out = groups.join(sums, "ethnic_group", "left").fillna(0)
+    return out.select("*", *(F.when(F.col(f"expected_{c}") != 0, F.col("searches") / F.col(f"expected_{c}")).alias(f"ratio_{c}")
+                             for c in ("city", "local")))
