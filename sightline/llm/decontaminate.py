@@ -5,12 +5,14 @@ placeholders. Windows of five template words are joined by hash with those of
 the benchmark. A document holds an item where enough of the item's windows lie
 close together, and where what fills the placeholders was exchanged consistently.
 Windows of the plain words are joined too, for copies in other letter case.
+Shorter items count where they make up whole sentences or lines.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from sightline.session import store
 
@@ -28,6 +30,15 @@ _SLOTS = ((QUANTITY, rf"{_NUMBER} ?(?:%|(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]
           (NUMBER, _NUMBER),
           (NAME, rf"\p{{Lu}}(?<=[\p{{L}}\p{{N}},;{NAME}-{END}] \p{{Lu}})\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)*+"))
 
+# Scripts without spaces between words: Thai to Burmese, Khmer, kana, Chinese characters.
+_UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}]"
+_SENTENCE_END = r"[.!?\u2026\u061f\u0964\u3002\uff01\uff1f\n\r]+"
+
+
+def spaced(text: Column) -> Column:
+    """``text`` with every character of a script without spaces as a word of its own."""
+    return F.when(text.rlike(_UNSPACED), F.regexp_replace(text, rf"{_UNSPACED}\p{{M}}*", " $0 ")).otherwise(text)
+
 
 def template_words(text: Column) -> Column:
     """Lower-case words of ``text`` with a placeholder for each name, number and quantity.
@@ -65,6 +76,17 @@ def windows(words: Column, exact: Column) -> Column:
     return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda k: F.xxhash64(exact, F.slice(words, k, WINDOW))))
 
 
+def short_runs(text: Column) -> Column:
+    """Hashes of the words of every sentence or line, and of neighbouring ones, that have under ``WINDOW`` words together."""
+    parts = F.filter(F.transform(F.split(text, _SENTENCE_END), plain_words), lambda words: F.size(words) > 0)
+
+    def runs(length: int) -> Column:
+        return F.transform(parts, lambda words, k: F.flatten(F.slice(parts, k + 1, length)))
+
+    short = F.filter(F.concat(*map(runs, range(1, WINDOW))), lambda words: F.size(words) < WINDOW)
+    return F.array_distinct(F.transform(short, lambda words: F.xxhash64(words)))
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                             item: str = "item_id", share: float = SHARE) -> DataFrame:
     """Documents that hold at least ``share`` of a benchmark item's windows close together.
@@ -74,11 +96,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "d
 
     Returns one row per document and item: key, item, share (of the item's
     windows that were found) and slots (placeholders compared). Items of equal
-    templates and fillings are reported under the smallest item. Null texts and
-    items under ``WINDOW`` words match nothing. Rows repeating a key count as
-    one document. Other columns of both tables are not read.
+    templates and fillings are reported under the smallest item. Items under
+    ``WINDOW`` words are found where whole sentences or lines consist of them.
+    Null texts and items without words match nothing. Rows repeating a key count
+    as one document. Other columns of both tables are not read.
     """
-    items = store(benchmark.where(F.col(text).isNotNull()).groupBy(F.col(text).alias("value"))
+    docs = docs.select(F.col(key).alias("key"), spaced(F.col(text)).alias("value"))
+    items = store(benchmark.where(F.col(text).isNotNull()).groupBy(spaced(F.col(text)).alias("value"))
                   .agg(F.min(item).alias("item")).select("item", slot_words(F.col("value")).alias("filled"),
                                                          template_words(F.col("value")).alias("words"),
                                                          plain_words(F.col("value")).alias("plain"))
@@ -89,12 +113,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "d
                           F.posexplode(windows(F.col("words"), F.col("exact"))))
                   .select("item", "exact", (F.col("n_words") - WINDOW + 1).alias("n_windows"), F.col("pos").alias("at"),
                           F.col("col").alias("window")), "benchmark-windows")
-    # Five numbers a row, so the count gives the size; a larger benchmark is joined by shuffling instead.
-    small = known.count() * 64 <= BROADCAST_BYTES
-    hits = (docs.select(F.col(key).alias("key"), _both(template_words(F.col(text)), plain_words(F.col(text))))
-            .select("key", F.posexplode(windows(F.col("words"), F.col("exact"))))
-            .join(F.broadcast(known) if small else known, F.col("col") == F.col("window"))
-            .select("key", "item", "exact", "n_windows", "at", (F.col("pos") - F.col("at")).alias("shift")))
+    hits = _hits(docs, known, share)
     found = store(_passages(hits).where(F.size("hits") >= share * F.col("n_windows"))
                   .select("key", "item", "exact", "hits", (F.size("hits") / F.col("n_windows")).alias("share")), "passages")
     slotted = items.where(F.exists("words", lambda w: w.between(NAME, QUANTITY))).select("item", "filled")
@@ -103,11 +122,38 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "d
     plain = exact.unionByName(found.join(slotted, "item", "left_anti").withColumn("slots", F.lit(0)))
     to_check = found.join(slotted, "item")
     if not to_check.isEmpty():
-        plain = plain.unionByName(_consistent(docs.select(F.col(key).alias("key"), F.col(text).alias("value")), to_check))
+        plain = plain.unionByName(_consistent(docs, to_check))
+    plain = plain.select("key", "item", "share", "slots")
+    short = items.where(F.size("plain").between(1, WINDOW - 1)).select("item", F.xxhash64("plain").alias("run"))
+    if not short.isEmpty():
+        runs = docs.select("key", F.explode(short_runs(F.col("value"))).alias("run"))
+        plain = plain.unionByName(runs.join(short, "run").select("key", "item", F.lit(1.0).alias("share"), F.lit(0).alias("slots")))
     return (plain.groupBy("key", "item").agg(F.max("share").alias("share"), F.max("slots").alias("slots"))
             .select(F.col("key").alias(key), F.col("item").alias(item), "share", "slots"))
 
 
+def _hits(docs: DataFrame, known: DataFrame, share: float) -> DataFrame:
+    """Where windows of items are in documents: key, item, exact, n_windows, at, shift.
+
+    Items may have phrases in common, and many documents may hold these. As an
+    item needs ``share`` of its windows, one of its rarest ones must be among
+    them; a document meets only the items of which it has such a window.
+    """
+    # Few numbers a row, so the count gives the size; a larger benchmark is joined by shuffling instead.
+    small = known.count() * 64 <= BROADCAST_BYTES
+    sent = F.broadcast if small else lambda table: table
+    found = store(docs.select("key", _both(template_words(F.col("value")), plain_words(F.col("value"))))
+                  .select("key", F.posexplode(windows(F.col("words"), F.col("exact"))).alias("pos", "window"))
+                  .join(sent(known.select("window").distinct()), "window", "left_semi"), "found-windows")
+    order = W.partitionBy("item", "exact").orderBy("items", "at")
+    rare = (known.join(known.groupBy("window").agg(F.count("*").alias("items")), "window")
+            .withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= F.col("n_windows") - F.ceil(share * F.col("n_windows")) + 1))
+    met = found.join(sent(rare.select("window", "item", "exact")), "window").select("key", "item", "exact").distinct()
+    return (met.join(sent(known), ["item", "exact"]).join(found, ["key", "window"])
+            .select("key", "item", "exact", "n_windows", "at", (F.col("pos") - F.col("at")).alias("shift")))
+
+
 def _passages(hits: DataFrame) -> DataFrame:
     """The windows of an item that lie close together in a document: key, item, exact, n_windows, hits (at, shift).
 

@@ -142,6 +142,26 @@ def test_benchmark_passages_with_words_added_or_missing(spark):
     assert sorted(r["doc_id"] for r in got) == [0, 1, 2, 3, 5, 6] and all(0.5 < r["share"] <= 1 for r in got)
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # Made-up questions; the documents hold them as sentences, as parts of sentences or not at all.
+    items = [(1, "What is photosynthesis?"), (2, "什么是光合作用？"), (3, "Who? Me!"), (4, "?!")]
+    rows = [(1, f"{PAD}. What is photosynthesis? {PAD}"), (2, f"{PAD}\nwhat is photosynthesis"), (3, f"{PAD} tell me what is photosynthesis good for"),
+            (4, "请问，什么是光合作用？谢谢"), (5, "什么是重力？"), (6, "Who. Me. You."), (7, "Who are you? Me."), (8, None), (1, PAD)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = decontaminate.find_benchmark_passages(table(spark, rows), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(1, 1), (2, 1), (4, 2), (6, 3)]
+
+
+def test_items_with_a_phrase_in_common_are_told_apart(spark):
+    rng = random.Random(8)
+    phrase = "which of the following is true of "
+    ends = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(8)) for _ in range(40)]
+    benchmark = spark.createDataFrame([(k, phrase + end) for k, end in enumerate(ends)], "item_id long, text string")
+    rows = [(k, f"{PAD} {phrase}{end}. {PAD}") for k, end in enumerate(ends[:20])] + [(k, PAD + phrase + "it") for k in range(20, 60)]
+    got = decontaminate.find_benchmark_passages(table(spark, rows * 2), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["share"]) for r in got) == [(k, k, 1.0) for k in range(20)]
+
+
 def test_shards(spark):
     rng = random.Random(4)
     rows = [(k, "é" * rng.randint(0, 50) + str(rng.random()) * rng.randint(1, 9)) for k in range(3000)]
