@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline import config as C
-from sightline.plans.prepare import (ANALYSIS_SCHEMA, CLEAN_SCHEMA, city_index, distinct_points, enrich, location_areas,
-                                     split_quarantine, with_edition)
-from sightline.session import configure, file_system, scratch_path, store
+from sightline.plans.prepare import (ANALYSIS_SCHEMA, CLEAN_SCHEMA, city_index, enrich, place_points, split_quarantine, stop_files,
+                                     with_edition)
+from sightline.session import configure, file_system, scratch_path, store, write_partitioned
 from sightline.sources.tables import area_table, read_stop_records, read_table
 
 FORCE_MONTH = ["force", "file_month"]
@@ -60,16 +60,16 @@ def apply_editions(spark: SparkSession, folder: str, raw: DataFrame, root: str)
     ``root`` has the area tables. Returns one row per force-month held: edition,
     action ('added', 'replaced' or 'kept') and counts of its rows.
     """
-    rows, held = with_edition(raw), manifest(spark, folder)
+    files, held = stop_files(raw), manifest(spark, folder)
     before = held.select(*FORCE_MONTH, F.col("edition").alias("held_edition"))
-    # One row per force and month; stored, so that Spark knows it is small enough to send to the rows.
-    brought = rows.where(F.col("file_month").isNotNull()).groupBy(*FORCE_MONTH).agg(F.max("edition").alias("edition"))
+    brought = files.where(F.col("file_month").isNotNull()).groupBy(*FORCE_MONTH).agg(F.max("edition").alias("edition"))
     taken = store(brought.join(before, FORCE_MONTH, "left")
                   .where(F.col("held_edition").isNull() | (F.col("edition") > F.col("held_edition"))), "force-months")
     if not taken.isEmpty():
         version = 1 + (held.agg(F.max("version")).first()[0] or 0)
         load = f"{version:06d}-{uuid.uuid4().hex[:8]}"
-        counted = _write_load(spark, folder, load, rows.join(taken, [*FORCE_MONTH, "edition"], "left_semi"), root)
+        kept = store(files.join(taken, [*FORCE_MONTH, "edition"], "left_semi"), "taken-files")
+        counted = _write_load(spark, folder, load, with_edition(raw, kept), root)
         new = (taken.join(counted, FORCE_MONTH, "left").select(*FORCE_MONTH, "edition", F.lit(load).alias("load"), *_COUNTS)
                .unionByName(held.join(taken, FORCE_MONTH, "left_anti").drop("version"))
                .withColumn("version", F.lit(version).cast("long")))
@@ -84,15 +84,15 @@ def _write_load(spark: SparkSession, folder: str, load: str, rows: DataFrame, ro
     """Write the tables of one load and count their rows by force-month."""
     def write(df: DataFrame, table: str) -> DataFrame:
         path = f"{folder}/{table}/load={load}"
-        df.hint("rebalance", F.col("file_month")).write.partitionBy("file_month").parquet(path)
+        write_partitioned(df, path, "file_month")
         return spark.read.schema(T.StructType([_LOAD[1], *_TABLES[table].fields])).parquet(path)
 
     merged = write(rows.select("file_month", *C.STOP_COLUMNS), "merged")
     good, bad = split_quarantine(merged)
-    lookup = store(location_areas(distinct_points(good), area_table(spark, root), city_index(spark, root)), "location-areas")
+    points = place_points(good, area_table(spark, root), city_index(spark, root))
     tables = {
         "rows": merged, "quarantined": write(bad, "quarantined"),
-        "stops": write(enrich(good, None, read_table(spark, root, "area_units"), lookup, carry=("file_month",)), "stops")}
+        "stops": write(enrich(good, read_table(spark, root, "area_units"), points, carry=("file_month",)), "stops")}
     each = [t.select(*FORCE_MONTH, *(F.lit(int(c == name)).alias(c) for c in _COUNTS)) for name, t in tables.items()]
     return each[0].unionByName(each[1]).unionByName(each[2]).groupBy(*FORCE_MONTH).agg(
         *(F.sum(c).cast("long").alias(c) for c in _COUNTS))

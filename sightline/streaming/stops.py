@@ -39,10 +39,10 @@ from sightline.functions.dates import month_start
 from sightline.functions.projection import with_grid
 from sightline.operators.hexgrid import assign_cells
 from sightline.plans.hotspots import CITY_SIZE, city_cells
-from sightline.plans.prepare import (CLEAN_SCHEMA, city_index, distinct_points, enrich, location_areas,
-                                     split_quarantine, with_edition)
+from sightline.plans.prepare import CLEAN_SCHEMA, city_index, enrich, place_points, split_quarantine, with_edition
 from sightline.plans.summary import is_hit
 from sightline.plans.window import latest_month, window_from_latest
+from sightline.session import store, write_partitioned
 from sightline.sources.archive import STOP_FILES, read_stop_archive
 from sightline.sources.tables import RAW_STOP_SCHEMA, area_table, read_table
 
@@ -82,17 +82,14 @@ def _log(out: str, name: str, batch_id: int) -> str:
 def process_batch(spark: SparkSession, root: str, out: str, batch: DataFrame, batch_id: int,
                   places: bool = True) -> None:
     """Clean one micro-batch of raw rows and write its logs, replacing any earlier attempt of it."""
-    rows = with_edition(batch).persist()
-    try:
-        rows.write.mode("overwrite").partitionBy("file_month").parquet(_log(out, "rows", batch_id))
-        rows.select(*FORCE_MONTH).distinct().write.mode("overwrite").parquet(_log(out, "manifest", batch_id))
-        monthly = rows.groupBy(*FORCE_MONTH, month_start(F.col("date")).alias("year_month")).agg(
-            F.count("*").alias("n"))
-        monthly.write.mode("overwrite").parquet(_log(out, "monthly", batch_id))
-        if places:
-            place_counts(spark, root, rows).write.mode("overwrite").parquet(_log(out, "places", batch_id))
-    finally:
-        rows.unpersist()
+    log = _log(out, "rows", batch_id)
+    write_partitioned(with_edition(batch), log, "file_month", mode="overwrite")
+    rows = spark.read.schema(ROWS_SCHEMA).parquet(log)
+    rows.select(*FORCE_MONTH).distinct().write.mode("overwrite").parquet(_log(out, "manifest", batch_id))
+    monthly = rows.groupBy(*FORCE_MONTH, month_start(F.col("date")).alias("year_month")).agg(F.count("*").alias("n"))
+    monthly.write.mode("overwrite").parquet(_log(out, "monthly", batch_id))
+    if places:
+        place_counts(spark, root, rows).write.mode("overwrite").parquet(_log(out, "places", batch_id))
 
 
 def place_counts(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
@@ -103,11 +100,11 @@ def place_counts(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
     the batch's distinct map points. Stops outside the city have no cell.
     """
     good, _ = split_quarantine(rows)
-    lookup = location_areas(distinct_points(good), area_table(spark, root), city_index(spark, root))
-    cells = assign_cells(with_grid(lookup.where(F.col("borough").isNotNull()), east="x", north="y"), CITY_SIZE).select(
+    points = place_points(good, area_table(spark, root), city_index(spark, root))
+    cells = assign_cells(with_grid(points.where(F.col("borough").isNotNull()), east="x", north="y"), CITY_SIZE).select(
         "latitude", "longitude", "q", "r")
-    lookup = lookup.join(cells, ["latitude", "longitude"], "left")
-    stops = enrich(good, None, read_table(spark, root, "area_units"), lookup, carry=("edition", "file_month", "q", "r"))
+    points = store(points.join(cells, ["latitude", "longitude"], "left"), "map-cells")
+    stops = enrich(good, read_table(spark, root, "area_units"), points, carry=("edition", "file_month", "q", "r"))
     return stops.groupBy(*FORCE_MONTH, "year_month", "ward_code", "q", "r").agg(
         F.count("*").alias("searches"), F.count_if(is_hit()).alias("hits"))
 
