@@ -61,11 +61,15 @@ PLACES_SCHEMA = T.StructType(MANIFEST_SCHEMA.fields + [
     T.StructField("searches", T.LongType()), T.StructField("hits", T.LongType())])
 
 
-def read_stop_file_stream(spark: SparkSession, landing: str, files_per_trigger: int = 64) -> DataFrame:
-    """A stream of raw stop files (parquet) landing in ``landing``, with the declared raw schema."""
-    return (spark.readStream.schema(LANDED_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing))
+def read_stop_file_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None,
+                          bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """A stream of raw stop files (parquet) landing in ``landing``, with the declared raw schema.
+
+    Every micro-batch has a cost of its own, however small it is. Files are
+    therefore taken together up to ``bytes_per_trigger``, unless ``files_per_trigger`` sets their number.
+    """
+    most = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", bytes_per_trigger)
+    return spark.readStream.schema(LANDED_SCHEMA).option(*most).parquet(landing)
 
 
 def read_stop_path_stream(spark: SparkSession, archive: str, files_per_trigger: int = 64) -> DataFrame:

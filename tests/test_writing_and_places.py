@@ -3,9 +3,11 @@
 from collections import Counter
 
 from pyspark.sql import functions as F
+from test_editions import NEW_MET, raw_frame, raw_row
 
 from sightline.plans import prepare
 from sightline.session import materialized
+from sightline.streaming import stops as S
 
 
 def test_partitioned_tables_are_written_without_moving_rows(spark):
@@ -24,3 +26,13 @@ def test_busy_and_other_points_get_their_areas(spark, monkeypatch):
     got = {r.stop: r.borough for r in prepare.at_points(stops, points).collect()}
     assert got == {i: {1.0: "North", 3.0: "South"}.get(lat) for i, (lat, _) in enumerate(at)}
     assert prepare.at_points(stops, points).count() == len(at)
+
+
+def test_many_small_files_are_streamed_together(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    raw = raw_frame(spark, [raw_row(NEW_MET, f"2019-01-03T10:{i:02d}:00+00:00") for i in range(60)] * 2)
+    raw.repartition(80).write.parquet(landing)
+    S.start_stop_ingest(spark, "", S.read_stop_file_stream(spark, landing), out, str(tmp_path / "progress"),
+                        places=False).awaitTermination()
+    assert len(list((tmp_path / "out" / "manifest").glob("batch=*"))) == 1
+    assert [r.n for r in S.current_monthly_counts(spark, out).collect()] == [120]
