@@ -118,17 +118,20 @@ def edition_changes(raw: DataFrame) -> DataFrame:
     Tables may repeat rows, so rows are counted, not matched: every distinct row
     is one count per edition, and only counts meet. Removed and added rows that
     differ in their outcome alone can be paired freely, so the largest pairing
-    is the smaller of the two counts.
+    is the smaller of the two counts. Force-months that a single edition holds
+    are left out before any row is counted.
     """
     values = [c for c in C.STOP_COLUMNS if c != "force"]
-    counts = with_edition(raw).groupBy(*FORCE_MONTH, "edition", *values).agg(F.count("*").alias("n"))
-    editions = with_edition(raw).select(*FORCE_MONTH, "edition").distinct()
+    files = stop_files(raw)
+    editions = files.select(*FORCE_MONTH, "edition").distinct()
     by_age = Window.partitionBy(*FORCE_MONTH).orderBy("edition")
     pairs = (editions.withColumn("newer_edition", F.lead("edition").over(by_age)).where("newer_edition IS NOT NULL")
              .withColumnRenamed("edition", "older_edition"))
     # Each edition's part in its pairs, a few rows per force and month: stored, so that Spark can send them to the counts.
     parts = store(pairs.select("*", F.col("older_edition").alias("edition"), F.lit(1).alias("old"))
                   .unionByName(pairs.select("*", F.col("newer_edition").alias("edition"), F.lit(0).alias("old"))), "edition-pairs")
+    compared = store(files.join(parts, [*FORCE_MONTH, "edition"], "left_semi"), "compared-files")
+    counts = with_edition(raw, compared).groupBy(*FORCE_MONTH, "edition", *values).agg(F.count("*").alias("n"))
     pair = [*FORCE_MONTH, "older_edition", "newer_edition"]
     rows = counts.join(parts, [*FORCE_MONTH, "edition"]).groupBy(*pair, *values).agg(
         F.sum(F.col("n") * F.col("old")).alias("old_rows"), F.sum(F.col("n") * (1 - F.col("old"))).alias("new_rows"))

@@ -3,9 +3,9 @@
 from collections import Counter
 
 from pyspark.sql import functions as F
-from test_editions import NEW_MET, raw_frame, raw_row
+from test_editions import NEW_MET, OLD_BTP, OLD_MET, raw_frame, raw_row
 
-from sightline.plans import prepare
+from sightline.plans import editions, prepare
 from sightline.session import materialized
 from sightline.streaming import stops as S
 
@@ -28,6 +28,16 @@ def test_busy_and_other_points_get_their_areas(spark, monkeypatch):
     assert prepare.at_points(stops, points).count() == len(at)
 
 
+def test_only_months_of_two_editions_are_compared(spark, monkeypatch):
+    read, clean = [], editions.with_edition
+    monkeypatch.setattr(editions, "with_edition", lambda raw, files=None: read.append(files) or clean(raw, files))
+    date = "2019-01-03T10:00:00+00:00"
+    raw = raw_frame(spark, [raw_row(OLD_MET, date), raw_row(NEW_MET, date), raw_row(NEW_MET, date), raw_row(OLD_BTP, date)])
+    (row,) = editions.edition_changes(raw).collect()
+    assert (row.old_rows, row.new_rows, row.kept, row.removed, row.added) == (1, 2, 1, 0, 1)
+    assert [{f.source_file for f in files.collect()} for files in read] == [{OLD_MET, NEW_MET}]
+
+
 def test_many_small_files_are_streamed_together(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     raw = raw_frame(spark, [raw_row(NEW_MET, f"2019-01-03T10:{i:02d}:00+00:00") for i in range(60)] * 2)
