@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline import config as C
-from sightline.plans.prepare import (ANALYSIS_SCHEMA, CLEAN_SCHEMA, city_index, enrich, place_points, split_quarantine, stop_files,
-                                     with_edition)
+from sightline.plans.prepare import ANALYSIS_SCHEMA, CLEAN_SCHEMA, city_index, enrich, split_quarantine, stop_files, with_edition
 from sightline.session import configure, file_system, scratch_path, store, write_partitioned
-from sightline.sources.tables import area_table, read_stop_records, read_table
+from sightline.sources.tables import read_stop_records, read_table
 
 FORCE_MONTH = ["force", "file_month"]
 _LOAD = [T.StructField("load", T.StringType()), T.StructField("file_month", T.DateType())]
@@ -89,10 +88,9 @@ def _write_load(spark: SparkSession, folder: str, load: str, rows: DataFrame, ro
 
     merged = write(rows.select("file_month", *C.STOP_COLUMNS), "merged")
     good, bad = split_quarantine(merged)
-    points = place_points(good, area_table(spark, root), city_index(spark, root))
     tables = {
         "rows": merged, "quarantined": write(bad, "quarantined"),
-        "stops": write(enrich(good, read_table(spark, root, "area_units"), points, carry=("file_month",)), "stops")}
+        "stops": write(enrich(good, read_table(spark, root, "area_units"), city_index(spark, root), carry=("file_month",)), "stops")}
     each = [t.select(*FORCE_MONTH, *(F.lit(int(c == name)).alias(c) for c in _COUNTS)) for name, t in tables.items()]
     return each[0].unionByName(each[1]).unionByName(each[2]).groupBy(*FORCE_MONTH).agg(
         *(F.sum(c).cast("long").alias(c) for c in _COUNTS))

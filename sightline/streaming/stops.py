@@ -39,12 +39,13 @@ from sightline.functions.dates import month_start
 from sightline.functions.projection import with_grid
 from sightline.operators.hexgrid import assign_cells
 from sightline.plans.hotspots import CITY_SIZE, city_cells
-from sightline.plans.prepare import CLEAN_SCHEMA, city_index, enrich, place_points, split_quarantine, with_edition
+from sightline.plans.prepare import (CLEAN_SCHEMA, at_points, city_index, harmonise, location_areas, map_points, outside_city,
+                                     split_quarantine, with_edition)
 from sightline.plans.summary import is_hit
 from sightline.plans.window import latest_month, window_from_latest
-from sightline.session import store, write_partitioned
+from sightline.session import small_parts, store, write_partitioned
 from sightline.sources.archive import STOP_FILES, read_stop_archive
-from sightline.sources.tables import RAW_STOP_SCHEMA, area_table, read_table
+from sightline.sources.tables import RAW_STOP_SCHEMA
 
 FORCE_MONTH = ["force", "file_month", "edition"]
 # Landed raw rows: the published columns plus the path of the file they came from.
@@ -100,17 +101,19 @@ def place_counts(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
     """Searches and hits per month, ward and map cell of a batch's analysis stops, by force-month edition.
 
     The batch's rows go through the same validation, geofence, harmonisation and
-    area lookup as the batch preparation. The lookup and the map cells cover only
-    the batch's distinct map points. Stops outside the city have no cell.
+    area lookup as the batch preparation. They are counted by map point first, so
+    that only counts meet the points' areas and map cells. Stops outside the city
+    have no cell.
     """
     good, _ = split_quarantine(rows)
-    points = place_points(good, area_table(spark, root), city_index(spark, root))
-    cells = assign_cells(with_grid(points.where(F.col("borough").isNotNull()), east="x", north="y"), CITY_SIZE).select(
-        "latitude", "longitude", "q", "r")
-    points = store(points.join(cells, ["latitude", "longitude"], "left"), "map-cells")
-    stops = enrich(good, read_table(spark, root, "area_units"), points, carry=("edition", "file_month", "q", "r"))
-    return stops.groupBy(*FORCE_MONTH, "year_month", "ward_code", "q", "r").agg(
-        F.count("*").alias("searches"), F.count_if(is_hit()).alias("hits"))
+    at = ["latitude", "longitude"]
+    counts = store(harmonise(good).groupBy(*FORCE_MONTH, "year_month", *at).agg(
+        F.count("*").alias("searches"), F.count_if(is_hit()).alias("hits")), "point-counts")
+    points = store(location_areas(map_points(counts), city_index(spark, root)), "location-areas")
+    cells = assign_cells(with_grid(points.where(F.col("borough").isNotNull()), east="x", north="y"), CITY_SIZE).select(*at, "q", "r")
+    placed = at_points(counts, store(points.join(cells, at, "left"), "map-cells")).where(~outside_city())
+    return placed.groupBy(*FORCE_MONTH, "year_month", "ward_code", "q", "r").agg(
+        F.sum("searches").alias("searches"), F.sum("hits").alias("hits"))
 
 
 def start_stop_ingest(spark: SparkSession, root: str, source: DataFrame, out: str, checkpoint: str,
@@ -125,7 +128,8 @@ def start_stop_ingest(spark: SparkSession, root: str, source: DataFrame, out: st
               .foreachBatch(lambda batch, batch_id: process_batch(spark, root, out, batch, batch_id, places))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with small_parts(source.sparkSession):  # the query keeps the settings that it starts with
+        return writer.start()
 
 
 def start_archive_ingest(spark: SparkSession, root: str, archive: str, out: str, checkpoint: str,

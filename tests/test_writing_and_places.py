@@ -3,10 +3,13 @@
 from collections import Counter
 
 from pyspark.sql import functions as F
+from small_city import EDGE, NORTH, SCHEMA, SOUTH, WEST, searches
 from test_editions import NEW_MET, OLD_BTP, OLD_MET, raw_frame, raw_row
 
+from sightline.operators.spatial import points_in_areas
 from sightline.plans import editions, prepare
 from sightline.session import materialized
+from sightline.sources.tables import area_table
 from sightline.streaming import stops as S
 
 
@@ -46,3 +49,29 @@ def test_many_small_files_are_streamed_together(spark, tmp_path):
                         places=False).awaitTermination()
     assert len(list((tmp_path / "out" / "manifest").glob("batch=*"))) == 1
     assert [r.n for r in S.current_monthly_counts(spark, out).collect()] == [120]
+
+
+def test_stops_are_placed_where_they_are(spark, city, monkeypatch):
+    monkeypatch.setattr(prepare, "BUSY_POINTS", 3)
+    at = [NORTH] * 6 + [SOUTH, WEST, EDGE, (10.0, 10.0), (None, None), (None, NORTH[1])]
+    stops = spark.createDataFrame([(*p, i) for i, p in enumerate(at)], "latitude double, longitude double, stop int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more map points than can be sent to every task
+    try:
+        placed = prepare.place_stops(stops, prepare.city_index(spark, city))
+        got = {r.stop: r for r in placed.collect()}
+        plan = placed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning" not in plan and len(got) == placed.count() == len(at)
+    found = points_in_areas(stops, prepare.city_areas(area_table(spark, city))).collect()
+    for level, column in (("borough", "borough_code"), ("ward", "ward_code"), ("neighbourhood", "neighbourhood_code")):
+        codes = {i: min((r.feature_code for r in found if (r.stop, r.level) == (i, level)), default=None) for i in got}
+        assert {i: r[column] for i, r in got.items()} == codes and any(codes.values())
+
+
+def test_streamed_stops_are_counted_before_they_are_placed(spark, city, monkeypatch):
+    met, place = [], S.at_points
+    monkeypatch.setattr(S, "at_points", lambda rows, points: met.append(rows.count()) or place(rows, points))
+    rows = prepare.with_edition(spark.createDataFrame(searches(40, "2022-03", NORTH) + searches(2, "2022-03", SOUTH), SCHEMA))
+    assert sorted(r.searches for r in S.place_counts(spark, city, rows).collect()) == [2, 40] and met == [2]
