@@ -85,11 +85,14 @@ def assign_cells(points: DataFrame, size: float, x: str = "x", y: str = "y", x0:
 
 
 def cell_counts(points: DataFrame, cells: DataFrame, size: float, keys: list[str] | None = None,
-                groups: DataFrame | None = None, x: str = "x", y: str = "y") -> DataFrame:
-    """Points per covered cell (per group), zero for cells without points."""
+                groups: DataFrame | None = None, x: str = "x", y: str = "y", n: str | None = None) -> DataFrame:
+    """Points per covered cell (per group), zero for cells without points.
+
+    A row of ``points`` stands for as many points as its column ``n`` says, if given.
+    """
     keys = keys or []
     assigned = assign_cells(points, size, x, y)
-    counts = assigned.groupBy(*keys, "q", "r").agg(F.count("*").cast("long").alias("searches"))
+    counts = assigned.groupBy(*keys, "q", "r").agg(F.sum(n or F.lit(1)).cast("long").alias("searches"))
     return fill_cells(counts, cells, keys, groups)
 
 
@@ -147,18 +150,18 @@ def getis_ord(counts: DataFrame, nbrs: DataFrame, keys: list[str] | None = None,
 
 
 def kernel_density(points: DataFrame, cells: DataFrame, size: float, bandwidth: float | None = None,
-                   keys: list[str] | None = None, groups: DataFrame | None = None, x: str = "x", y: str = "y"
-                   ) -> DataFrame:
+                   keys: list[str] | None = None, groups: DataFrame | None = None, x: str = "x", y: str = "y",
+                   n: str | None = None) -> DataFrame:
     """Unscaled quartic kernel sum at each covered cell centre: Σ (1 - d²/h²)² for d < h.
 
     Identical locations are first collapsed with their multiplicity, so a hot
     map point costs one row; each location then reaches only the cells within
-    the rings that can lie closer than h.
+    the rings that can lie closer than h. ``n`` is as in ``cell_counts``.
     """
     keys = keys or []
     h = bandwidth or 1.5 * size
     located = points.groupBy(*keys, F.col(x).alias("__x"), F.col(y).alias("__y")).agg(
-        F.count("*").cast("double").alias("__m"))
+        F.sum(n or F.lit(1)).cast("double").alias("__m"))
     located = assign_cells(located, size, "__x", "__y")
     rings = int(math.ceil((h + size / SQRT3) / (size * SQRT3 / 2.0)))
     offs = [(dq, dr) for dq in range(-rings, rings + 1) for dr in range(-rings, rings + 1)

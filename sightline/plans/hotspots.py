@@ -64,22 +64,22 @@ def hex_grid_cover(spark: SparkSession, root: str, size: float = CITY_SIZE,
 
 
 def city_points(spark: SparkSession, root: str) -> DataFrame:
-    """Window stops inside the city, projected to the grid, written once per session.
+    """The number ``n`` of window stops inside the city by object and grid point, written once per session.
 
-    The projection runs once per distinct map point and joins back, and every
-    count, Gi* and density job of the session reads the written table.
+    Stops are counted by map point before anything else, so that only counts are
+    projected, and every count, Gi* and density job of the session reads them.
     """
     def build() -> DataFrame:
-        cur = window_stops(spark, root).where(F.col("borough").isNotNull()).select("object", "latitude", "longitude")
-        spots = with_grid(cur.select("latitude", "longitude").distinct(), "longitude", "latitude", "x", "y")
-        return cur.join(spots, ["latitude", "longitude"]).select("object", "x", "y")
+        inside = window_stops(spark, root).where(F.col("borough").isNotNull())
+        counts = inside.groupBy("object", "latitude", "longitude").agg(F.count("*").alias("n"))
+        return with_grid(counts, "longitude", "latitude", "x", "y").select("object", "x", "y", "n")
 
     return materialized(spark, source_state(spark, root, "stop_records", "area_boundaries", "area_units"), "city_points", build)
 
 
 def hex_cell_counts(spark: SparkSession, root: str, size: float = CITY_SIZE) -> DataFrame:
     """Window stops per covered cell, empty cells included."""
-    return H.cell_counts(city_points(spark, root), city_cells(spark, root, size), size)
+    return H.cell_counts(city_points(spark, root), city_cells(spark, root, size), size, n="n")
 
 
 def hex_neighbours(spark: SparkSession, root: str, size: float = CITY_SIZE) -> DataFrame:
@@ -91,14 +91,14 @@ def getis_ord_hotspots(spark: SparkSession, root: str, size: float = CITY_SIZE,
                        adjust: str = "none") -> DataFrame:
     """Gi* z-score, p-value and hotspot flag of every covered cell."""
     cells = city_cells(spark, root, size)
-    counts = H.cell_counts(city_points(spark, root), cells, size)
+    counts = H.cell_counts(city_points(spark, root), cells, size, n="n")
     return H.getis_ord(counts, H.neighbours(cells), alpha=alpha, adjust=adjust)
 
 
 def kernel_density_cells(spark: SparkSession, root: str, size: float = CITY_SIZE,
                          bandwidth: float | None = None) -> DataFrame:
     """Quartic kernel density of window stops at every covered cell centre."""
-    return H.kernel_density(city_points(spark, root), city_cells(spark, root, size), size, bandwidth)
+    return H.kernel_density(city_points(spark, root), city_cells(spark, root, size), size, bandwidth, n="n")
 
 
 def _label(rank_col) -> F.Column:
@@ -108,9 +108,9 @@ def _label(rank_col) -> F.Column:
 def hotspot_table(spark: SparkSession, root: str, size: float, keys: list[str], points: DataFrame,
                   groups: DataFrame | None = None) -> DataFrame:
     cells = city_cells(spark, root, size)
-    counts = H.cell_counts(points, cells, size, keys, groups)
+    counts = H.cell_counts(points, cells, size, keys, groups, n="n")
     gi = H.getis_ord(counts, H.neighbours(cells), keys)
-    dens = H.kernel_density(points, cells, size, keys=keys, groups=groups)
+    dens = H.kernel_density(points, cells, size, keys=keys, groups=groups, n="n")
     return gi.join(dens, [*keys, "cell_id"]).join(cells.select("cell_id", "x", "y"), "cell_id")
 
 
