@@ -90,7 +90,7 @@ def _write_load(spark: SparkSession, folder: str, load: str, rows: DataFrame, ro
     good, bad = split_quarantine(merged)
     tables = {
         "rows": merged, "quarantined": write(bad, "quarantined"),
-        "stops": write(enrich(good, read_table(spark, root, "area_units"), city_index(spark, root), carry=("file_month",)), "stops")}
+        "stops": write(enrich(good, read_table(spark, root, "area_units"), city_index(spark, root), carry=("file_month",), at=merged), "stops")}
     each = [t.select(*FORCE_MONTH, *(F.lit(int(c == name)).alias(c) for c in _COUNTS)) for name, t in tables.items()]
     return each[0].unionByName(each[1]).unionByName(each[2]).groupBy(*FORCE_MONTH).agg(
         *(F.sum(c).cast("long").alias(c) for c in _COUNTS))

@@ -7,8 +7,8 @@ from small_city import EDGE, NORTH, SCHEMA, SOUTH, WEST, searches
 from test_editions import NEW_MET, OLD_BTP, OLD_MET, raw_frame, raw_row
 
 from sightline.operators.spatial import points_in_areas
-from sightline.plans import editions, prepare
-from sightline.session import materialized
+from sightline.plans import editions, hotspots, prepare
+from sightline.session import materialized, small_parts
 from sightline.sources.tables import area_table
 from sightline.streaming import stops as S
 
@@ -75,3 +75,30 @@ def test_streamed_stops_are_counted_before_they_are_placed(spark, city, monkeypa
     monkeypatch.setattr(S, "at_points", lambda rows, points: met.append(rows.count()) or place(rows, points))
     rows = prepare.with_edition(spark.createDataFrame(searches(40, "2022-03", NORTH) + searches(2, "2022-03", SOUTH), SCHEMA))
     assert sorted(r.searches for r in S.place_counts(spark, city, rows).collect()) == [2, 40] and met == [2]
+
+
+def test_stops_are_stored_once_on_their_way_to_the_analysis_table(spark, city, monkeypatch):
+    written, build = [], prepare.materialized
+    monkeypatch.setattr("sightline.session._MATERIALIZED", {})
+    monkeypatch.setattr(prepare, "materialized", lambda spark, key, name, *rest, **more: written.append(name) or build(spark, key, name, *rest, **more))
+    assert prepare.analysis_stops(spark, city).count() > 0
+    assert "analysis_stops" in written and "merged_stops" not in written
+
+
+def test_city_stops_are_counted_by_point_before_they_meet_the_grid(spark, city):
+    points = hotspots.city_points(spark, city)
+    assert sorted(r.n for r in points.collect()) == [1, 3, 4, 8]
+    assert sum(r.searches for r in hotspots.hex_cell_counts(spark, city).collect()) == 16
+
+
+def test_a_task_sorts_a_small_part_of_a_large_table(spark, tmp_path):
+    numbers = spark.range(0, 4_000_000, 1, 1).select(F.xxhash64("id").alias("number"))  # 32 MB that do not compress
+    numbers.write.option("parquet.block.size", 1 << 20).parquet(str(tmp_path / "numbers"))
+    cores = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        with small_parts(spark):
+            sizes = spark.read.parquet(str(tmp_path / "numbers")).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum") if cores is None else spark.conf.set("spark.sql.files.minPartitionNum", cores)
+    assert len(sizes) > 2 and max(r["count"] for r in sizes) < 2_000_000
