@@ -43,7 +43,7 @@ from sightline.plans.prepare import (CLEAN_SCHEMA, at_points, city_index, harmon
                                      split_quarantine, with_edition)
 from sightline.plans.summary import is_hit
 from sightline.plans.window import latest_month, window_from_latest
-from sightline.session import small_parts, store, write_partitioned
+from sightline.session import SMALL_PARTS, session_with, store, write_partitioned
 from sightline.sources.archive import STOP_FILES, read_stop_archive
 from sightline.sources.tables import RAW_STOP_SCHEMA
 
@@ -68,9 +68,11 @@ def read_stop_file_stream(spark: SparkSession, landing: str, files_per_trigger:
 
     Every micro-batch has a cost of its own, however small it is. Files are
     therefore taken together up to ``bytes_per_trigger``, unless ``files_per_trigger`` sets their number.
+    Files are dealt to tasks by the settings of the session that reads them, whenever a
+    micro-batch begins. So the stream has a session of its own that keeps the parts small.
     """
     most = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", bytes_per_trigger)
-    return spark.readStream.schema(LANDED_SCHEMA).option(*most).parquet(landing)
+    return session_with(spark, SMALL_PARTS).readStream.schema(LANDED_SCHEMA).option(*most).parquet(landing)
 
 
 def read_stop_path_stream(spark: SparkSession, archive: str, files_per_trigger: int = 64) -> DataFrame:
@@ -90,9 +92,11 @@ def process_batch(spark: SparkSession, root: str, out: str, batch: DataFrame, ba
     log = _log(out, "rows", batch_id)
     write_partitioned(with_edition(batch), log, "file_month", mode="overwrite")
     rows = spark.read.schema(ROWS_SCHEMA).parquet(log)
-    rows.select(*FORCE_MONTH).distinct().write.mode("overwrite").parquet(_log(out, "manifest", batch_id))
     monthly = rows.groupBy(*FORCE_MONTH, month_start(F.col("date")).alias("year_month")).agg(F.count("*").alias("n"))
     monthly.write.mode("overwrite").parquet(_log(out, "monthly", batch_id))
+    # Every row is counted in some month, so the counts name all force-months of the batch.
+    counted = spark.read.schema(MONTHLY_SCHEMA).parquet(_log(out, "monthly", batch_id))
+    counted.select(*FORCE_MONTH).distinct().write.mode("overwrite").parquet(_log(out, "manifest", batch_id))
     if places:
         place_counts(spark, root, rows).write.mode("overwrite").parquet(_log(out, "places", batch_id))
 
@@ -128,8 +132,7 @@ def start_stop_ingest(spark: SparkSession, root: str, source: DataFrame, out: st
               .foreachBatch(lambda batch, batch_id: process_batch(spark, root, out, batch, batch_id, places))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    with small_parts(source.sparkSession):  # the query keeps the settings that it starts with
-        return writer.start()
+    return writer.start()
 
 
 def start_archive_ingest(spark: SparkSession, root: str, archive: str, out: str, checkpoint: str,
